@@ -38,6 +38,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
+            .option("enforceSchema", False)
             .csv(path))
 
 
