@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from starload.functions import columns as C
 from starload.operators import codelists
 from starload.plans.inputs import airports, label_files, pairs
+from starload.schemas import struct_of
 from starload.session import run_dir
 from starload.sources.readers import read_delimited
 from starload.sources.sinks import write_csv
@@ -21,7 +22,7 @@ LOOKUP_FILES = {
     "states": "i94addr", "visas": "i94visa",
 }
 
-LOOKUP_LONG = T.StructType.fromDDL(
+LOOKUP_LONG = struct_of(
     "code string, name string, port_city string, port_state string")
 
 

@@ -11,12 +11,24 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
-def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_TYPES = {
+    "string": T.StringType(), "double": T.DoubleType(), "int": T.IntegerType(),
+    "bigint": T.LongType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
+    "boolean": T.BooleanType(),
+}
+
+
+def struct_of(spec: str) -> T.StructType:
+    """A schema from ``"name type, name type"`` with flat column types."""
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 # Raw arrival records as exported: 28 columns, numbers as doubles.
-RAW_ARRIVALS = _struct(
+RAW_ARRIVALS = struct_of(
     "cicid double, i94yr double, i94mon double, i94cit double, i94res double, i94port string, "
     "arrdate double, i94mode double, i94addr string, depdate double, i94bir double, "
     "i94visa double, count double, dtadfile string, visapost string, occup string, "
@@ -35,7 +47,7 @@ FACT_NAMES = (
     "departure_flag", "update_flag", "birth_year", "date_allowed_to", "gender",
     "ins_number", "airline", "admission_number", "flight_number", "visa_type")
 
-IMMIGRATIONS = _struct(
+IMMIGRATIONS = struct_of(
     "cicid bigint, year int, month int, citizenship int, country int, port string, "
     "arrival_date timestamp_ntz, mode int, address string, departure_date timestamp_ntz, "
     "age int, visa int, count int, occupation string, arrival_flag string, "
@@ -43,42 +55,42 @@ IMMIGRATIONS = _struct(
     "gender string, ins_number string, airline string, admission_number bigint, "
     "flight_number string, visa_type string")
 
-DECODED_VIEW = _struct(
+DECODED_VIEW = struct_of(
     "cicid bigint, i94yr int, i94mon int, i94cit int, i94res int, i94port string, "
     "arrival_date timestamp_ntz, mode int, mode_text string, i94addr string, "
     "departure_date timestamp_ntz, i94bir int, visa int, visa_text string, matflag string, "
     "biryear int, gender string, airline string, admnum bigint, fltno string, visatype string")
 
 # Demographics file columns, in file order.
-DEMOGRAPHICS_FILE = _struct(
+DEMOGRAPHICS_FILE = struct_of(
     "city string, state string, median_age double, male_population int, "
     "female_population int, total_population int, number_of_veterans int, foreign_born int, "
     "average_household_size double, state_code string, race string, count int")
 
-DEMOGRAPHICS = _struct(
+DEMOGRAPHICS = struct_of(
     "city string, median_age double, male_population int, female_population int, "
     "total_population int, number_of_veterans int, foreign_born int, "
     "average_household_size double, race string, count int, state string, state_code string")
 
 # Airport code file columns, in file order.
-AIRPORTS_FILE = _struct(
+AIRPORTS_FILE = struct_of(
     "ident string, type string, name string, elevation_ft double, continent string, "
     "iso_country string, iso_region string, municipality string, gps_code string, "
     "iata_code string, local_code string, coordinates string")
 
-AIRPORT_CODES = _struct(
+AIRPORT_CODES = struct_of(
     "id_airport string, type string, name string, elevation_ft double, continent string, "
     "iso_country string, iso_region string, municipality string, gps_code string, "
     "iata_code string, local_code string, coordinates string")
 
-CITIES = _struct("city_id int, name string, state string, state_code string")
-COUNTRIES = _struct("country_id int, country string")
-VISA_CODES = _struct("visa_id int, type string")
-TRAVEL_MODE = _struct("travel_id int, transportation string")
-PORTS = _struct("port_code string, port_name string, port_city string, port_state string")
-STATES = _struct("state_code string, state_name string")
+CITIES = struct_of("city_id int, name string, state string, state_code string")
+COUNTRIES = struct_of("country_id int, country string")
+VISA_CODES = struct_of("visa_id int, type string")
+TRAVEL_MODE = struct_of("travel_id int, transportation string")
+PORTS = struct_of("port_code string, port_name string, port_city string, port_state string")
+STATES = struct_of("state_code string, state_name string")
 
-LABEL_TEXTS = _struct("file_name string, body string")
+LABEL_TEXTS = struct_of("file_name string, body string")
 
 
 @dataclass(frozen=True)

@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions import columns as C
+from starload.schemas import struct_of
 from starload.streaming.upsert import raw_stream
 
-COUNTS = T.StructType.fromDDL("port string, arrival_day date, records bigint, arrival_month string")
+COUNTS = struct_of("port string, arrival_day date, records bigint, arrival_month string")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
