@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload.functions import columns as C
 from starload.operators import codelists
-from starload.operators.transforms import bounded_broadcast
 from starload.plans.inputs import demographics, fact, pairs
 
 UNKNOWN = "Unknown"
@@ -25,40 +25,53 @@ OTHER_STATE = "99"
 LOOKUP_BROADCAST_ROWS = 1_000_000
 
 
-def _last_label(code_pairs: DataFrame, field: str, code_expr, label: str = "label") -> DataFrame:
-    """``(code, name)`` for one field, one row per code: the label of its last
-    listing (greatest file name, then line number)."""
-    rows = code_pairs.where(F.col("field") == field).select(
-        "file_name", "line_no", F.col(label).alias("label"), code_expr.alias("code"))
-    return (rows.where(F.col("code").isNotNull()).groupBy("code")
-            .agg(F.max_by("label", F.struct("file_name", "line_no")).alias("name")))
+NUMERIC_FIELDS = (codelists.COUNTRY_FIELD, codelists.MODE_FIELD, codelists.VISA_FIELD)
 
 
-def _int_code():
-    return F.when(F.col("code").rlike("^[+-]?[0-9]+$"), F.col("code").try_cast("int"))
+class CodeLists:
+    """The label files' code lists as one small table, built once per job.
 
+    One row per (field, code): the label of the code's last listing (greatest
+    file name, then line number). Numeric codes are keyed by their integer
+    value, text codes by their upper-cased text. The table is checkpointed, so
+    the label text is parsed once however many joins use it, and its row count
+    is checked once before any broadcast.
+    """
+
+    def __init__(self, code_pairs: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS):
+        numeric = F.col("field").isin(*NUMERIC_FIELDS)
+        key = F.when(numeric, C.int_code("code").cast("string")).otherwise(F.upper("code"))
+        self.table = (code_pairs.select("field", "file_name", "line_no", "label", key.alias("key"))
+                      .where(F.col("key").isNotNull())
+                      .groupBy("field", "key")
+                      .agg(F.max_by("label", F.struct("file_name", "line_no")).alias("name"))
+                      .checkpoint(eager=True))
+        self.small = self.table.count() <= max_rows
 
-def _lookup(df: DataFrame) -> DataFrame:
-    return bounded_broadcast(df, LOOKUP_BROADCAST_ROWS)
+    def of(self, field: str) -> DataFrame:
+        """``(code, name)`` of one field; integer codes for numeric fields."""
+        code = F.col("key").cast("int") if field in NUMERIC_FIELDS else F.col("key")
+        rows = self.table.where(F.col("field") == field).select(code.alias("code"), "name")
+        return F.broadcast(rows) if self.small else rows
 
 
-def with_nationality(rows: DataFrame, code_pairs: DataFrame) -> DataFrame:
+def with_nationality(rows: DataFrame, lists: CodeLists) -> DataFrame:
     """Add ``nationality``: the country name of ``citizenship``, or Unknown."""
-    names = _lookup(_last_label(code_pairs, codelists.COUNTRY_FIELD, _int_code()))
+    names = lists.of(codelists.COUNTRY_FIELD)
     return (rows.join(names.withColumnRenamed("code", "citizenship"), "citizenship", "left")
             .withColumn("nationality", F.coalesce(F.col("name"), F.lit(UNKNOWN))).drop("name"))
 
 
-def visa_profile_of(fact_rows: DataFrame, code_pairs: DataFrame) -> DataFrame:
+def visa_profile_of(fact_rows: DataFrame, lists: CodeLists) -> DataFrame:
     labelled = with_nationality(
-        fact_rows.select("visa_type", "gender", "port", "citizenship", "month", "count"), code_pairs)
+        fact_rows.select("visa_type", "gender", "port", "citizenship", "month", "count"), lists)
     return (labelled.groupBy("visa_type", "gender", "port", "nationality", "month")
             .agg(F.sum("count").cast("bigint").alias("arrivals")))
 
 
 def visa_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions by class of admission, gender, port, nationality and month."""
-    return visa_profile_of(fact(spark, data_dir), pairs(spark, data_dir))
+    return visa_profile_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)))
 
 
 # Grouping levels of the subtotal report, named by the attributes grouped on.
@@ -81,7 +94,7 @@ def profile_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labelled = with_nationality(
         fact(spark, data_dir).select("visa_type", "gender", "port", "citizenship", "month", "count"),
-        pairs(spark, data_dir))
+        CodeLists(pairs(spark, data_dir)))
     sets = [[F.col(c) for c in cols] for _, cols in PROFILE_LEVELS]
     grouped = labelled.groupingSets(sets, *PROFILE_ATTRIBUTES).agg(
         F.sum("count").cast("bigint").alias("arrivals"), F.grouping_id().alias("_gid"))
@@ -113,7 +126,7 @@ def top_countries(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     top = totals.orderBy(F.desc("arrivals"), F.asc("country")).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("arrivals"), F.asc("country"))).cast("int"))
-    names = _lookup(_last_label(pairs(spark, data_dir), codelists.COUNTRY_FIELD, _int_code()))
+    names = CodeLists(pairs(spark, data_dir)).of(codelists.COUNTRY_FIELD)
     return (ranked.join(names.withColumnRenamed("code", "country"), "country", "left")
             .select("rank", F.col("country").alias("country_code"),
                     F.col("name").alias("country_name"), "arrivals"))
@@ -132,15 +145,10 @@ def top_ports_per_country(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
             .where(F.col("rank") <= k).select("country", "rank", "port", "arrivals"))
 
 
-def state_codes(code_pairs: DataFrame) -> DataFrame:
-    """Distinct listed state codes with one name each (the last listing)."""
-    return _last_label(code_pairs, codelists.STATE_FIELD, F.upper(F.col("code")))
-
-
-def with_state_fallback(fact_rows: DataFrame, code_pairs: DataFrame) -> DataFrame:
+def with_state_fallback(fact_rows: DataFrame, lists: CodeLists) -> DataFrame:
     """Add ``state_code``: the address when it is a listed code exactly, else 99."""
-    listed = _lookup(state_codes(code_pairs).select(F.col("code").alias("address"),
-                                                    F.lit(True).alias("_listed")))
+    listed = lists.of(codelists.STATE_FIELD).select(F.col("code").alias("address"),
+                                                   F.lit(True).alias("_listed"))
     return (fact_rows.join(listed, "address", "left")
             .withColumn("state_code", F.when(F.col("_listed"), F.col("address")).otherwise(F.lit(OTHER_STATE)))
             .drop("_listed"))
@@ -148,7 +156,8 @@ def with_state_fallback(fact_rows: DataFrame, code_pairs: DataFrame) -> DataFram
 
 def state_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = fact(spark, data_dir).select("admission_number", "address")
-    return with_state_fallback(rows, pairs(spark, data_dir)).select("admission_number", "address", "state_code")
+    return with_state_fallback(rows, CodeLists(pairs(spark, data_dir))).select(
+        "admission_number", "address", "state_code")
 
 
 def city_figures(demo: DataFrame) -> DataFrame:
@@ -164,9 +173,10 @@ def city_figures(demo: DataFrame) -> DataFrame:
 
 def arrivals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions per state of address beside the population of its listed cities."""
-    code_pairs = pairs(spark, data_dir)
-    states = state_codes(code_pairs).select(F.col("code").alias("state_code"), F.col("name").alias("state_name"))
-    per_state = (with_state_fallback(fact(spark, data_dir).select("address", "count"), code_pairs)
+    lists = CodeLists(pairs(spark, data_dir))
+    states = lists.of(codelists.STATE_FIELD).select(F.col("code").alias("state_code"),
+                                                   F.col("name").alias("state_name"))
+    per_state = (with_state_fallback(fact(spark, data_dir).select("address", "count"), lists)
                  .groupBy("state_code").agg(F.sum("count").cast("bigint").alias("arrivals")))
     cities = (city_figures(demographics(spark, data_dir)).groupBy("state_code")
               .agg(F.count(F.lit(1)).alias("cities"),
@@ -225,12 +235,12 @@ def overstay_candidates(spark: SparkSession, data_dir: str,
                        F.date_diff(end, F.col("date_allowed_to")).cast("int").alias("days_over"))
 
 
-def star_join_of(fact_rows: DataFrame, code_pairs: DataFrame) -> DataFrame:
+def star_join_of(fact_rows: DataFrame, lists: CodeLists) -> DataFrame:
     """Each fact row with its country, mode, visa and port names; unmatched codes keep the row."""
-    countries = _lookup(_last_label(code_pairs, codelists.COUNTRY_FIELD, _int_code()))
-    modes = _lookup(_last_label(code_pairs, codelists.MODE_FIELD, _int_code()))
-    visas = _lookup(_last_label(code_pairs, codelists.VISA_FIELD, _int_code()))
-    ports = _lookup(_last_label(code_pairs, codelists.PORT_FIELD, F.upper(F.col("code"))))
+    countries = lists.of(codelists.COUNTRY_FIELD)
+    modes = lists.of(codelists.MODE_FIELD)
+    visas = lists.of(codelists.VISA_FIELD)
+    ports = lists.of(codelists.PORT_FIELD)
     out = fact_rows.select("admission_number", "citizenship", "country", "mode", "visa", "port")
     out = out.join(countries.select(F.col("code").alias("citizenship"), F.col("name").alias("citizenship_name")),
                    "citizenship", "left")
@@ -244,17 +254,17 @@ def star_join_of(fact_rows: DataFrame, code_pairs: DataFrame) -> DataFrame:
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_join_of(fact(spark, data_dir), pairs(spark, data_dir))
+    return star_join_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)))
 
 
-# Coded fact columns, the lookup each is checked against, and whether codes are integers.
+# Coded fact columns and the lookup each is checked against.
 CODED_COLUMNS = (
-    ("citizenship", "countries", codelists.COUNTRY_FIELD, True),
-    ("country", "countries", codelists.COUNTRY_FIELD, True),
-    ("port", "ports", codelists.PORT_FIELD, False),
-    ("address", "states", codelists.STATE_FIELD, False),
-    ("mode", "modes", codelists.MODE_FIELD, True),
-    ("visa", "visas", codelists.VISA_FIELD, True),
+    ("citizenship", "countries", codelists.COUNTRY_FIELD),
+    ("country", "countries", codelists.COUNTRY_FIELD),
+    ("port", "ports", codelists.PORT_FIELD),
+    ("address", "states", codelists.STATE_FIELD),
+    ("mode", "modes", codelists.MODE_FIELD),
+    ("visa", "visas", codelists.VISA_FIELD),
 )
 
 
@@ -264,13 +274,11 @@ def code_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Each column's values are first reduced to (value, rows) totals, which are
     small, and only those meet the lookups.
     """
-    code_pairs = pairs(spark, data_dir)
+    lists = CodeLists(pairs(spark, data_dir))
     facts = fact(spark, data_dir)
     frames = []
-    for column, lookup, field, numeric in CODED_COLUMNS:
-        code = _int_code() if numeric else F.upper(F.col("code"))
-        listed = _lookup(_last_label(code_pairs, field, code).select(F.col("code").alias("_v"),
-                                                                     F.lit(True).alias("_listed")))
+    for column, lookup, field in CODED_COLUMNS:
+        listed = lists.of(field).select(F.col("code").alias("_v"), F.lit(True).alias("_listed"))
         totals = facts.select(F.col(column).alias("_v")).groupBy("_v").agg(F.count(F.lit(1)).alias("_rows"))
         matched = totals.join(listed, "_v", "left")
         frames.append(matched.agg(
@@ -308,5 +316,5 @@ def fill_visa_category(spark: SparkSession, data_dir: str) -> DataFrame:
              .groupBy("visa_type")
              .agg(F.max_by("visa", F.struct(F.col("n"), -F.col("visa"))).alias("usual_visa")))
     missing = facts.where(F.col("visa").isNull()).select("admission_number", "visa_type")
-    return (missing.join(_lookup(usual), "visa_type", "left")
+    return (missing.join(usual, "visa_type", "left")
             .select("admission_number", "visa_type", F.col("usual_visa").cast("int").alias("visa")))
