@@ -21,16 +21,21 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     """``edges(node, key)`` -> ``(node, component)``; nodes are bigint ids.
 
     A node must appear at least once; give it a null key to keep it alone.
-    ``component`` is the smallest node id of the node's component.
+    ``component`` is the smallest node id of the node's component. Keys held
+    by a single node link nothing, so only keys shared by two or more nodes
+    enter the rounds; every other node is its own component.
     """
     edges = edges.select(F.col(node).alias("node"), F.col(key).alias("key"))
-    linked = edges.where(F.col("key").isNotNull()).distinct().checkpoint(eager=True)
-    labels = (edges.select("node").distinct()
-              .withColumn("label", F.col("node")).checkpoint(eager=True))
+    nodes = edges.select("node").distinct()
+    linked = edges.where(F.col("key").isNotNull()).distinct()
+    shared = (linked.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select("key"))
+    graph = linked.join(shared, "key", "left_semi").checkpoint(eager=True)
+    labels = graph.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        key_label = (linked.join(labels, "node").groupBy("key")
+        key_label = (graph.join(labels, "node").groupBy("key")
                      .agg(F.min("label").alias("key_label")))
-        reached = (linked.join(key_label, "key").groupBy("node")
+        reached = (graph.join(key_label, "key").groupBy("node")
                    .agg(F.min("key_label").alias("reached")))
         updated = (labels.join(reached, "node", "left")
                    .select("node", F.least(F.col("label"), F.coalesce("reached", "label")).alias("label"),
@@ -39,7 +44,8 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:
-            return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+            return (nodes.join(labels, "node", "left")
+                    .select(F.col("node").alias(node), F.coalesce("label", "node").alias("component")))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
