@@ -10,6 +10,11 @@ from starload import schemas
 from starload.session import table_path
 
 
+# Text that stands for null in delimited files besides an unquoted empty field.
+# A control character that no exporter writes keeps quoted "" as the empty string.
+NULL_MARK = "\u0001"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Input table ``name`` from a folder holding one Parquet file or folder per table."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -25,8 +30,10 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     """Delimited text with a declared schema.
 
     Quotes inside quoted values are doubled, as most exporters write them, and
-    values keep their leading and trailing spaces. A malformed line fails the
-    read instead of turning silently into nulls.
+    values keep their leading and trailing spaces. An empty field is null and
+    a quoted empty field ``""`` is the empty string. A malformed line, or a
+    header whose names differ from the schema, fails the read instead of
+    shifting or nulling values.
     """
     return (spark.read
             .schema(schema)
@@ -37,6 +44,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
             .option("multiLine", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", NULL_MARK)
             .option("mode", "FAILFAST")
             .option("enforceSchema", False)
             .csv(path))
