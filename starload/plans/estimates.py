@@ -1,8 +1,11 @@
 """Approximate dashboard figures and the monthly forecast.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles)
-are Spark's own aggregates: each task keeps a fixed-size summary per group,
-so cost does not grow with the number of rows in a group.
+Sketches (DataSketches HLL for distinct counts, Greenwald-Khanna for
+quantiles) are Spark's own aggregates: each task keeps a bounded summary per
+group, so cost does not grow with the number of rows in a group. The HLL
+sketch keeps an exact list of hashed values while a group is small, so small
+groups are counted exactly; its sketches also merge, so per-day sketches can
+be stored and combined for any period.
 """
 
 from __future__ import annotations
@@ -12,8 +15,8 @@ from pyspark.sql import functions as F
 
 from starload.plans.inputs import fact, raw_arrivals
 
-# Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: 2^14 registers, about 0.8% standard error.
+HLL_LG_K = 14
 # Accuracy of the quantile sketch: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -22,7 +25,8 @@ def approx_distinct_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct admission numbers per port and month."""
     rows = raw_arrivals(spark, data_dir).where(F.col("admnum").isNotNull())
     return (rows.groupBy(F.col("i94port").alias("port"), F.col("i94mon").try_cast("int").alias("month"))
-            .agg(F.approx_count_distinct("admnum", DISTINCT_RSD).cast("double").alias("approx_admissions")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("admnum").try_cast("bigint"), HLL_LG_K))
+                 .cast("double").alias("approx_admissions")))
 
 
 def approx_age_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
