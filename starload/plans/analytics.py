@@ -318,3 +318,42 @@ def fill_visa_category(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = facts.where(F.col("visa").isNull()).select("admission_number", "visa_type")
     return (missing.join(usual, "visa_type", "left")
             .select("admission_number", "visa_type", F.col("usual_visa").cast("int").alias("visa")))
+
+
+def arrivals_by_port_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per state of the port of entry, and how many of them give an
+    address in that same state.
+
+    The port's state is the state part of its listed label; ports without a
+    listing or without a state part form the null group. ``same_state_share`` is
+    ``same_state_arrivals / arrivals``.
+    """
+    lists = CodeLists(pairs(spark, data_dir))
+    ports = lists.of(codelists.PORT_FIELD).select(
+        F.col("code").alias("port"),
+        F.when(F.col("name").contains(","),
+               F.btrim(F.upper(F.substring_index("name", ",", -1)), F.lit(" "))).alias("port_state"))
+    rows = fact(spark, data_dir).select("port", "address", "count").join(ports, "port", "left")
+    same = F.col("address").isNotNull() & (F.col("address") == F.col("port_state"))
+    return (rows.groupBy("port_state")
+            .agg(F.sum("count").cast("bigint").alias("arrivals"),
+                 F.coalesce(F.sum(F.when(same, F.col("count"))), F.lit(0)).cast("bigint")
+                 .alias("same_state_arrivals"))
+            .withColumn("same_state_share", (F.col("same_state_arrivals") / F.col("arrivals")).cast("double")))
+
+
+def visa_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each nationality, admissions per class of admission and that class's
+    share of the nationality's admissions.
+
+    The nationality totals come from a second aggregate over the (small)
+    nationality-by-class totals, joined back on the nationality.
+    """
+    labelled = with_nationality(fact(spark, data_dir).select("citizenship", "visa_type", "count"),
+                                CodeLists(pairs(spark, data_dir)))
+    by_type = (labelled.groupBy("nationality", "visa_type")
+               .agg(F.sum("count").cast("bigint").alias("arrivals")))
+    totals = by_type.groupBy("nationality").agg(F.sum("arrivals").alias("_total"))
+    return (by_type.join(totals, "nationality")
+            .select("nationality", "visa_type", "arrivals",
+                    (F.col("arrivals") / F.col("_total")).cast("double").alias("share")))

@@ -463,3 +463,22 @@ from arrivals_raw where admnum is not null group by 1, 2"""
 
 EXACT_AGES_SQL = f"""with {FACT}
 select visa, age from fact where age is not null and age >= 0"""
+
+ARRIVALS_BY_PORT_STATE_SQL = f"""with {FACT}, {LABELS}, {PORT_NAMES}, ports as (
+  select code as port,
+         case when contains(name, ',') then trim(upper(regexp_extract(name, ',([^,]*)$', 1))) end as port_state
+  from port_names
+)
+select p.port_state, sum(f.count)::bigint as arrivals,
+  coalesce(sum(f.count) filter (where f.address = p.port_state), 0)::bigint as same_state_arrivals,
+  (coalesce(sum(f.count) filter (where f.address = p.port_state), 0) / sum(f.count))::double as same_state_share
+from fact f left join ports p on p.port = f.port
+group by p.port_state"""
+
+VISA_TYPE_MIX_SQL = f"""with {FACT}, {LABELS}, {COUNTRY_NAMES}, by_type as (
+  select coalesce(n.name, 'Unknown') as nationality, visa_type, sum(count)::bigint as arrivals
+  from fact f left join country_names n on f.citizenship = n.code group by 1, 2
+)
+select nationality, visa_type, arrivals,
+  (arrivals / sum(arrivals) over (partition by nationality))::double as share
+from by_type"""
