@@ -186,3 +186,19 @@ def duplicate_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("cicid").alias("last_cicid"),
                  F.max("filed").alias("last_filed"))
             .where(F.col("records") >= 2))
+
+
+def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records folder read with its 28 declared columns."""
+    return raw_arrivals(spark, data_dir)
+
+
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records without the three columns the fact leaves out."""
+    return transforms.drop_columns(raw_arrivals(spark, data_dir), list(schemas.RAW_DROPPED))
+
+
+def rename_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 kept raw columns under the fact's names, by position, types unchanged."""
+    kept = transforms.drop_columns(raw_arrivals(spark, data_dir), list(schemas.RAW_DROPPED))
+    return transforms.rename_positional(kept, list(schemas.FACT_NAMES))

@@ -482,3 +482,33 @@ VISA_TYPE_MIX_SQL = f"""with {FACT}, {LABELS}, {COUNTRY_NAMES}, by_type as (
 select nationality, visa_type, arrivals,
   (arrivals / sum(arrivals) over (partition by nationality))::double as share
 from by_type"""
+
+SCAN_PARQUET_SQL = """select * from arrivals_raw"""
+
+DROP_COLUMNS_SQL = """select * exclude (dtadfile, visapost, matflag) from arrivals_raw"""
+
+RENAME_POSITIONAL_SQL = """select cicid, i94yr as year, i94mon as month, i94cit as citizenship, i94res as country,
+  i94port as port, arrdate as arrival_date, i94mode as mode, i94addr as address, depdate as departure_date,
+  i94bir as age, i94visa as visa, count, occup as occupation, entdepa as arrival_flag,
+  entdepd as departure_flag, entdepu as update_flag, biryear as birth_year, dtaddto as date_allowed_to,
+  gender, insnum as ins_number, airline, admnum as admission_number, fltno as flight_number,
+  visatype as visa_type
+from arrivals_raw"""
+
+DEMOGRAPHICS_FILE_SQL = """select city, state, median_age, male_population, female_population, total_population,
+  number_of_veterans, foreign_born, average_household_size, state_code, race, count from city_demographics"""
+
+AIRPORT_FILE_SQL = """select * from airport_list"""
+
+AIRPORT_CODES_SQL = """select * rename (ident as id_airport) from airport_list"""
+
+EMPTY_FACT_SQL = f"""with {FACT}
+select * from fact where false"""
+
+SCAN_LOOKUP_CSV_SQL = f"""with {LABELS}
+select 'countries' as lookup, {_int_code('code')} as code, label as name from pairs where field = 'i94cit&i94res'
+union all select 'visas', {_int_code('code')}, label from pairs where field = 'i94visa'
+union all select 'modes', {_int_code('code')}, label from pairs where field = 'i94mode'"""
+
+DEMOGRAPHICS_TABLE_SQL = """select city, median_age, male_population, female_population, total_population,
+  number_of_veterans, foreign_born, average_household_size, race, count, state, state_code from city_demographics"""

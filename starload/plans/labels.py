@@ -110,3 +110,38 @@ def write_code_lists(spark: SparkSession, files: DataFrame, out_dir: str) -> Dat
 def extract_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the label files into the five lookups, written as CSV files and read back."""
     return write_code_lists(spark, label_files(spark, data_dir), run_dir(spark, "code_lists"))
+
+
+# Typed schemas of the lookup files that are read back as tables.
+LOOKUP_FILE_SCHEMAS = {
+    "countries": struct_of("country_code int, country_name string, port_city string, port_state string"),
+    "visas": struct_of("reason_code int, reason_travel string, port_city string, port_state string"),
+    "modes": struct_of("trans_code int, trans_name string, port_city string, port_state string"),
+}
+
+
+def scan_lookup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lookup files, then read the country, visa and mode files back with
+    declared integer codes (inference would turn ``060`` into 60 only by accident).
+
+    Columns: lookup, code, name.
+    """
+    out_dir = run_dir(spark, "scan_lookup_csv")
+    write_code_lists(spark, label_files(spark, data_dir), out_dir)
+    frames = []
+    for lookup, schema in LOOKUP_FILE_SCHEMAS.items():
+        code, name = schema.fieldNames()[:2]
+        rows = read_delimited(spark, os.path.join(out_dir, LOOKUP_FILES[lookup]), schema,
+                              header=True, check_header=False)
+        frames.append(rows.select(F.lit(lookup).alias("lookup"), F.col(code).alias("code"),
+                                  F.col(name).alias("name")))
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The port lookup written as a CSV file, returned as the file's text lines
+    (header first), so quoting and kept spaces can be seen."""
+    out = os.path.join(run_dir(spark, "sink_csv"), "ports")
+    ports = codelists.lookup_ports(pairs(spark, data_dir)).drop("file_name", "line_no")
+    write_csv(ports, out, single_file=True)
+    return spark.read.text(out).select(F.col("value").alias("line"))

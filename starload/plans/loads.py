@@ -1,5 +1,5 @@
-"""Loads that read the input tables directly: lookups from the label files and
-the cities dimension from the demographics."""
+"""Loads that read the input tables directly: lookups from the label files, the
+cities dimension from the demographics, and the generic loaders applied to them."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.plans import star
-from starload.plans.inputs import demographics, label_files
+from starload.plans.arrivals import load_fact
+from starload.plans.inputs import airports, demographics, label_files, raw_arrivals
 from starload.session import run_dir
 from starload.sources.sinks import PathTables
 
@@ -25,3 +26,32 @@ def load_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive and load the cities dimension from the demographics rows."""
     tables = PathTables(spark, run_dir(spark, "load_cities"))
     return star.load_cities(spark, demographics(spark, data_dir), tables)
+
+
+# Distinct cities of the demographics, as a caller's select for ``load_from_query``.
+CITIES_SELECT = "SELECT DISTINCT city AS name, state, state_code FROM demographics"
+
+
+def load_from_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load ``cities`` from a SQL select over the demographics, numbered by natural key."""
+    tables = PathTables(spark, run_dir(spark, "load_from_query"))
+    return star.load_from_query(spark, tables, "cities", CITIES_SELECT,
+                                {"demographics": demographics(spark, data_dir)},
+                                id_col="city_id", id_order=("state_code", "state", "name"))
+
+
+def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generic load applied to the airport list: read, rename the id, append all rows."""
+    tables = PathTables(spark, run_dir(spark, "load_table"))
+    return star.load_table(spark, tables, "airport_codes",
+                           read=lambda s: airports(s, data_dir),
+                           clean=lambda df: df.withColumnRenamed("ident", "id_airport"),
+                           order=("id_airport",))
+
+
+def reset_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact table, then reset it: the table is left empty with its registered columns."""
+    tables = PathTables(spark, run_dir(spark, "reset_table"))
+    load_fact(spark, raw_arrivals(spark, data_dir), tables)
+    tables.reset("immigrations")
+    return tables.read("immigrations")

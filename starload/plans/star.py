@@ -10,13 +10,14 @@ A second run overwrites the same tables with the same rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.operators import quality
-from starload.operators.transforms import surrogate_key
+from starload.operators.transforms import first_rows, sample_exact, surrogate_key
 from starload.plans.arrivals import load_fact
 from starload.plans.labels import write_code_lists
 from starload.sources.readers import read_delimited, read_raw_arrivals
@@ -172,3 +173,44 @@ def export_to_warehouse(spark: SparkSession, tables: PathTables, url: str,
 def label_lookups(spark: SparkSession, label_files: DataFrame, out_dir: str) -> DataFrame:
     """The long lookup table of the label files, written as CSV files under ``out_dir``."""
     return write_code_lists(spark, label_files, out_dir)
+
+
+def load_table(spark: SparkSession, tables: PathTables, table: str,
+               read: Callable[[SparkSession], DataFrame], clean: Callable[[DataFrame], DataFrame],
+               first_n: int | None = None, sample_n: int = 0, seed: int = 42,
+               order: Sequence[str] | None = None, reset: bool = True) -> DataFrame:
+    """Generic load: read, clean, optionally cut to the first ``first_n`` rows by
+    ``order`` and/or an exact seeded sample of ``sample_n`` rows, then append to
+    ``table`` by column name. Returns the table read back.
+
+    Everything is loaded by default; ``sample_n`` must be a whole number (``0``
+    turns sampling off), and a larger ``sample_n`` than rows loads all rows.
+    """
+    rows = clean(read(spark))
+    key = list(order) if order else [rows.columns[0]]
+    if first_n is not None:
+        rows = first_rows(rows, key, first_n)
+    rows = sample_exact(rows, sample_n, seed, key)
+    if reset:
+        tables.reset(table)
+    tables.append(table, rows)
+    return tables.read(table)
+
+
+def load_from_query(spark: SparkSession, tables: PathTables, table: str, select_sql: str,
+                    views: dict[str, DataFrame], id_col: str | None = None,
+                    id_order: Sequence[str] = (), reset: bool = True) -> DataFrame:
+    """Load ``table`` from a caller's ``SELECT`` over named views.
+
+    When ``id_col`` is given, rows get a dense id from 0 in ``id_order`` order
+    (a distributed rank, not a single-partition window). Returns the table read back.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    rows = spark.sql(select_sql)
+    if id_col:
+        rows = surrogate_key(rows, list(id_order), id_col)
+    if reset:
+        tables.reset(table)
+    tables.append(table, rows)
+    return tables.read(table)

@@ -26,14 +26,15 @@ def read_raw_arrivals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   header: bool = True) -> DataFrame:
+                   header: bool = True, check_header: bool = True) -> DataFrame:
     """Delimited text with a declared schema.
 
     Quotes inside quoted values are doubled, as most exporters write them, and
     values keep their leading and trailing spaces. An empty field is null and
     a quoted empty field ``""`` is the empty string. A malformed line, or a
     header whose names differ from the schema, fails the read instead of
-    shifting or nulling values.
+    shifting or nulling values; ``check_header=False`` applies the schema by
+    position, for files whose header uses other names.
     """
     return (spark.read
             .schema(schema)
@@ -46,7 +47,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
             .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", NULL_MARK)
             .option("mode", "FAILFAST")
-            .option("enforceSchema", False)
+            .option("enforceSchema", not check_header)
             .csv(path))
 
 
