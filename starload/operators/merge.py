@@ -1,19 +1,31 @@
 """Keyed merge of fact rows into a Parquet table: keep the smallest record id
 per admission number.
 
-The table is split into hash buckets of the admission number, one folder per
-bucket. A merge reads only the buckets its incoming rows fall into, keeps the
-first row per key over old and new rows, and rewrites just those buckets with
-dynamic partition overwrite. Keeping the smallest record id is commutative
-and idempotent, so merges may arrive in any order and a repeated merge
-changes nothing, which makes retries and stream restarts safe.
+The table is stored in partition folders (``bucket``). A key's bucket is set
+when the key is first stored (by default, the month of its arrival date) and
+never changes afterwards, so a key lives in exactly one folder. A merge
+
+1. keeps the first incoming row per key,
+2. looks the incoming keys up in a narrow index of the table (key, order
+   column and bucket only, read with column pruning),
+3. keeps just the rows that insert a new key or replace a stored row with a
+   smaller record id, and
+4. rewrites only the buckets those rows fall into, with dynamic partition
+   overwrite.
+
+Daily arrivals fall into a few recent months, so a daily merge rewrites a few
+folders instead of the whole history. Keeping the smallest record id is
+commutative and idempotent: merges may arrive in any order, and repeating
+one changes nothing (it touches no folder), which makes retries, reruns and
+stream restarts safe.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +34,11 @@ from starload.operators.transforms import keep_first_per_key
 BUCKET = "bucket"
 
 
+def arrival_month() -> Column:
+    """Default bucket: the arrival month as ``yyyy-MM``, ``none`` without an arrival date."""
+    return F.coalesce(F.date_format("arrival_date", "yyyy-MM"), F.lit("none"))
+
+
 @dataclass(frozen=True)
 class MergeResult:
     inserted: int
@@ -29,23 +46,21 @@ class MergeResult:
 
 
 class KeyedTable:
-    """A Parquet table of rows unique on ``key``, bucketed by the key's hash."""
+    """A Parquet table of rows unique on ``key``, stored in stable buckets."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 key: str = "admission_number", order: str = "cicid", buckets: int = 64):
+                 key: str = "admission_number", order: str = "cicid",
+                 bucket_of: Callable[[], Column] = arrival_month):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = key
         self.order = order
-        self.buckets = buckets
+        self.bucket_of = bucket_of
 
     @property
     def stored_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
-
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
+        return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.StringType())])
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -59,30 +74,32 @@ class KeyedTable:
             (self.spark.createDataFrame([], self.stored_schema)
              .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path))
 
-    def read(self) -> DataFrame:
-        return (self.spark.read.schema(self.stored_schema).parquet(self.path)
-                .select(*self.schema.fieldNames()))
-
-    def _read_stored(self) -> DataFrame:
+    def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
+    def read(self) -> DataFrame:
+        return self._stored().select(*self.schema.fieldNames())
+
     def merge(self, rows: DataFrame) -> MergeResult:
         """Merge ``rows`` (table columns) and return how many keys were inserted
         and how many stored rows were replaced by a smaller record id."""
         self.create()
-        order = [F.col(self.order).asc()]
-        incoming = (self.bucket_of(keep_first_per_key(rows.select(*self.schema.fieldNames()), self.key, order))
-                    .checkpoint(eager=True))
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return MergeResult(0, 0)
-        stored = self._read_stored().where(F.col(BUCKET).isin(touched))
-        old = stored.select(F.col(self.key), F.col(self.order).alias("_old"))
-        stats = (incoming.select(self.key, self.order).join(old, self.key, "left")
-                 .agg(F.count_if(F.col("_old").isNull()).alias("inserted"),
-                      F.count_if(F.col(self.order) < F.col("_old")).alias("replaced"))
-                 .first())
-        merged = keep_first_per_key(stored.unionByName(incoming), self.key, order).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        first = keep_first_per_key(rows.select(*self.schema.fieldNames()), self.key,
+                                   [F.col(self.order).asc()])
+        index = self._stored().select(self.key, F.col(self.order).alias("_old"),
+                                      F.col(BUCKET).alias("_old_bucket"))
+        looked_up = (first.join(index, self.key, "left")
+                     .withColumn(BUCKET, F.coalesce(F.col("_old_bucket"), self.bucket_of()))
+                     .checkpoint(eager=True))
+        stats = looked_up.agg(F.count_if(F.col("_old").isNull()).alias("inserted"),
+                              F.count_if(F.col(self.order) < F.col("_old")).alias("replaced")).first()
+        changes = (looked_up.where(F.col("_old").isNull() | (F.col(self.order) < F.col("_old")))
+                   .drop("_old", "_old_bucket"))
+        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
+        if touched:
+            stored = self._stored().where(F.col(BUCKET).isin(touched))
+            kept = stored.join(changes.select(self.key), self.key, "left_anti")
+            merged = kept.unionByName(changes).checkpoint(eager=True)
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(self.path))
         return MergeResult(int(stats["inserted"]), int(stats["replaced"]))

@@ -65,6 +65,6 @@ def backfill(table: KeyedTable, raw: DataFrame, days_per_run: int = 1) -> list[M
 def incremental_daily_load(spark: SparkSession, data_dir: str, days_per_run: int = 31) -> DataFrame:
     """The fact table after merging every filing day in ascending order."""
     table = KeyedTable(spark, os.path.join(run_dir(spark, "incremental_daily_load"), "immigrations"),
-                       schemas.IMMIGRATIONS, buckets=16)
+                       schemas.IMMIGRATIONS)
     backfill(table, raw_arrivals(spark, data_dir), days_per_run)
     return table.read()

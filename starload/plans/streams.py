@@ -16,7 +16,7 @@ def _source(data_dir: str) -> str:
 
 def stream_arrivals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table kept by the upsert stream after all raw records are processed."""
-    return run_upsert(spark, _source(data_dir), run_dir(spark, "stream_upsert"), buckets=16)
+    return run_upsert(spark, _source(data_dir), run_dir(spark, "stream_upsert"))
 
 
 def stream_arrivals_by_port_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,10 @@ def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 
 def start_upsert(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                 buckets: int = 64, available_now: bool = True,
+                 available_now: bool = True,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the upsert stream; progress is saved under ``checkpoint``."""
-    table = KeyedTable(spark, table_path, schemas.IMMIGRATIONS, buckets=buckets)
+    table = KeyedTable(spark, table_path, schemas.IMMIGRATIONS)
     table.create()
     rows = to_fact(filter_length(raw_stream(spark, source, max_files_per_trigger), "dtaddto", 8))
 
@@ -43,11 +43,11 @@ def start_upsert(spark: SparkSession, source: str, table_path: str, checkpoint:
     return writer.start()
 
 
-def run_upsert(spark: SparkSession, source: str, root: str, buckets: int = 64,
+def run_upsert(spark: SparkSession, source: str, root: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available under ``source`` and return the fact table."""
     table_path = os.path.join(root, "immigrations")
-    query = start_upsert(spark, source, table_path, os.path.join(root, "_checkpoint"), buckets,
+    query = start_upsert(spark, source, table_path, os.path.join(root, "_checkpoint"),
                          available_now=True, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
-    return KeyedTable(spark, table_path, schemas.IMMIGRATIONS, buckets=buckets).read()
+    return KeyedTable(spark, table_path, schemas.IMMIGRATIONS).read()

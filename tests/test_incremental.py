@@ -28,7 +28,7 @@ def test_daily_runs_in_any_order_equal_the_fact_load(spark, scratch):
     raw = _raw(spark, _rows(spark))
     expected = sorted(rows_of_spark(build_fact(raw)))
     days = incremental.filing_days(raw)
-    table = KeyedTable(spark, os.path.join(scratch, "a"), schemas.IMMIGRATIONS, buckets=4)
+    table = KeyedTable(spark, os.path.join(scratch, "a"), schemas.IMMIGRATIONS)
     results = [incremental.run_daily(table, raw, d, first_day=(i == 0)) for i, d in enumerate(days)]
     assert sorted(rows_of_spark(table.read())) == expected
     assert sum(r.inserted for r in results) == len(expected)
@@ -38,14 +38,14 @@ def test_daily_runs_in_any_order_equal_the_fact_load(spark, scratch):
 
     shuffled = days[:]
     random.Random(1).shuffle(shuffled)
-    other = KeyedTable(spark, os.path.join(scratch, "b"), schemas.IMMIGRATIONS, buckets=3)
+    other = KeyedTable(spark, os.path.join(scratch, "b"), schemas.IMMIGRATIONS)
     for d in shuffled:
         incremental.run_daily(other, raw, d, first_day=(d == days[0]))
     assert sorted(rows_of_spark(other.read())) == expected
 
 
 def test_replacement_counts(spark, scratch):
-    table = KeyedTable(spark, os.path.join(scratch, "t"), schemas.IMMIGRATIONS, buckets=2)
+    table = KeyedTable(spark, os.path.join(scratch, "t"), schemas.IMMIGRATIONS)
     first = build_fact(_raw(spark, [_rec(10, 55_000_000_001), _rec(20, 55_000_000_002)]))
     assert table.merge(first).inserted == 2
     second = build_fact(_raw(spark, [_rec(5, 55_000_000_001), _rec(30, 55_000_000_002), _rec(1, 55_000_000_003)]))

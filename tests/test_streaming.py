@@ -38,9 +38,9 @@ def test_upsert_stream_survives_restart(spark, scratch):
     root = os.path.join(scratch, "out")
     half = len(recs) // 2
     _write_files(spark, recs[:half], source, 0, 3)
-    run_upsert(spark, os.path.join(source, "*"), root, buckets=4, max_files_per_trigger=1)
+    run_upsert(spark, os.path.join(source, "*"), root, max_files_per_trigger=1)
     _write_files(spark, recs[half:], source, 10, 4)
-    table = run_upsert(spark, os.path.join(source, "*"), root, buckets=4, max_files_per_trigger=1)
+    table = run_upsert(spark, os.path.join(source, "*"), root, max_files_per_trigger=1)
     expected = sorted(rows_of_spark(build_fact(_raw(spark, recs))))
     assert sorted(rows_of_spark(table)) == expected
 
