@@ -16,6 +16,7 @@ ColumnOrName = Column | str
 # Day counts in the raw records start here.
 EPOCH_1960 = "1960-01-01 00:00:00"
 SECONDS_PER_DAY = 86400
+MAX_ABS_DAYS = 100_000_000
 
 # Travel mode codes and their labels; every other value is "Not Reported".
 MODE_LABELS = {1: "Air", 2: "Sea", 3: "Land"}
@@ -39,7 +40,9 @@ def days_since_1960(c: ColumnOrName) -> Column:
     Null and NaN give null rather than a sentinel date.
     """
     x = _col(c)
-    seconds = F.when(~F.isnan(x), x * SECONDS_PER_DAY).try_cast("bigint")
+    # Beyond about 270,000 years the microsecond count would overflow; such values are null.
+    in_range = ~F.isnan(x) & (F.abs(x) < MAX_ABS_DAYS)
+    seconds = F.when(in_range, x * SECONDS_PER_DAY).try_cast("bigint")
     return F.timestamp_add("SECOND", seconds, F.lit(EPOCH_1960).cast("timestamp_ntz"))
 
 
@@ -93,12 +96,16 @@ def title_case(c: ColumnOrName) -> Column:
     ``initcap``, which only breaks at spaces.
     """
     runs = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    titled = F.transform(
-        runs,
-        lambda run: F.when(run.rlike(r"^\p{L}"),
-                           F.concat(F.upper(F.substring(run, 1, 1)),
-                                    F.lower(F.substring(run, 2, 1 << 30))))
-        .otherwise(run))
+
+    def same_length(changed, original):
+        # A few letters change length when re-cased (such as a sharp s); they stay as written.
+        return F.when(F.length(changed) == F.length(original), changed).otherwise(original)
+
+    def title_run(run):
+        head, tail = F.substring(run, 1, 1), F.substring(run, 2, 1 << 30)
+        return F.concat(same_length(F.upper(head), head), same_length(F.lower(tail), tail))
+
+    titled = F.transform(runs, lambda run: F.when(run.rlike(r"^\p{L}"), title_run(run)).otherwise(run))
     return F.array_join(titled, "")
 
 

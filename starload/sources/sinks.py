@@ -82,14 +82,15 @@ def write_clustered(df: DataFrame, path: str, group_by: tuple[str, ...] = ("coun
     """Replace ``path`` with ``df`` laid out for skipping.
 
     Rows are range-partitioned on the grouping columns followed by the order
-    columns, so one group's rows lie together and a very large group splits
-    into several files by date, then sorted within each file (nulls first).
-    Parquet min/max statistics then let filters on either column skip files
-    and row groups.
+    columns, so one group's rows lie in a run of neighbouring files, a file
+    holds few groups, and a very large group splits into several files by
+    date. Within each file rows ascend by the order columns (nulls first), so
+    Parquet row-group statistics let date filters skip data and file
+    statistics let group filters skip files.
     """
-    keys = [*group_by, *order_by]
+    keys = [F.col(k).asc_nulls_first() for k in (*group_by, *order_by)]
     (df.repartitionByRange(*keys)
-     .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
+     .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in order_by])
      .write.mode("overwrite").parquet(path))
 
 

@@ -17,10 +17,10 @@ def _one_col(spark, values, type_name):
 
 
 def test_days_since_1960(spark):
-    df = _one_col(spark, [0.0, -1.0, 20545.0, 20545.5, 30000.0, None, float("nan")], "double")
+    df = _one_col(spark, [0.0, -1.0, 20545.0, 20545.5, 30000.0, None, float("nan"), 1e300], "double")
     got = [r[0] for r in df.select(C.days_since_1960("x")).collect()]
     assert got == [dt.datetime(1960, 1, 1), dt.datetime(1959, 12, 31), dt.datetime(2016, 4, 1),
-                   dt.datetime(2016, 4, 1, 12), dt.datetime(2042, 2, 19), None, None]
+                   dt.datetime(2016, 4, 1, 12), dt.datetime(2042, 2, 19), None, None, None]
     assert df.select(C.days_since_1960("x")).schema[0].dataType.typeName() == "timestamp_ntz"
 
 
@@ -60,9 +60,11 @@ def test_clean_token(spark):
 
 
 def test_title_case_examples(spark):
-    values = ["o'hara 2nd north-east", "NORTH-EAST ISLES/U.K. SIDE", "RÉGIONAL ÉCOLE", "", None, "mill,old"]
+    values = ["o'hara 2nd north-east", "NORTH-EAST ISLES/U.K. SIDE", "RÉGIONAL ÉCOLE", "", None, "mill,old",
+              "ßtraße"]
     got = [r[0] for r in _one_col(spark, values, "string").select(C.title_case("x")).collect()]
-    assert got == ["O'Hara 2Nd North-East", "North-East Isles/U.K. Side", "Régional École", "", None, "Mill,Old"]
+    assert got == ["O'Hara 2Nd North-East", "North-East Isles/U.K. Side", "Régional École", "", None, "Mill,Old",
+                   "ßtraße"]
 
 
 @settings(max_examples=40, deadline=None)

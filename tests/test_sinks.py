@@ -60,18 +60,18 @@ def test_clustered_files_hold_few_countries_sorted_by_date(spark, scratch):
           .withColumn("arrival_date", F.col("arrival_date").cast("timestamp_ntz")))
     path = os.path.join(scratch, "clustered")
     write_clustered(df.repartition(7), path)
-    files = glob.glob(os.path.join(path, "*.parquet"))
-    seen_countries = []
-    for f in files:
+    spans = []
+    for f in sorted(glob.glob(os.path.join(path, "*.parquet"))):
         t = pq.read_table(f).to_pandas()
         if t.empty:
             continue
-        keys = list(zip(t["country"], t["arrival_date"].fillna(pd_min())))
-        assert keys == sorted(keys)
-        seen_countries.append(set(t["country"]))
-    for i, a in enumerate(seen_countries):
-        for b in seen_countries[i + 1:]:
-            assert len(a & b) <= 1
+        dates = list(t["arrival_date"].fillna(pd_min()))
+        assert dates == sorted(dates)
+        spans.append((t["country"].min(), t["country"].max(), len(set(t["country"]))))
+    for lo, hi, n in spans:
+        assert hi - lo + 1 == n
+    for (lo_a, hi_a, _), (lo_b, hi_b, _) in zip(spans, spans[1:]):
+        assert hi_a <= lo_b
     assert spark.read.parquet(path).count() == 400
 
 
