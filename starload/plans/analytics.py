@@ -48,6 +48,11 @@ class CodeLists:
                       .checkpoint(eager=True))
         self.small = self.table.count() <= max_rows
 
+    def listed_codes(self) -> DataFrame:
+        """``(field, code, _listed)`` for every listed code, codes as text."""
+        rows = self.table.select("field", F.col("key").alias("code"), F.lit(True).alias("_listed"))
+        return F.broadcast(rows) if self.small else rows
+
     def of(self, field: str) -> DataFrame:
         """``(code, name)`` of one field; integer codes for numeric fields."""
         code = F.col("key").cast("int") if field in NUMERIC_FIELDS else F.col("key")
@@ -191,22 +196,20 @@ def arrivals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_arrivals_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions per month and visa with the change from the calendar month before.
 
-    The previous month is found by a self-join on (month index - 1, visa) of
-    the small monthly totals, so a missing month gives null instead of the
-    month before it.
+    The fact is reduced once to (year, month, visa) totals; a window over each
+    visa's months (a few dozen rows per visa) takes the previous row, which
+    counts only when it is the calendar month just before.
     """
     monthly = (fact(spark, data_dir).groupBy("year", "month", "visa")
                .agg(F.sum("count").cast("bigint").alias("arrivals"))
                .withColumn("_idx", F.col("year") * 12 + F.col("month") - 1))
-    cur = monthly.alias("cur")
-    prev = monthly.select((F.col("_idx") + 1).alias("_idx"), F.col("visa").alias("_visa"),
-                          F.col("arrivals").alias("previous_arrivals")).alias("prev")
-    joined = cur.join(prev, (F.col("cur._idx") == F.col("prev._idx"))
-                      & F.col("cur.visa").eqNullSafe(F.col("prev._visa")), "left")
+    w = Window.partitionBy("visa").orderBy("_idx")
+    prev = F.when(F.lag("_idx").over(w) == F.col("_idx") - 1, F.lag("arrivals").over(w))
+    with_prev = monthly.withColumn("previous_arrivals", prev)
     change = F.when(F.col("previous_arrivals").isNotNull(),
                     100.0 * (F.col("arrivals") - F.col("previous_arrivals")) / F.col("previous_arrivals"))
-    return joined.select("cur.year", "cur.month", "cur.visa", "cur.arrivals",
-                         "previous_arrivals", change.cast("double").alias("change_pct"))
+    return with_prev.select("year", "month", "visa", "arrivals", "previous_arrivals",
+                            change.cast("double").alias("change_pct"))
 
 
 def stay_length_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,28 +274,31 @@ CODED_COLUMNS = (
 def code_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coded fact column: null rows, rows with codes the lookup lacks, and those codes.
 
-    Each column's values are first reduced to (value, rows) totals, which are
-    small, and only those meet the lookups.
+    One pass over the fact: each row is unpivoted into (column, code) pairs and
+    reduced to per-code row counts, which are small; only those meet the code
+    lists, in one join on (field, code).
     """
     lists = CodeLists(pairs(spark, data_dir))
     facts = fact(spark, data_dir)
-    frames = []
-    for column, lookup, field in CODED_COLUMNS:
-        listed = lists.of(field).select(F.col("code").alias("_v"), F.lit(True).alias("_listed"))
-        totals = facts.select(F.col(column).alias("_v")).groupBy("_v").agg(F.count(F.lit(1)).alias("_rows"))
-        matched = totals.join(listed, "_v", "left")
-        frames.append(matched.agg(
-            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_rows"))), F.lit(0)).alias("null_rows"),
-            F.coalesce(F.sum(F.when(F.col("_v").isNotNull() & F.col("_listed").isNull(), F.col("_rows"))),
-                       F.lit(0)).alias("unmatched_rows"),
-            F.count_if(F.col("_v").isNotNull() & F.col("_listed").isNull()).alias("unmatched_codes"))
-            .select(F.lit(column).alias("column_name"), F.lit(lookup).alias("lookup"),
-                    F.col("null_rows").cast("bigint"), F.col("unmatched_rows").cast("bigint"),
-                    F.col("unmatched_codes").cast("bigint")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    unpivot = F.explode(F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.lit(field).alias("field"),
+                 F.col(column).cast("string").alias("code"))
+        for column, _, field in CODED_COLUMNS])).alias("c")
+    totals = (facts.select(unpivot).select("c.*")
+              .groupBy("column_name", "field", "code").agg(F.count(F.lit(1)).alias("_rows")))
+    listed = lists.listed_codes()
+    matched = totals.join(listed, ["field", "code"], "left")
+    unmatched = F.col("code").isNotNull() & F.col("_listed").isNull()
+    per_column = matched.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("code").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_rows"),
+        F.coalesce(F.sum(F.when(unmatched, F.col("_rows"))), F.lit(0)).cast("bigint").alias("unmatched_rows"),
+        F.count_if(unmatched).cast("bigint").alias("unmatched_codes"))
+    names = spark.createDataFrame([(column, lookup) for column, lookup, _ in CODED_COLUMNS],
+                                  "column_name string, lookup string")
+    return (F.broadcast(names).join(per_column, "column_name", "left")
+            .select("column_name", "lookup",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("null_rows", "unmatched_rows", "unmatched_codes")]))
 
 
 def departure_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,14 +352,13 @@ def visa_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each nationality, admissions per class of admission and that class's
     share of the nationality's admissions.
 
-    The nationality totals come from a second aggregate over the (small)
-    nationality-by-class totals, joined back on the nationality.
+    The fact is reduced once to (nationality, class) totals; each
+    nationality's total is a window sum over those few rows.
     """
     labelled = with_nationality(fact(spark, data_dir).select("citizenship", "visa_type", "count"),
                                 CodeLists(pairs(spark, data_dir)))
     by_type = (labelled.groupBy("nationality", "visa_type")
                .agg(F.sum("count").cast("bigint").alias("arrivals")))
-    totals = by_type.groupBy("nationality").agg(F.sum("arrivals").alias("_total"))
-    return (by_type.join(totals, "nationality")
-            .select("nationality", "visa_type", "arrivals",
-                    (F.col("arrivals") / F.col("_total")).cast("double").alias("share")))
+    total = F.sum("arrivals").over(Window.partitionBy("nationality"))
+    return by_type.select("nationality", "visa_type", "arrivals",
+                          (F.col("arrivals") / total).cast("double").alias("share"))
