@@ -50,3 +50,17 @@ def test_long_chain_and_hot_key(spark):
     df = spark.createDataFrame(edges, "node long, key string")
     got = {r.node: (r.component, r.size) for r in component_sizes(connected_components(df)).collect()}
     assert got == _brute(edges)
+
+
+def test_link_repeat_visitors_on_the_tables(spark, small_dir, odd_dir):
+    from starload.plans.travellers import link_repeat_visitors
+    from tests.compare import duck
+
+    for folder in (small_dir, odd_dir):
+        raw = duck(folder).sql(
+            "select distinct try_cast(trunc(cicid) as bigint), insnum, try_cast(trunc(admnum) as bigint) "
+            "from arrivals_raw").fetchall()
+        edges = [(c, f"i:{ins}" if ins is not None else None) for c, ins, _ in raw]
+        edges += [(c, f"a:{adm}" if adm is not None else None) for c, _, adm in raw]
+        got = {r.cicid: (r.traveller_id, r.records) for r in link_repeat_visitors(spark, folder).collect()}
+        assert got == _brute(edges)
