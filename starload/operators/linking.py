@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.session import shared_dir
+
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
                          max_rounds: int = 100) -> DataFrame:
@@ -25,6 +27,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
     by a single node link nothing, so only keys shared by two or more nodes
     enter the rounds; every other node is its own component.
     """
+    shared_dir(edges.sparkSession)
     edges = edges.select(F.col(node).alias("node"), F.col(key).alias("key"))
     nodes = edges.select("node").distinct()
     linked = edges.where(F.col("key").isNotNull()).distinct()

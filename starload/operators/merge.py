@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.operators.transforms import keep_first_per_key
+from starload.session import shared_dir
 
 BUCKET = "bucket"
 
@@ -83,6 +84,7 @@ class KeyedTable:
     def merge(self, rows: DataFrame) -> MergeResult:
         """Merge ``rows`` (table columns) and return how many keys were inserted
         and how many stored rows were replaced by a smaller record id."""
+        shared_dir(self.spark)
         self.create()
         first = keep_first_per_key(rows.select(*self.schema.fieldNames()), self.key,
                                    [F.col(self.order).asc()])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.functions import columns as C
+from starload.session import shared_dir
 
 # Raw numeric columns that become whole numbers, with their target types.
 INTEGER_COLUMNS = {
@@ -149,6 +150,7 @@ def surrogate_key(df: DataFrame, order: Sequence[str], id_col: str) -> DataFrame
     partitions before it gives the global id. Only one count per partition
     reaches the broadcast, so no step holds the whole table in one task.
     """
+    shared_dir(df.sparkSession)
     keys = [F.col(k).asc_nulls_first() for k in order]
     parted = (df.repartitionByRange(*keys)
               .withColumn("_part", F.spark_partition_id())

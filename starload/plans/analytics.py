@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starload.functions import columns as C
 from starload.operators import codelists
 from starload.plans.inputs import demographics, fact, pairs
+from starload.session import shared_dir
 
 UNKNOWN = "Unknown"
 OTHER_STATE = "99"
@@ -39,6 +40,7 @@ class CodeLists:
     """
 
     def __init__(self, code_pairs: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS):
+        shared_dir(code_pairs.sparkSession)
         numeric = F.col("field").isin(*NUMERIC_FIELDS)
         key = F.when(numeric, C.int_code("code").cast("string")).otherwise(F.upper("code"))
         self.table = (code_pairs.select("field", "file_name", "line_no", "label", key.alias("key"))

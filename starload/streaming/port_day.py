@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions import columns as C
 from starload.schemas import struct_of
+from starload.session import shared_dir
 from starload.streaming.upsert import raw_stream
 
 COUNTS = struct_of("port string, arrival_day date, records bigint, arrival_month string")
@@ -32,6 +33,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def merge_counts(spark: SparkSession, path: str, updates: DataFrame) -> None:
     """Replace the stored counts of the updated (port, day) groups."""
+    shared_dir(spark)
     updates = updates.withColumn("arrival_month", F.date_format("arrival_day", "yyyy-MM")).checkpoint(eager=True)
     months = [r[0] for r in updates.select("arrival_month").distinct().collect()]
     if not months:
