@@ -22,6 +22,9 @@ from starload.schemas import struct_of
 from starload.session import shared_dir
 from starload.streaming.upsert import raw_stream
 
+# Unix day number (days since 1970-01-01) of 1960-01-01, where day counts start.
+EPOCH_UNIX_DAY = -3653
+
 COUNTS = struct_of("port string, arrival_day date, records bigint, arrival_month string")
 
 
@@ -51,15 +54,23 @@ def merge_counts(spark: SparkSession, path: str, updates: DataFrame) -> None:
 
 
 def port_day_counts(raw: DataFrame, lateness: str) -> DataFrame:
-    """Streaming (port, arrival_day, records) with record ids deduplicated."""
-    arrival = C.days_since_1960(F.floor("arrdate"))
-    events = (raw.where(F.col("arrdate").isNotNull() & ~F.isnan("arrdate"))
-              .select(F.col("i94port").alias("port"), arrival.cast("timestamp").alias("arrival_ts"),
+    """Streaming (port, arrival_day, records) with record ids deduplicated.
+
+    The event time is the arrival day's midnight as an absolute (UTC) instant,
+    and the day is read back from it without any time zone, so results do not
+    depend on the session time zone.
+    """
+    days = F.floor("arrdate").cast("int") + F.lit(EPOCH_UNIX_DAY)
+    events = (raw.where(F.col("arrdate").isNotNull() & ~F.isnan("arrdate")
+                        & (F.abs("arrdate") < C.MAX_ABS_DAYS))
+              .select(F.col("i94port").alias("port"),
+                      F.timestamp_seconds(days.cast("bigint") * C.SECONDS_PER_DAY).alias("arrival_ts"),
                       F.col("cicid").try_cast("bigint").alias("cicid"))
               .withWatermark("arrival_ts", lateness)
               .dropDuplicates(["cicid", "arrival_ts"]))
+    day = F.date_from_unix_date((F.unix_seconds("arrival_ts") / C.SECONDS_PER_DAY).cast("int"))
     return (events.groupBy("port", "arrival_ts").agg(F.count(F.lit(1)).alias("records"))
-            .select("port", F.to_date("arrival_ts").alias("arrival_day"), "records"))
+            .select("port", day.alias("arrival_day"), "records"))
 
 
 def start_port_day_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
