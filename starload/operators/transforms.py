@@ -164,11 +164,3 @@ def surrogate_key(df: DataFrame, order: Sequence[str], id_col: str) -> DataFrame
     return (parted.join(F.broadcast(offsets), "_part")
             .withColumn(id_col, (F.col("_offset") + F.rank().over(w) - 1).cast("bigint"))
             .drop("_part", "_offset"))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The count is checked first; a larger side is left to a shuffled join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

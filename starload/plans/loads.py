@@ -3,6 +3,7 @@ cities dimension from the demographics, and the generic loaders applied to them.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,21 @@ from starload.plans.inputs import airports, demographics, label_files, raw_arriv
 from starload.session import run_dir
 from starload.sources.sinks import PathTables
 
+log = logging.getLogger(__name__)
+
 
 def load_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the lookups to CSV files and load the five lookup tables from them."""
+    """Extract the lookups to CSV files, load the five lookup tables from them and
+    check each table's id for repeats; failed checks are logged, since repeated
+    codes are loaded as they come."""
     root = run_dir(spark, "load_lookups")
     tables = PathTables(spark, root)
     lookups = star.label_lookups(spark, label_files(spark, data_dir), os.path.join(root, "code_lists"))
-    return star.load_lookup_tables(spark, lookups, tables)
+    loaded = star.load_lookup_tables(spark, lookups, tables)
+    for row in star.lookup_key_checks(tables).where("not passed").collect():
+        log.warning("lookup table %s: %s has %d distinct values in %d rows",
+                    row.table_name, row.column_name, row.observed, row.expected)
+    return loaded
 
 
 def load_cities(spark: SparkSession, data_dir: str) -> DataFrame:

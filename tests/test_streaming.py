@@ -77,3 +77,19 @@ def test_port_day_counts_survive_restart(spark, scratch):
         expected[(r.get("i94port"), day)] = expected.get((r.get("i94port"), day), 0) + 1
     got = {(r.port, r.arrival_day): r.records for r in counts.collect()}
     assert got == expected
+
+
+def test_port_day_counts_ignore_the_session_time_zone(spark, scratch):
+    recs = _filed_in_order()[:60]
+    source = os.path.join(scratch, "in")
+    _write_files(spark, recs, source, 0, 2)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        far = {tuple(r) for r in run_port_day_counts(spark, os.path.join(source, "*"),
+                                                     os.path.join(scratch, "a")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = {tuple(r) for r in run_port_day_counts(spark, os.path.join(source, "*"),
+                                                 os.path.join(scratch, "b")).collect()}
+    assert far == utc and len(utc) > 0
