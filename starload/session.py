@@ -13,8 +13,10 @@ def build_session(app_name: str = "starload", master: str | None = None,
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Return a session with adaptive execution on.
 
-    On a cluster, leave ``master`` unset and let ``spark-submit`` decide; the
-    shuffle partition count then comes from the cluster's own settings.
+    On a cluster, leave ``master`` unset and let ``spark-submit`` decide; set
+    ``spark.sql.shuffle.partitions`` high there (about input bytes / 256 MB)
+    and adaptive execution merges the partitions that turn out small.
+    Streaming state lives in RocksDB, off the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +25,10 @@ def build_session(app_name: str = "starload", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+               .config("spark.sql.files.maxPartitionBytes", "256m")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
