@@ -9,6 +9,7 @@ A second run overwrites the same tables with the same rows.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable, Sequence
 
@@ -23,6 +24,8 @@ from starload.plans.labels import write_code_lists
 from starload.sources.readers import read_delimited, read_raw_arrivals
 from starload.sources.sinks import PathTables, export_jdbc, read_jdbc_count
 
+log = logging.getLogger(__name__)
+
 
 def load_demographics_csv(spark: SparkSession, csv_path: str, tables: PathTables) -> DataFrame:
     """Load the ``;``-separated demographics file (header, file column order) by column name."""
@@ -108,7 +111,9 @@ def build_star(spark: SparkSession, raw_path: str, demographics_csv: str, airpor
     """Full refresh of the nine star tables under ``root``, then every check.
 
     Returns ``(table_name, check_name, column_name, observed, expected, passed)``.
-    Lookup CSV files are written under ``root/code_lists``.
+    Lookup CSV files are written under ``root/code_lists``; the report is
+    written to ``root/_checks_report`` and logged (one row per check) before
+    any failure is raised.
     """
     tables = PathTables(spark, root)
     load_fact(spark, read_raw_arrivals(spark, raw_path), tables)
@@ -117,7 +122,12 @@ def build_star(spark: SparkSession, raw_path: str, demographics_csv: str, airpor
     load_cities(spark, demo, tables)
     lookups = write_code_lists(spark, label_files, os.path.join(root, "code_lists"))
     load_lookup_tables(spark, lookups, tables)
-    report = star_report(tables)
+    report_path = os.path.join(root, "_checks_report")
+    star_report(tables).write.mode("overwrite").parquet(report_path)
+    report = spark.read.parquet(report_path)
+    for row in report.collect():
+        log.info("check %s %s.%s: observed %s, expected %s, passed %s", row.check_name, row.table_name,
+                 row.column_name, row.observed, row.expected, row.passed)
     if raise_on_failure:
         quality.raise_on_failure(report, "star table check")
     return report
