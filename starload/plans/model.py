@@ -59,7 +59,8 @@ def _pipeline() -> Pipeline:
 def train_visa_model(facts: DataFrame, seed: int = 42, train_share: float = 0.8,
                      save_to: str | None = None) -> VisaModel:
     """Fit on a random ``train_share`` of the labelled rows, measure accuracy on
-    the rest, and save the model to ``save_to`` when given."""
+    the rest, and save the model to ``save_to`` (and the accuracy beside it, in
+    ``<save_to>_metrics``) when given."""
     labelled = _features(facts.where(F.col("visa").isin(*CATEGORIES))
                          .withColumn("_label", F.col("visa").cast("double")))
     train, held_out = labelled.randomSplit([train_share, 1 - train_share], seed=seed)
@@ -70,6 +71,9 @@ def train_visa_model(facts: DataFrame, seed: int = 42, train_share: float = 0.8,
     log.info("visa category model: held-out accuracy %.4f", accuracy)
     if save_to:
         model.write().overwrite().save(save_to)
+        (facts.sparkSession.createDataFrame([(accuracy, seed, train_share)],
+                                             "held_out_accuracy double, seed int, train_share double")
+         .write.mode("overwrite").parquet(save_to.rstrip("/") + "_metrics"))
     return VisaModel(model, accuracy, save_to)
 
 

@@ -50,6 +50,7 @@ def test_visa_model_accuracy_and_predictions(spark, small_dir, scratch):
     facts = fact(spark, small_dir)
     trained = model.train_visa_model(facts, save_to=scratch + "/model")
     assert trained.accuracy >= 0.95
+    assert spark.read.parquet(scratch + "/model_metrics").first().held_out_accuracy == trained.accuracy
     preds = model.predict_missing_visa(trained.model, facts).collect()
     missing = facts.where("visa is null").count()
     assert len(preds) == missing
