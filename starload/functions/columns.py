@@ -46,16 +46,29 @@ def days_since_1960(c: ColumnOrName) -> Column:
     return F.timestamp_add("SECOND", seconds, F.lit(EPOCH_1960).cast("timestamp_ntz"))
 
 
+def _eight_digit_date(x: Column, year_at: int, month_at: int, day_at: int) -> Column:
+    """A date from eight digits with year, month and day at the given positions;
+    null unless the text is exactly eight digits naming a real calendar date.
+
+    Built from the parts rather than through a date pattern, which is cheaper
+    per row and gives the same dates.
+    """
+    def part(at: int, n: int) -> Column:
+        return F.substring(x, at, n).cast("int")
+
+    stamp = F.try_make_timestamp_ntz(part(year_at, 4), part(month_at, 2), part(day_at, 2),
+                                     F.lit(0), F.lit(0), F.lit(0))
+    return F.when(x.rlike("^[0-9]{8}$"), F.to_date(stamp))
+
+
 def parse_mmddyyyy(c: ColumnOrName) -> Column:
     """Date from exactly eight digits read as month, day, year; otherwise null."""
-    x = _col(c)
-    return F.when(x.rlike("^[0-9]{8}$"), F.try_to_date(x, "MMddyyyy"))
+    return _eight_digit_date(_col(c), year_at=5, month_at=1, day_at=3)
 
 
 def parse_yyyymmdd(c: ColumnOrName) -> Column:
     """Date from exactly eight digits read as year, month, day; otherwise null."""
-    x = _col(c)
-    return F.when(x.rlike("^[0-9]{8}$"), F.try_to_date(x, "yyyyMMdd"))
+    return _eight_digit_date(_col(c), year_at=1, month_at=5, day_at=7)
 
 
 def decode_codes(c: ColumnOrName, labels: Mapping[int, str], default: str = NOT_REPORTED) -> Column:
