@@ -69,9 +69,9 @@ def with_nationality(rows: DataFrame, lists: CodeLists) -> DataFrame:
             .withColumn("nationality", F.coalesce(F.col("name"), F.lit(UNKNOWN))).drop("name"))
 
 
-def visa_profile_of(fact_rows: DataFrame, lists: CodeLists) -> DataFrame:
+def visa_profile_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
     labelled = with_nationality(
-        fact_rows.select("visa_type", "gender", "port", "citizenship", "month", "count"), lists)
+        facts.select("visa_type", "gender", "port", "citizenship", "month", "count"), lists)
     return (labelled.groupBy("visa_type", "gender", "port", "nationality", "month")
             .agg(F.sum("count").cast("bigint").alias("arrivals")))
 
@@ -93,15 +93,15 @@ PROFILE_LEVELS = (
 PROFILE_ATTRIBUTES = ("visa_type", "gender", "port", "nationality", "month")
 
 
-def profile_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_subtotals_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
     """Admissions by class of admission alone, with each other attribute, and in total.
 
     One grouping-sets aggregate; ``grouping_id`` tells a null value apart from
     an attribute that was not grouped on.
     """
     labelled = with_nationality(
-        fact(spark, data_dir).select("visa_type", "gender", "port", "citizenship", "month", "count"),
-        CodeLists(pairs(spark, data_dir)))
+        facts.select("visa_type", "gender", "port", "citizenship", "month", "count"),
+        lists)
     sets = [[F.col(c) for c in cols] for _, cols in PROFILE_LEVELS]
     grouped = labelled.groupingSets(sets, *PROFILE_ATTRIBUTES).agg(
         F.sum("count").cast("bigint").alias("arrivals"), F.grouping_id().alias("_gid"))
@@ -114,44 +114,64 @@ def profile_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select(level.alias("level"), *PROFILE_ATTRIBUTES, "arrivals")
 
 
+def profile_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions by class of admission alone, with each other attribute, and in total."""
+    return profile_subtotals_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)))
+
+
 def age_band(age):
     return (F.when(age.isNull() | (age < 0), "unknown")
             .when(age <= 17, "0-17").when(age <= 34, "18-34").when(age <= 54, "35-54")
             .otherwise("55+"))
 
 
-def arrivals_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (fact(spark, data_dir)
+def arrivals_by_age_group_of(facts: DataFrame) -> DataFrame:
+    return (facts
             .groupBy("visa", "mode", age_band(F.col("age")).alias("age_group"))
             .agg(F.sum("count").cast("bigint").alias("arrivals")))
 
 
-def top_countries(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def arrivals_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals by age group."""
+    return arrivals_by_age_group_of(fact(spark, data_dir))
+
+
+def top_countries_of(facts: DataFrame, lists: CodeLists, n: int = 20) -> DataFrame:
     """The ``n`` residence countries with the most admissions, ties to the lower code."""
-    totals = (fact(spark, data_dir).where(F.col("country").isNotNull())
+    totals = (facts.where(F.col("country").isNotNull())
               .groupBy("country").agg(F.sum("count").cast("bigint").alias("arrivals")))
     top = totals.orderBy(F.desc("arrivals"), F.asc("country")).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("arrivals"), F.asc("country"))).cast("int"))
-    names = CodeLists(pairs(spark, data_dir)).of(codelists.COUNTRY_FIELD)
+    names = lists.of(codelists.COUNTRY_FIELD)
     return (ranked.join(names.withColumnRenamed("code", "country"), "country", "left")
             .select("rank", F.col("country").alias("country_code"),
                     F.col("name").alias("country_name"), "arrivals"))
 
 
-def top_ports_per_country(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_countries(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` residence countries with the most admissions, ties to the lower code."""
+    return top_countries_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)), n=n)
+
+
+def top_ports_per_country_of(facts: DataFrame, k: int = 3) -> DataFrame:
     """For each residence country, its ``k`` busiest ports, ties to the lower port code.
 
     The ranking runs on (country, port) totals, so a window partition holds a
     country's ports, never its raw rows.
     """
-    totals = (fact(spark, data_dir).where(F.col("country").isNotNull() & F.col("port").isNotNull())
+    totals = (facts.where(F.col("country").isNotNull() & F.col("port").isNotNull())
               .groupBy("country", "port").agg(F.sum("count").cast("bigint").alias("arrivals")))
     w = Window.partitionBy("country").orderBy(F.desc("arrivals"), F.asc("port"))
     return (totals.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k).select("country", "rank", "port", "arrivals"))
 
 
+def top_ports_per_country(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For each residence country, its ``k`` busiest ports, ties to the lower port code."""
+    return top_ports_per_country_of(fact(spark, data_dir), k=k)
+
+
 def with_state_fallback(fact_rows: DataFrame, lists: CodeLists) -> DataFrame:
     """Add ``state_code``: the address when it is a listed code exactly, else 99."""
     listed = lists.of(codelists.STATE_FIELD).select(F.col("code").alias("address"),
@@ -161,12 +181,17 @@ def with_state_fallback(fact_rows: DataFrame, lists: CodeLists) -> DataFrame:
             .drop("_listed"))
 
 
-def state_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = fact(spark, data_dir).select("admission_number", "address")
-    return with_state_fallback(rows, CodeLists(pairs(spark, data_dir))).select(
+def state_fallback_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
+    rows = facts.select("admission_number", "address")
+    return with_state_fallback(rows, lists).select(
         "admission_number", "address", "state_code")
 
 
+def state_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State fallback."""
+    return state_fallback_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)))
+
+
 def city_figures(demo: DataFrame) -> DataFrame:
     """One row per (city, state_code): its largest total population and foreign-born count.
 
@@ -178,14 +203,14 @@ def city_figures(demo: DataFrame) -> DataFrame:
                  F.max("foreign_born").alias("foreign_born")))
 
 
-def arrivals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrivals_by_state_of(facts: DataFrame, lists: CodeLists, demo: DataFrame) -> DataFrame:
     """Admissions per state of address beside the population of its listed cities."""
-    lists = CodeLists(pairs(spark, data_dir))
+    lists = lists
     states = lists.of(codelists.STATE_FIELD).select(F.col("code").alias("state_code"),
                                                    F.col("name").alias("state_name"))
-    per_state = (with_state_fallback(fact(spark, data_dir).select("address", "count"), lists)
+    per_state = (with_state_fallback(facts.select("address", "count"), lists)
                  .groupBy("state_code").agg(F.sum("count").cast("bigint").alias("arrivals")))
-    cities = (city_figures(demographics(spark, data_dir)).groupBy("state_code")
+    cities = (city_figures(demo).groupBy("state_code")
               .agg(F.count(F.lit(1)).alias("cities"),
                    F.sum("total_population").cast("bigint").alias("city_population")))
     return (states.join(per_state, "state_code", "left").join(cities, "state_code", "left")
@@ -195,14 +220,22 @@ def arrivals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
                     "city_population"))
 
 
-def monthly_arrivals_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrivals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per state of address beside the population of its listed cities."""
+    return arrivals_by_state_of(
+        fact(spark, data_dir),
+        CodeLists(pairs(spark, data_dir)),
+        demographics(spark, data_dir))
+
+
+def monthly_arrivals_trend_of(facts: DataFrame) -> DataFrame:
     """Admissions per month and visa with the change from the calendar month before.
 
     The fact is reduced once to (year, month, visa) totals; a window over each
     visa's months (a few dozen rows per visa) takes the previous row, which
     counts only when it is the calendar month just before.
     """
-    monthly = (fact(spark, data_dir).groupBy("year", "month", "visa")
+    monthly = (facts.groupBy("year", "month", "visa")
                .agg(F.sum("count").cast("bigint").alias("arrivals"))
                .withColumn("_idx", F.col("year") * 12 + F.col("month") - 1))
     w = Window.partitionBy("visa").orderBy("_idx")
@@ -214,9 +247,14 @@ def monthly_arrivals_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                             change.cast("double").alias("change_pct"))
 
 
-def stay_length_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_arrivals_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per month and visa with the change from the calendar month before."""
+    return monthly_arrivals_trend_of(fact(spark, data_dir))
+
+
+def stay_length_by_visa_of(facts: DataFrame) -> DataFrame:
     """Length-of-stay figures per visa; negative stays are counted apart."""
-    stays = (fact(spark, data_dir)
+    stays = (facts
              .where(F.col("arrival_date").isNotNull() & F.col("departure_date").isNotNull())
              .select("visa", F.date_diff(F.to_date("departure_date"), F.to_date("arrival_date")).alias("stay")))
     ok = F.col("stay") >= 0
@@ -227,12 +265,16 @@ def stay_length_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~ok).alias("negative_stays"))
 
 
-def overstay_candidates(spark: SparkSession, data_dir: str,
-                        as_of: dt.date = dt.date(2017, 3, 1)) -> DataFrame:
+def stay_length_by_visa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length-of-stay figures per visa; negative stays are counted apart."""
+    return stay_length_by_visa_of(fact(spark, data_dir))
+
+
+def overstay_candidates_of(facts: DataFrame, as_of: dt.date = dt.date(2017, 3, 1)) -> DataFrame:
     """Admissions that stayed, or are still present, past their admitted-until date."""
     as_of_col = F.lit(as_of)
     dep_day = F.to_date("departure_date")
-    rows = fact(spark, data_dir).where(
+    rows = facts.where(
         F.col("date_allowed_to").isNotNull() & (F.col("date_allowed_to") < as_of_col)
         & (F.col("departure_date").isNull() | (dep_day > F.col("date_allowed_to"))))
     end = F.coalesce(dep_day, as_of_col)
@@ -240,13 +282,19 @@ def overstay_candidates(spark: SparkSession, data_dir: str,
                        F.date_diff(end, F.col("date_allowed_to")).cast("int").alias("days_over"))
 
 
-def star_join_of(fact_rows: DataFrame, lists: CodeLists) -> DataFrame:
+def overstay_candidates(spark: SparkSession, data_dir: str,
+                        as_of: dt.date = dt.date(2017, 3, 1)) -> DataFrame:
+    """Admissions that stayed, or are still present, past their admitted-until date."""
+    return overstay_candidates_of(fact(spark, data_dir), as_of=as_of)
+
+
+def star_join_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
     """Each fact row with its country, mode, visa and port names; unmatched codes keep the row."""
     countries = lists.of(codelists.COUNTRY_FIELD)
     modes = lists.of(codelists.MODE_FIELD)
     visas = lists.of(codelists.VISA_FIELD)
     ports = lists.of(codelists.PORT_FIELD)
-    out = fact_rows.select("admission_number", "citizenship", "country", "mode", "visa", "port")
+    out = facts.select("admission_number", "citizenship", "country", "mode", "visa", "port")
     out = out.join(countries.select(F.col("code").alias("citizenship"), F.col("name").alias("citizenship_name")),
                    "citizenship", "left")
     out = out.join(countries.select(F.col("code").alias("country"), F.col("name").alias("residence_name")),
@@ -273,15 +321,15 @@ CODED_COLUMNS = (
 )
 
 
-def code_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_coverage_report_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
     """Per coded fact column: null rows, rows with codes the lookup lacks, and those codes.
 
     One pass over the fact: each row is unpivoted into (column, code) pairs and
     reduced to per-code row counts, which are small; only those meet the code
     lists, in one join on (field, code).
     """
-    lists = CodeLists(pairs(spark, data_dir))
-    facts = fact(spark, data_dir)
+    lists = lists
+    facts = facts
     unpivot = F.explode(F.array(*[
         F.struct(F.lit(column).alias("column_name"), F.lit(field).alias("field"),
                  F.col(column).cast("string").alias("code"))
@@ -295,14 +343,19 @@ def code_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("code").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_rows"),
         F.coalesce(F.sum(F.when(unmatched, F.col("_rows"))), F.lit(0)).cast("bigint").alias("unmatched_rows"),
         F.count_if(unmatched).cast("bigint").alias("unmatched_codes"))
-    names = spark.createDataFrame([(column, lookup) for column, lookup, _ in CODED_COLUMNS],
-                                  "column_name string, lookup string")
+    names = facts.sparkSession.createDataFrame(
+        [(column, lookup) for column, lookup, _ in CODED_COLUMNS], "column_name string, lookup string")
     return (F.broadcast(names).join(per_column, "column_name", "left")
             .select("column_name", "lookup",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("null_rows", "unmatched_rows", "unmatched_codes")]))
 
 
+def code_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coded fact column: null rows, rows with codes the lookup lacks, and those codes."""
+    return code_coverage_report_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)))
+
+
 def departure_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of distinct records matched to a departure, per port and month."""
     from starload.plans.inputs import raw_arrivals
@@ -316,9 +369,9 @@ def departure_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("match_rate", (F.col("matched") / F.col("records")).cast("double")))
 
 
-def fill_visa_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_visa_category_of(facts: DataFrame) -> DataFrame:
     """Missing visa categories filled with the category their class of admission most often carries."""
-    facts = fact(spark, data_dir)
+    facts = facts
     usual = (facts.where(F.col("visa").isNotNull() & F.col("visa_type").isNotNull())
              .groupBy("visa_type", "visa").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("visa_type")
@@ -328,7 +381,12 @@ def fill_visa_category(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("admission_number", "visa_type", F.col("usual_visa").cast("int").alias("visa")))
 
 
-def arrivals_by_port_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_visa_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing visa categories filled with the category their class of admission most often carries."""
+    return fill_visa_category_of(fact(spark, data_dir))
+
+
+def arrivals_by_port_state_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
     """Admissions per state of the port of entry, and how many of them give an
     address in that same state.
 
@@ -336,12 +394,12 @@ def arrivals_by_port_state(spark: SparkSession, data_dir: str) -> DataFrame:
     listing or without a state part form the null group. ``same_state_share`` is
     ``same_state_arrivals / arrivals``.
     """
-    lists = CodeLists(pairs(spark, data_dir))
+    lists = lists
     ports = lists.of(codelists.PORT_FIELD).select(
         F.col("code").alias("port"),
         F.when(F.col("name").contains(","),
                F.btrim(F.upper(F.substring_index("name", ",", -1)), F.lit(" "))).alias("port_state"))
-    rows = fact(spark, data_dir).select("port", "address", "count").join(ports, "port", "left")
+    rows = facts.select("port", "address", "count").join(ports, "port", "left")
     same = F.col("address").isNotNull() & (F.col("address") == F.col("port_state"))
     return (rows.groupBy("port_state")
             .agg(F.sum("count").cast("bigint").alias("arrivals"),
@@ -350,17 +408,27 @@ def arrivals_by_port_state(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("same_state_share", (F.col("same_state_arrivals") / F.col("arrivals")).cast("double")))
 
 
-def visa_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrivals_by_port_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per state of the port of entry, and how many of them give an"""
+    return arrivals_by_port_state_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)))
+
+
+def visa_type_mix_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
     """For each nationality, admissions per class of admission and that class's
     share of the nationality's admissions.
 
     The fact is reduced once to (nationality, class) totals; each
     nationality's total is a window sum over those few rows.
     """
-    labelled = with_nationality(fact(spark, data_dir).select("citizenship", "visa_type", "count"),
-                                CodeLists(pairs(spark, data_dir)))
+    labelled = with_nationality(facts.select("citizenship", "visa_type", "count"),
+                                lists)
     by_type = (labelled.groupBy("nationality", "visa_type")
                .agg(F.sum("count").cast("bigint").alias("arrivals")))
     total = F.sum("arrivals").over(Window.partitionBy("nationality"))
     return by_type.select("nationality", "visa_type", "arrivals",
                           (F.col("arrivals") / total).cast("double").alias("share"))
+
+
+def visa_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each nationality, admissions per class of admission and that class's"""
+    return visa_type_mix_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)))

@@ -29,23 +29,28 @@ def approx_distinct_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
                  .cast("double").alias("approx_admissions")))
 
 
-def approx_age_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_age_quartiles_of(facts: DataFrame) -> DataFrame:
     """Estimated age quartiles of admitted travellers per visa category; n is exact."""
-    ages = fact(spark, data_dir).where(F.col("age").isNotNull() & (F.col("age") >= 0))
+    ages = facts.where(F.col("age").isNotNull() & (F.col("age") >= 0))
     q = F.percentile_approx("age", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (ages.groupBy("visa").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("visa", "n", F.col("_q")[0].cast("int").alias("q1"),
                     F.col("_q")[1].cast("int").alias("median"), F.col("_q")[2].cast("int").alias("q3")))
 
 
-def approx_top_ports(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+def approx_age_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated age quartiles of admitted travellers per visa category; n is exact."""
+    return approx_age_quartiles_of(fact(spark, data_dir))
+
+
+def approx_top_ports_of(facts: DataFrame, share: float = 0.01) -> DataFrame:
     """Ports holding at least ``share`` of all admissions, with their counts.
 
     Per-port totals are one hash aggregate with map-side combining, which is
     as cheap as a frequency sketch here because the grouped result (one row
     per port) is small; the counts it reports are exact.
     """
-    per_port = (fact(spark, data_dir).where(F.col("port").isNotNull())
+    per_port = (facts.where(F.col("port").isNotNull())
                 .groupBy("port").agg(F.count(F.lit(1)).alias("_n")))
     total = F.sum("_n").over(Window.partitionBy())
     return (per_port.withColumn("_total", total)
@@ -53,7 +58,12 @@ def approx_top_ports(spark: SparkSession, data_dir: str, share: float = 0.01) ->
             .select("port", F.col("_n").cast("double").alias("approx_arrivals")))
 
 
-def forecast_port_arrivals(spark: SparkSession, data_dir: str, window_months: int = 12) -> DataFrame:
+def approx_top_ports(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Ports holding at least ``share`` of all admissions, with their counts."""
+    return approx_top_ports_of(fact(spark, data_dir), share=share)
+
+
+def forecast_port_arrivals_of(facts: DataFrame, window_months: int = 12) -> DataFrame:
     """Next month's admissions per port from a least-squares trend over the last months.
 
     The trend is fitted over the ``window_months`` calendar months ending at
@@ -66,7 +76,7 @@ def forecast_port_arrivals(spark: SparkSession, data_dir: str, window_months: in
     last_month_arrivals, months_with_arrivals.
     """
     k = window_months
-    monthly = (fact(spark, data_dir).where(F.col("port").isNotNull() & F.col("year").isNotNull()
+    monthly = (facts.where(F.col("port").isNotNull() & F.col("year").isNotNull()
                                            & F.col("month").isNotNull())
                .groupBy("port", (F.col("year") * 12 + F.col("month") - 1).alias("_idx"))
                .agg(F.sum("count").alias("_y")))
@@ -94,3 +104,8 @@ def forecast_port_arrivals(spark: SparkSession, data_dir: str, window_months: in
         forecast.cast("double").alias("forecast_arrivals"),
         F.coalesce(F.col("_last"), F.lit(0)).cast("bigint").alias("last_month_arrivals"),
         F.col("_months").cast("int").alias("months_with_arrivals"))
+
+
+def forecast_port_arrivals(spark: SparkSession, data_dir: str, window_months: int = 12) -> DataFrame:
+    """Next month's admissions per port from a least-squares trend over the last months."""
+    return forecast_port_arrivals_of(fact(spark, data_dir), window_months=window_months)
