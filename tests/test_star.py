@@ -34,3 +34,29 @@ def test_failed_check_raises_after_the_report_is_written(spark, small_dir, scrat
     assert report[("airport_codes", "check_unique")] is False
     assert report[("immigrations", "check_unique")] is True
     assert report[("countries", "check_non_empty")] is True
+
+
+def test_reports_over_the_stored_fact_equal_the_rebuilt_ones(spark, small_dir, scratch):
+    from starload.plans import analytics, arrivals
+    from starload.plans.inputs import pairs, raw_arrivals
+    from starload.sources.sinks import PathTables
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    tables = PathTables(spark, scratch)
+    stored = arrivals.load_fact(spark, raw_arrivals(spark, small_dir), tables)
+    lists = analytics.CodeLists(pairs(spark, small_dir))
+    assert_same_rows(rows_of_spark(analytics.visa_profile_of(stored, lists)),
+                     rows_of_spark(analytics.visa_profile(spark, small_dir)))
+    assert_same_rows(rows_of_spark(analytics.top_ports_per_country_of(stored)),
+                     rows_of_spark(analytics.top_ports_per_country(spark, small_dir)))
+
+
+def test_command_line_runner(spark, small_dir, scratch, capsys):
+    from starload.__main__ import jobs, main
+
+    assert "visa_profile" in jobs() and "load_arrivals" in jobs()
+    main(["--list"])
+    assert "visa_profile" in capsys.readouterr().out
+    out = os.path.join(scratch, "out")
+    main(["arrivals_by_age_group", small_dir, out])
+    assert spark.read.parquet(out).count() > 0
