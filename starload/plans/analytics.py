@@ -432,3 +432,20 @@ def visa_type_mix_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
 def visa_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each nationality, admissions per class of admission and that class's"""
     return visa_type_mix_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)))
+
+
+def overstay_rate_by_visa_type_of(facts: DataFrame, as_of: dt.date = dt.date(2017, 3, 1)) -> DataFrame:
+    """Per class of admission: admissions whose admitted-until date passed before
+    ``as_of``, how many of them overstayed (departed after that date, or have
+    not departed), and the share. A null class forms its own group."""
+    due = facts.where(F.col("date_allowed_to").isNotNull() & (F.col("date_allowed_to") < F.lit(as_of)))
+    over = F.col("departure_date").isNull() | (F.to_date("departure_date") > F.col("date_allowed_to"))
+    return (due.groupBy("visa_type")
+            .agg(F.count(F.lit(1)).alias("due"), F.count_if(over).alias("overstayed"))
+            .withColumn("overstay_share", (F.col("overstayed") / F.col("due")).cast("double")))
+
+
+def overstay_rate_by_visa_type(spark: SparkSession, data_dir: str,
+                               as_of: dt.date = dt.date(2017, 3, 1)) -> DataFrame:
+    """Share of admissions per class of admission that stayed past their admitted-until date."""
+    return overstay_rate_by_visa_type_of(fact(spark, data_dir), as_of=as_of)

@@ -512,3 +512,11 @@ union all select 'modes', {_int_code('code')}, label from pairs where field = 'i
 
 DEMOGRAPHICS_TABLE_SQL = """select city, median_age, male_population, female_population, total_population,
   number_of_veterans, foreign_born, average_household_size, race, count, state, state_code from city_demographics"""
+
+OVERSTAY_RATE_BY_VISA_TYPE_SQL = f"""with {FACT}, due as (
+  select visa_type, departure_date is null or departure_date::date > date_allowed_to as over
+  from fact where date_allowed_to is not null and date_allowed_to < date '2017-03-01'
+)
+select visa_type, count(*)::bigint as due, count(*) filter (where over)::bigint as overstayed,
+  (count(*) filter (where over) / count(*))::double as overstay_share
+from due group by visa_type"""
