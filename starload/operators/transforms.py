@@ -145,22 +145,36 @@ def sample_exact(df: DataFrame, n: int, seed: int, key: str | Sequence[str]) ->
 def surrogate_key(df: DataFrame, order: Sequence[str], id_col: str) -> DataFrame:
     """Add ``id_col``: the number of rows whose ``order`` key sorts before this row's.
 
-    Rows are range-partitioned on the key (equal keys share a partition) and
-    pinned with a checkpoint; each partition's rank plus the row count of the
-    partitions before it gives the global id. Only one count per partition
-    reaches the broadcast, so no step holds the whole table in one task.
+    Strings compare by code point and nulls sort first, so ids run 0, 1, 2, ...
+    without gaps when keys are distinct, and equal keys share an id.
+
+    The rows are first reduced to one count per distinct key (a grouped count,
+    combined in each task before the shuffle, so a key repeated on a large share
+    of the rows costs no more than any other). The distinct keys are then
+    range-partitioned and pinned with a checkpoint; each partition's running
+    count plus the rows of the partitions before it gives each key's id, and
+    only one total per partition is broadcast. The ids join back to the rows on
+    the key, null-safely.
     """
     shared_dir(df.sparkSession)
-    keys = [F.col(k).asc_nulls_first() for k in order]
-    parted = (df.repartitionByRange(*keys)
+    keys = list(order)
+    sort = [F.col(k).asc_nulls_first() for k in keys]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    parted = (counts.repartitionByRange(*sort)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
-    sizes = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = parted.groupBy("_part").agg(F.sum("_n").alias("_rows"))
     offsets = sizes.select(
         "_part",
         F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    w = Window.partitionBy("_part").orderBy(*keys)
-    return (parted.join(F.broadcast(offsets), "_part")
-            .withColumn(id_col, (F.col("_offset") + F.rank().over(w) - 1).cast("bigint"))
-            .drop("_part", "_offset"))
+    before = F.sum("_n").over(Window.partitionBy("_part").orderBy(*sort)
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    ids = (parted.join(F.broadcast(offsets), "_part")
+           .select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                   (F.col("_offset") + F.coalesce(before, F.lit(0))).cast("bigint").alias(id_col)))
+    match = None
+    for i, k in enumerate(keys):
+        cond = F.col(k).eqNullSafe(F.col(f"_key{i}"))
+        match = cond if match is None else match & cond
+    return df.join(ids, match, "inner").drop(*[f"_key{i}" for i in range(len(keys))])
