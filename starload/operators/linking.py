@@ -2,8 +2,9 @@
 
 Records and keys form a bipartite graph. Each round, every key takes the
 smallest label among its records and every record the smallest label among
-its keys (and its own); labels start as the record ids, so a component ends
-labelled by its smallest record id. A key shared by very many records is
+its keys (and its own), then the label of its label (pointer jumping, which
+halves long chains each round); labels start as the record ids, so a
+component ends labelled by its smallest record id. A key shared by very many records is
 handled by grouped minimums (partial aggregation before the shuffle) rather
 than by pairing its records, so no step emits pairs within a group. Labels
 are checkpointed each round to cut the lineage, which also lets a lost
@@ -12,11 +13,15 @@ executor recompute only the last round.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.session import shared_dir
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
                          max_rounds: int = 100) -> DataFrame:
@@ -35,18 +40,24 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
               .where(F.col("_n") > 1).select("key"))
     graph = linked.join(shared, "key", "left_semi").checkpoint(eager=True)
     labels = graph.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         key_label = (graph.join(labels, "node").groupBy("key")
                      .agg(F.min("label").alias("key_label")))
         reached = (graph.join(key_label, "key").groupBy("node")
                    .agg(F.min("key_label").alias("reached")))
-        updated = (labels.join(reached, "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce("reached", "label")).alias("label"),
-                           (F.col("reached") < F.col("label")).alias("_moved"))
+        stepped = (labels.join(reached, "node", "left")
+                   .select("node", F.col("label").alias("_prev"),
+                           F.least(F.col("label"), F.coalesce("reached", "label")).alias("label")))
+        # Pointer jumping: a node also takes the label of its label, so a long
+        # chain shortens by half each round instead of by one link.
+        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("_parent"))
+        updated = (stepped.join(parents, "label", "left")
+                   .select("node", "_prev", F.least("label", F.coalesce("_parent", "label")).alias("label"))
                    .checkpoint(eager=True))
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
+        moved = updated.where(F.col("label") < F.col("_prev")).limit(1).count()
+        labels = updated.drop("_prev")
         if moved == 0:
+            log.info("components settled after %d rounds", round_no)
             return (nodes.join(labels, "node", "left")
                     .select(F.col("node").alias(node), F.coalesce("label", "node").alias("component")))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
