@@ -22,10 +22,11 @@ from starload.session import shared_dir
 UNKNOWN = "Unknown"
 OTHER_STATE = "99"
 
-# Largest lookup that is joined as a broadcast; larger ones take a shuffled join.
-LOOKUP_BROADCAST_ROWS = 1_000_000
-
+# Largest code-list table (all fields together) joined as a broadcast; a larger one takes
+# a shuffled join. At a few dozen bytes a row this keeps each broadcast under about 10 MB.
+LOOKUP_BROADCAST_ROWS = 250_000
 
+# Fields whose codes are whole numbers; the others are text codes.
 NUMERIC_FIELDS = (codelists.COUNTRY_FIELD, codelists.MODE_FIELD, codelists.VISA_FIELD)
 
 
@@ -70,6 +71,10 @@ def with_nationality(rows: DataFrame, lists: CodeLists) -> DataFrame:
 
 
 def visa_profile_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
+    """Admissions by class of admission, gender, port, nationality and month.
+
+    Nulls group as their own value; arrivals add up to the fact's total count.
+    """
     labelled = with_nationality(
         facts.select("visa_type", "gender", "port", "citizenship", "month", "count"), lists)
     return (labelled.groupBy("visa_type", "gender", "port", "nationality", "month")
