@@ -52,6 +52,7 @@ def approx_top_ports_of(facts: DataFrame, share: float = 0.01) -> DataFrame:
     """
     per_port = (facts.where(F.col("port").isNotNull())
                 .groupBy("port").agg(F.count(F.lit(1)).alias("_n")))
+    # One row per port reaches this window, so the single partition stays small.
     total = F.sum("_n").over(Window.partitionBy())
     return (per_port.withColumn("_total", total)
             .where(F.col("_n") >= F.lit(share) * F.col("_total"))
@@ -80,6 +81,7 @@ def forecast_port_arrivals_of(facts: DataFrame, window_months: int = 12) -> Data
                                            & F.col("month").isNotNull())
                .groupBy("port", (F.col("year") * 12 + F.col("month") - 1).alias("_idx"))
                .agg(F.sum("count").alias("_y")))
+    # One row per (port, month) reaches this window, so the single partition stays small.
     latest = F.max("_idx").over(Window.partitionBy())
     # x runs 0..k-1 over the window; months outside it are left out.
     framed = (monthly.withColumn("_latest", latest)
