@@ -93,15 +93,18 @@ class KeyedTable:
         looked_up = (first.join(index, self.key, "left")
                      .withColumn(BUCKET, F.coalesce(F.col("_old_bucket"), self.bucket_of()))
                      .checkpoint(eager=True))
-        stats = looked_up.agg(F.count_if(F.col("_old").isNull()).alias("inserted"),
-                              F.count_if(F.col(self.order) < F.col("_old")).alias("replaced")).first()
-        changes = (looked_up.where(F.col("_old").isNull() | (F.col(self.order) < F.col("_old")))
-                   .drop("_old", "_old_bucket"))
-        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
+        inserted = F.col("_old").isNull()
+        replaced = F.col(self.order) < F.col("_old")
+        # One small aggregate gives both the counts and the buckets to rewrite.
+        per_bucket = (looked_up.where(inserted | replaced).groupBy(BUCKET)
+                      .agg(F.count_if(inserted).alias("inserted"), F.count_if(replaced).alias("replaced"))
+                      .collect())
+        touched = [r[BUCKET] for r in per_bucket]
+        changes = looked_up.where(inserted | replaced).drop("_old", "_old_bucket")
         if touched:
             stored = self._stored().where(F.col(BUCKET).isin(touched))
             kept = stored.join(changes.select(self.key), self.key, "left_anti")
             merged = kept.unionByName(changes).checkpoint(eager=True)
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(self.path))
-        return MergeResult(int(stats["inserted"]), int(stats["replaced"]))
+        return MergeResult(sum(r["inserted"] for r in per_bucket), sum(r["replaced"] for r in per_bucket))
