@@ -81,10 +81,12 @@ def decode_codes(c: ColumnOrName, labels: Mapping[int, str], default: str = NOT_
 
 
 def decode_mode(c: ColumnOrName) -> Column:
+    """Travel mode label: Air, Sea, Land, or Not Reported for anything else."""
     return decode_codes(c, MODE_LABELS)
 
 
 def decode_visa(c: ColumnOrName) -> Column:
+    """Visa category label: Business, Pleasure, Student, or Not Reported for anything else."""
     return decode_codes(c, VISA_LABELS)
 
 
@@ -123,6 +125,7 @@ def title_case(c: ColumnOrName) -> Column:
 
 
 def upper_codes(c: ColumnOrName) -> Column:
+    """Every letter upper-cased; digits and other characters unchanged."""
     return F.upper(_col(c))
 
 

@@ -114,6 +114,7 @@ def _field(pairs: DataFrame, field: str) -> DataFrame:
 
 
 def lookup_countries(pairs: DataFrame) -> DataFrame:
+    """Country codes (whole numbers, null otherwise) and names, one row per pair."""
     return _field(pairs, COUNTRY_FIELD).select(
         C.int_code("code").alias("country_code"), F.col("label").alias("country_name"))
 
@@ -136,16 +137,19 @@ def lookup_ports(pairs: DataFrame, trim_state: bool = True) -> DataFrame:
 
 
 def lookup_modes(pairs: DataFrame) -> DataFrame:
+    """Travel mode codes as whole numbers and their labels."""
     return _field(pairs, MODE_FIELD).select(
         C.int_code("code").alias("trans_code"), F.col("label").alias("trans_name"))
 
 
 def lookup_states(pairs: DataFrame) -> DataFrame:
+    """Address state codes, upper-cased text (99 stays text), and their names."""
     return _field(pairs, STATE_FIELD).select(
         C.upper_codes("code").alias("state_code"), F.col("label").alias("state_name"))
 
 
 def lookup_visas(pairs: DataFrame) -> DataFrame:
+    """Visa category codes as whole numbers and their labels."""
     return _field(pairs, VISA_FIELD).select(
         C.int_code("code").alias("reason_code"), F.col("label").alias("reason_travel"))
 

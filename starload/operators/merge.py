@@ -42,6 +42,7 @@ def arrival_month() -> Column:
 
 @dataclass(frozen=True)
 class MergeResult:
+    """Keys inserted and stored rows replaced by one merge."""
     inserted: int
     replaced: int
 
@@ -79,6 +80,7 @@ class KeyedTable:
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
     def read(self) -> DataFrame:
+        """The table's rows without the bucket column."""
         return self._stored().select(*self.schema.fieldNames())
 
     def merge(self, rows: DataFrame) -> MergeResult:

@@ -136,6 +136,7 @@ def table_checks(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def union_reports(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack report frames with the same columns."""
     return _union(frames)
 
 

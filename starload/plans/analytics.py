@@ -125,12 +125,14 @@ def profile_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_band(age):
+    """Age band: 0-17, 18-34, 35-54, 55+, or unknown for a null or negative age."""
     return (F.when(age.isNull() | (age < 0), "unknown")
             .when(age <= 17, "0-17").when(age <= 34, "18-34").when(age <= 54, "35-54")
             .otherwise("55+"))
 
 
 def arrivals_by_age_group_of(facts: DataFrame) -> DataFrame:
+    """Admissions by visa category, travel mode and age band."""
     return (facts
             .groupBy("visa", "mode", age_band(F.col("age")).alias("age_group"))
             .agg(F.sum("count").cast("bigint").alias("arrivals")))
@@ -187,6 +189,7 @@ def with_state_fallback(fact_rows: DataFrame, lists: CodeLists) -> DataFrame:
 
 
 def state_fallback_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
+    """Each fact row's address with its listed state code, or 99."""
     rows = facts.select("admission_number", "address")
     return with_state_fallback(rows, lists).select(
         "admission_number", "address", "state_code")
@@ -312,6 +315,7 @@ def star_join_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arrival with its country, mode, visa and port names."""
     return star_join_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)))
 
 

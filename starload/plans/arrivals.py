@@ -60,18 +60,21 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw record's travel mode with its label."""
     return raw_arrivals(spark, data_dir).select(
         C.truncate_to("cicid", "bigint").alias("cicid"), "i94mode",
         C.decode_mode("i94mode").alias("mode_text"))
 
 
 def decode_visa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw record's visa category with its label."""
     return raw_arrivals(spark, data_dir).select(
         C.truncate_to("cicid", "bigint").alias("cicid"), "i94visa",
         C.decode_visa("i94visa").alias("visa_text"))
 
 
 def decoded_arrivals_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records decoded into the 21-column view."""
     return transforms.decoded_view(raw_arrivals(spark, data_dir))
 
 
@@ -139,6 +142,7 @@ def classify_records(raw: DataFrame) -> DataFrame:
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
+    """Distinct raw records left out of the fact, with the reason."""
     return (classify_records(raw).where(F.col("status") != IN_FACT)
             .select("cicid", "admnum", "dtaddto", F.col("status").alias("reason")))
 

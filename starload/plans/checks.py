@@ -21,6 +21,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each input table, repeats included."""
     return quality.count_rows(_inputs(spark, data_dir))
 
 
@@ -33,6 +34,7 @@ DISTINCT_COLUMNS = {
 
 
 def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct non-null values of chosen input columns."""
     return quality.count_distinct(_inputs(spark, data_dir), DISTINCT_COLUMNS)
 
 
@@ -46,6 +48,7 @@ UNIQUE_COLUMNS = {
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether chosen input columns hold no repeat and no null."""
     return quality.check_unique(_inputs(spark, data_dir), UNIQUE_COLUMNS)
 
 

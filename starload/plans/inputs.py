@@ -11,6 +11,7 @@ from starload.sources.readers import read_raw_arrivals, read_table
 
 
 def raw_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw arrival records with their declared schema."""
     return read_raw_arrivals(spark, table_path(data_dir, "arrivals_raw"))
 
 
@@ -20,16 +21,20 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code-list description files as (file_name, body)."""
     return read_table(spark, data_dir, "label_texts").select("file_name", "body")
 
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned, title-cased code/label pair of the label files."""
     return codelists.label_pairs(label_files(spark, data_dir))
 
 
 def demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City demographics by race group."""
     return read_table(spark, data_dir, "city_demographics")
 
 
 def airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport list."""
     return read_table(spark, data_dir, "airport_list")

@@ -26,22 +26,27 @@ LOOKUP_LONG = struct_of(
 
 
 def collapse_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label file lines with whitespace runs closed to one space."""
     return codelists.collapsed_lines(label_files(spark, data_dir))
 
 
 def label_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each label file line with the field of the nearest header above it."""
     return codelists.label_sections(label_files(spark, data_dir)).select("file_name", "line_no", "field")
 
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary: one field and description per header line."""
     return codelists.label_dictionary(label_files(spark, data_dir))
 
 
 def label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code/label pair, cleaned and title-cased, with its field."""
     return pairs(spark, data_dir)
 
 
 def clean_token(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides of each pair cleaned, case unchanged."""
     return codelists.clean_tokens(label_files(spark, data_dir))
 
 
@@ -65,22 +70,27 @@ def split_city_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country code list used for citizenship and residence."""
     return codelists.lookup_countries(pairs(spark, data_dir))
 
 
 def lookup_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The port list with city, state and upper-case codes."""
     return codelists.lookup_ports(pairs(spark, data_dir))
 
 
 def lookup_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The travel mode list."""
     return codelists.lookup_modes(pairs(spark, data_dir))
 
 
 def lookup_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address state list with its catch-all code."""
     return codelists.lookup_states(pairs(spark, data_dir))
 
 
 def lookup_visas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visa category list, found inside the field's comment."""
     return codelists.lookup_visas(pairs(spark, data_dir))
 
 

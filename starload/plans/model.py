@@ -31,6 +31,7 @@ NUMBER_FEATURES = ("mode", "age", "month")
 
 @dataclass
 class VisaModel:
+    """A fitted pipeline, its held-out accuracy and where it was saved."""
     model: PipelineModel
     accuracy: float
     path: str | None

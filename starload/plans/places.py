@@ -46,6 +46,7 @@ def home_airports(airport_rows: DataFrame) -> DataFrame:
 
 
 def airports_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home-country airports per state and airport type."""
     return (home_airports(airports(spark, data_dir))
             .groupBy("state_code", "type").agg(F.count(F.lit(1)).alias("airports")))
 

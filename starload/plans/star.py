@@ -85,6 +85,7 @@ def load_lookup_tables(spark: SparkSession, lookups: DataFrame, tables: PathTabl
 
 
 def lookup_key_checks(tables: PathTables) -> DataFrame:
+    """Uniqueness of each lookup table's id."""
     frames = {table: tables.read(table) for _, table, _, _ in LOOKUP_TABLES}
     return quality.check_unique(frames, {table: (id_col,) for _, table, id_col, _ in LOOKUP_TABLES})
 

@@ -106,6 +106,7 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """Column names in table order."""
         return [f.name for f in self.schema.fields]
 
 

@@ -54,6 +54,7 @@ class PathTables:
         self.root = root
 
     def path(self, name: str) -> str:
+        """Folder of table ``name``; unknown names fail."""
         schemas.spec(name)
         return os.path.join(self.root, name)
 
@@ -69,10 +70,12 @@ class PathTables:
         conform(df, spec.schema).write.mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
+        """Replace the table's rows, matching columns by name."""
         spec = schemas.spec(name)
         conform(df, spec.schema).write.mode("overwrite").parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
+        """The table with its registered schema."""
         spec = schemas.spec(name)
         return self.spark.read.schema(spec.schema).parquet(self.path(name))
 

@@ -76,6 +76,7 @@ def port_day_counts(raw: DataFrame, lateness: str) -> DataFrame:
 def start_port_day_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                           lateness: str = "400 days", available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the port/day count stream; progress is saved under ``checkpoint``."""
     counts = port_day_counts(raw_stream(spark, source, max_files_per_trigger), lateness)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
