@@ -73,11 +73,15 @@ def build_fact(raw: DataFrame) -> DataFrame:
 
     The length rule runs first, so a record that fails it never displaces
     another. A record whose stay date is missing or oddly written is dropped
-    entirely, which lowers every count built on the fact.
+    entirely, which lowers every count built on the fact. Dates and other
+    decoded columns are computed after the dedup, on the surviving rows and
+    spread over the shuffle's reduce tasks.
     """
     passing = filter_length(raw, "dtaddto", 8)
-    typed = to_fact(passing)
-    return keep_first_per_key(typed, "admission_number", [F.col("cicid").asc()])
+    keyed = (passing.withColumn("_key", C.truncate_to("admnum", "bigint"))
+             .withColumn("_order", C.truncate_to("cicid", "bigint")))
+    first = keep_first_per_key(keyed, "_key", [F.col("_order").asc()])
+    return to_fact(first.drop("_key", "_order"))
 
 
 def decoded_view(raw: DataFrame) -> DataFrame:
