@@ -24,13 +24,14 @@ log = logging.getLogger(__name__)
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
-    """``edges(node, key)`` -> ``(node, component)``; nodes are bigint ids.
+                         max_rounds: int = 100, sizes: bool = False) -> DataFrame:
+    """``edges(node, key)`` -> ``(node, component)``, plus ``size`` when ``sizes``.
 
-    A node must appear at least once; give it a null key to keep it alone.
-    ``component`` is the smallest node id of the node's component. Keys held
-    by a single node link nothing, so only keys shared by two or more nodes
-    enter the rounds; every other node is its own component.
+    Nodes are bigint ids. A node must appear at least once; give it a null key
+    to keep it alone. ``component`` is the smallest node id of the node's
+    component. Keys held by a single node link nothing, so only keys shared by
+    two or more nodes enter the rounds; every other node is its own component
+    of size 1, and component sizes are counted on the linked nodes alone.
     """
     shared_dir(edges.sparkSession)
     edges = edges.select(F.col(node).alias("node"), F.col(key).alias("key"))
@@ -58,8 +59,12 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         labels = updated.drop("_prev")
         if moved == 0:
             log.info("components settled after %d rounds", round_no)
-            return (nodes.join(labels, "node", "left")
-                    .select(F.col("node").alias(node), F.coalesce("label", "node").alias("component")))
+            columns = [F.col("node").alias(node), F.coalesce("label", "node").alias("component")]
+            if sizes:
+                counted = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_size"))
+                labels = labels.join(counted, "label")
+                columns.append(F.coalesce("_size", F.lit(1)).cast("bigint").alias("size"))
+            return nodes.join(labels, "node", "left").select(*columns)
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.linking import component_sizes, connected_components
+from starload.operators.linking import connected_components
 from starload.plans.inputs import raw_arrivals
 
 
@@ -25,7 +25,7 @@ def link_repeat_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record with its traveller (the smallest record id of its
     group) and the group's size; records sharing a service number or an
     admission number are linked, transitively."""
-    components = connected_components(traveller_edges(raw_arrivals(spark, data_dir)))
-    return component_sizes(components).select(
+    components = connected_components(traveller_edges(raw_arrivals(spark, data_dir)), sizes=True)
+    return components.select(
         F.col("node").alias("cicid"), F.col("component").alias("traveller_id"),
         F.col("size").alias("records"))

@@ -40,6 +40,8 @@ def test_components_match_union_find(spark, edges):
     df = spark.createDataFrame(edges, "node long, key string")
     got = {r.node: (r.component, r.size) for r in component_sizes(connected_components(df)).collect()}
     assert got == _brute(edges)
+    direct = {r.node: (r.component, r.size) for r in connected_components(df, sizes=True).collect()}
+    assert direct == got
 
 
 def test_long_chain_and_hot_key(spark):
