@@ -62,9 +62,26 @@ def backfill(table: KeyedTable, raw: DataFrame, days_per_run: int = 1) -> list[M
     return results
 
 
+def write_run_log(spark: SparkSession, path: str, runs: list[tuple[str, str, MergeResult]]) -> None:
+    """Record ``(first_day, last_day, inserted, replaced)`` for each run, replacing ``path``."""
+    rows = [(first, last, r.inserted, r.replaced) for first, last, r in runs]
+    (spark.createDataFrame(rows, "first_day string, last_day string, inserted bigint, replaced bigint")
+     .coalesce(1).write.mode("overwrite").parquet(path))
+
+
 def incremental_daily_load(spark: SparkSession, data_dir: str, days_per_run: int = 31) -> DataFrame:
-    """The fact table after merging every filing day in ascending order."""
-    table = KeyedTable(spark, os.path.join(run_dir(spark, "incremental_daily_load"), "immigrations"),
-                       schemas.IMMIGRATIONS)
-    backfill(table, raw_arrivals(spark, data_dir), days_per_run)
+    """The fact table after merging every filing day in ascending order.
+
+    The rows inserted and replaced by each run are written to ``merge_log``
+    beside the table.
+    """
+    root = run_dir(spark, "incremental_daily_load")
+    table = KeyedTable(spark, os.path.join(root, "immigrations"), schemas.IMMIGRATIONS)
+    raw = raw_arrivals(spark, data_dir)
+    days = filing_days(raw)
+    runs = []
+    for start in range(0, len(days), days_per_run):
+        chunk = days[start:start + days_per_run]
+        runs.append((chunk[0], chunk[-1], merge_filed(table, raw, chunk, include_unfiled=start == 0)))
+    write_run_log(spark, os.path.join(root, "merge_log"), runs)
     return table.read()

@@ -30,13 +30,19 @@ def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
 def start_upsert(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                  available_now: bool = True,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the upsert stream; progress is saved under ``checkpoint``."""
+    """Start the upsert stream; progress is saved under ``checkpoint`` and each
+    batch's inserted and replaced counts under ``merge_log`` beside the table."""
     table = KeyedTable(spark, table_path, schemas.IMMIGRATIONS)
     table.create()
     rows = to_fact(filter_length(raw_stream(spark, source, max_files_per_trigger), "dtaddto", 8))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        result = table.merge(batch)
+        # One folder per batch id, replaced on a replay, so the log never double counts.
+        (spark.createDataFrame([(batch_id, result.inserted, result.replaced)],
+                               "batch_id bigint, inserted bigint, replaced bigint")
+         .coalesce(1).write.mode("overwrite")
+         .parquet(os.path.join(os.path.dirname(table_path.rstrip("/")), "merge_log", f"batch_id={batch_id}")))
 
     writer = rows.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

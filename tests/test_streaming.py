@@ -93,3 +93,14 @@ def test_port_day_counts_ignore_the_session_time_zone(spark, scratch):
     utc = {tuple(r) for r in run_port_day_counts(spark, os.path.join(source, "*"),
                                                  os.path.join(scratch, "b")).collect()}
     assert far == utc and len(utc) > 0
+
+
+def test_upsert_stream_logs_each_batch_once(spark, scratch):
+    recs = _records()
+    source = os.path.join(scratch, "in")
+    root = os.path.join(scratch, "out")
+    _write_files(spark, recs, source, 0, 3)
+    table = run_upsert(spark, os.path.join(source, "*"), root, max_files_per_trigger=1)
+    log = spark.read.parquet(os.path.join(root, "merge_log"))
+    assert log.count() == 3
+    assert log.agg({"inserted": "sum"}).first()[0] == table.count()
