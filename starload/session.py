@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "starload", master: str | None = None,
@@ -46,14 +46,13 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        folder = tempfile.mkdtemp(prefix="starload-")
-        spark.conf.set("spark.checkpoint.dir", folder)
     if sc.getCheckpointDir() is None:
+        if not folder:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+            folder = tempfile.mkdtemp(prefix="starload-")
         sc.setCheckpointDir(folder)
-    return folder
+    return folder or sc.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -64,3 +63,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of input table ``name`` in a folder of one Parquet file per table."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor costs only the step at hand.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

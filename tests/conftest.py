@@ -23,16 +23,13 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     builder = (SparkSession.builder.master("local[*]")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starload-tests-"))
                .appName("starload-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starload-tests-"))
-    if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
 
 
