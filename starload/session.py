@@ -72,5 +72,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs only the step at hand.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
