@@ -1,11 +1,11 @@
 """Find licence notices in texts.
 
 Texts and notices are cut into overlapping windows of ``WINDOW`` words. Each window has
-``BANDS`` MinHash values over its word pairs, one value per band. A document window is
+``BANDS`` MinHash values over its runs of three words, one value per band. A document window is
 looked up by band, so one that is equal to a notice's window is always retrieved, and one
-that shares a third of the word pairs is with a chance of 1 - (2/3)**BANDS, about 96 percent;
-a notice has several windows. What is retrieved is verified exactly: the share of the
-notice's word pairs that stand in the text where the notice would lie.
+with a Jaccard similarity of a third is with a chance of 1 - (2/3)**BANDS, about 96 percent.
+A text that holds four fifths of a notice's runs has equal windows. What is retrieved is verified exactly: the share of the
+notice's runs of three words that stand in the text where the notice would lie.
 
 Notices are a fixed list, so their hashes are constants in the plan, and the scan needs
 neither a shuffle of the texts nor a Python process. Words are taken without case and
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 5
+SPAN = WINDOW - 2  # runs of three words in a window
 BANDS = 8
 #: Licence identifiers and the words of their usual short notices.
 NOTICES = [
@@ -36,16 +37,16 @@ NOTICES = [
     ("proprietary", "All rights reserved. No part of this publication may be reproduced"),
 ]
 
-#: The hash of each pair of neighbouring words. The one-element arrays bind a value to a
+#: The hash of each run of three words. The one-element arrays bind a value to a
 #: name; written as columns, the planner would repeat the splitting for every word.
 _WORDS = "transform(split(lower(text), '[^\\\\p{L}\\\\p{N}]+'), w -> xxhash64(w))"
-_PAIRS = (f"transform(array(filter({_WORDS}, h -> h <> xxhash64(''))), w -> "
-          "transform(sequence(1, greatest(size(w) - 1, 1)), i -> xxhash64(get(w, i - 1), get(w, i))))[0]")
+_RUNS = (f"transform(array(filter({_WORDS}, h -> h <> xxhash64(''))), w -> "
+          "transform(sequence(1, greatest(size(w) - 2, 1)), i -> xxhash64(get(w, i - 1), get(w, i), get(w, i + 1))))[0]")
 
 
-def _band(k: int, pairs: str, at: str) -> str:
+def _band(k: int, runs: str, at: str) -> str:
     """MinHash value ``k`` of the window whose first word pair is number ``at``, from 0."""
-    values = ", ".join(f"{pairs}[{at} + {j}] ^ {_MASKS[k]}L" for j in range(WINDOW - 1))
+    values = ", ".join(f"{runs}[{at} + {j}] ^ {_MASKS[k]}L" for j in range(SPAN))
     return f"least({values})"
 
 
@@ -53,13 +54,13 @@ _MASKS = [(0x9E3779B97F4A7C15 * (k + 1)) % (1 << 63) for k in range(BANDS)]
 
 
 def _notices(docs: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
-    """The notices' word pairs and the band values of all their windows."""
+    """The notices' runs of three words and the band values of all their windows."""
     frame = docs.sparkSession.createDataFrame([(i, name, text) for i, (name, text) in enumerate(notices)],
                                               "notice int, license string, text string")
-    pairs = frame.withColumn("pairs", F.expr(_PAIRS)).where(f"size(pairs) >= {WINDOW - 1}")
-    bands = ", ".join(_band(k, "pairs", "i") for k in range(BANDS))
-    return pairs.select("notice", "license", "pairs",
-                        F.posexplode(F.expr(f"transform(sequence(0, size(pairs) - {WINDOW - 1}), i -> array({bands}))"))
+    runs = frame.withColumn("runs", F.expr(_RUNS)).where(f"size(runs) >= {SPAN}")
+    bands = ", ".join(_band(k, "runs", "i") for k in range(BANDS))
+    return runs.select("notice", "license", "runs",
+                        F.posexplode(F.expr(f"transform(sequence(0, size(runs) - {SPAN}), i -> array({bands}))"))
                         .alias("place", "values"))
 
 
@@ -73,22 +74,30 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
             windows.setdefault((band, value), set()).add((row["notice"], row["place"]))
     looked_up = [", ".join(f"{value}L" if value > -(1 << 63) else "bigint('-9223372036854775808')"
                            for b, value in windows if b == band) for band in range(BANDS)]
-    hit = " or ".join(f"{_band(k, 'pairs', 'i')} in ({values})" for k, values in enumerate(looked_up))
+    hit = " or ".join(f"{_band(k, 'runs', 'i')} in ({values})" for k, values in enumerate(looked_up))
     spark = docs.sparkSession
     places = spark.createDataFrame([(band, value, notice, place) for (band, value), of in windows.items()
                                     for notice, place in of], "band int, value bigint, notice int, place int")
-    whole = spark.createDataFrame(list({row["notice"]: (row["notice"], row["license"], row["pairs"]) for row in known}
+    whole = spark.createDataFrame(list({row["notice"]: (row["notice"], row["license"], row["runs"]) for row in known}
                                        .values()), "notice int, license string, wanted array<bigint>")
 
-    hits = f"filter(sequence(0, greatest(size(pairs) - {WINDOW - 1}, 0)), i -> size(pairs) >= {WINDOW - 1} and ({hit}))"
-    longest = max((len(row["pairs"]) for row in known), default=1)
+    # A band's value is the smallest of its window's runs, so only windows that hold some run
+    # of a notice can match; the others need no MinHash.
+    own = ", ".join(f"{run}L" for run in {run for row in known for run in row["runs"]})
+    last = f"(size(runs) - {SPAN})"
+    around = (f"array_distinct(flatten(transform(filter(sequence(0, {last}), i -> runs[i] in ({own})"
+              f" or runs[i + {SPAN - 1}] in ({own})), i -> sequence(greatest(i - {SPAN - 1}, 0),"
+              f" least(i + {SPAN - 1}, {last})))))")
+    hits = f"if({last} < 0, array(), filter({around}, i -> {hit}))"
+    longest = max((len(row["runs"]) for row in known), default=1)
     # Of each window that was retrieved, keep the surroundings only: the longest notice on either side.
     kept = (f"struct(at, greatest(at - {longest}, 0) as low,"
-            f" slice(pairs, greatest(at - {longest}, 0) + 1, {2 * longest + WINDOW}) as around)")
+            f" slice(runs, greatest(at - {longest}, 0) + 1, {2 * longest + WINDOW}) as around)")
     found = (docs.where("text <> ''").select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.explode(F.expr(f"transform(array({_PAIRS}), pairs -> transform({hits}, at -> {kept}))[0]")).alias("f"))
-        .select("doc_id", "f.*"))
+        # The outer form keeps the planner from evaluating the scan once more as a filter.
+        F.explode_outer(F.expr(f"transform(array({_RUNS}), runs -> transform({hits}, at -> {kept}))[0]")).alias("f"))
+        .where("f is not null").select("doc_id", "f.*"))
     bands = ", ".join(f"struct({k} as band, {_band(k, 'around', '(at - low)')} as value)" for k in range(BANDS))
     near = found.withColumn("b", F.explode(F.expr(f"array({bands})")))
     matches = (near.join(F.broadcast(places), (F.col("b.band") == places["band"]) & (F.col("b.value") == places["value"]))

@@ -78,12 +78,15 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, steps: int = 8,
     # Seeds: the share of a host's pages that rules allow or block. Without links nothing can flow.
     trust = hosts.select("host", (F.col("allowed") / F.col("n")).alias("seed"))
     distrust = hosts.select("host", (F.col("blocked") / F.col("n")).alias("seed"))
-    steps = steps if links.limit(1).count() else 0
-    trust = _spread(shares(links), trust, steps, damping)
-    back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
-    distrust = _spread(shares(back), distrust, steps, damping)
-    scores = (hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
-              .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").na.fill(0.0))
+    if links.limit(1).count():
+        back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
+        trust = _spread(shares(links), trust, steps, damping)
+        distrust = _spread(shares(back), distrust, steps, damping)
+        scores = (hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
+                  .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").na.fill(0.0))
+    else:
+        scores = hosts.select("host", (F.col("allowed") / F.col("n")).alias("trust"),
+                              (F.col("blocked") / F.col("n")).alias("distrust"))
     own = F.when(F.col("distrust") > margin * F.greatest("trust", F.lit(0.25 / margin)), "block").otherwise("allow")
     return (judged.drop("html").join(scores, "host")
             .select("page_id", "host", "path", "rule", F.coalesce("told", own).alias("verdict"), "trust", "distrust"))
