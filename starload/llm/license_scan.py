@@ -4,8 +4,9 @@ Texts and notices are cut into overlapping windows of ``WINDOW`` words. Each win
 ``BANDS`` MinHash values over its runs of three words, one value per band. A document window is
 looked up by band, so one that is equal to a notice's window is always retrieved, and one
 with a Jaccard similarity of a third is with a chance of 1 - (2/3)**BANDS, about 96 percent.
-A text that holds four fifths of a notice's runs has equal windows. What is retrieved is verified exactly: the share of the
-notice's runs of three words that stand in the text where the notice would lie.
+A text that holds four fifths of a notice's runs has equal windows. What is retrieved is
+verified exactly: the share of the notice's runs that stand in the text where the notice
+would lie.
 
 Notices are a fixed list, so their hashes are constants in the plan, and the scan needs
 neither a shuffle of the texts nor a Python process. Words are taken without case and
@@ -45,7 +46,7 @@ _RUNS = (f"transform(array(filter({_WORDS}, h -> h <> xxhash64(''))), w -> "
 
 
 def _band(k: int, runs: str, at: str) -> str:
-    """MinHash value ``k`` of the window whose first word pair is number ``at``, from 0."""
+    """MinHash value ``k`` of the window whose first run is number ``at``, from 0."""
     values = ", ".join(f"{runs}[{at} + {j}] ^ {_MASKS[k]}L" for j in range(SPAN))
     return f"least({values})"
 
@@ -88,7 +89,8 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     around = (f"array_distinct(flatten(transform(filter(sequence(0, {last}), i -> runs[i] in ({own})"
               f" or runs[i + {SPAN - 1}] in ({own})), i -> sequence(greatest(i - {SPAN - 1}, 0),"
               f" least(i + {SPAN - 1}, {last})))))")
-    hits = f"if({last} < 0, array(), filter({around}, i -> {hit}))"
+    hits = (f"if({last} < 0 or not arrays_overlap(runs, array({own})), array(), filter({around}, i -> {hit}))"
+            if known else "array()")
     longest = max((len(row["runs"]) for row in known), default=1)
     # Of each window that was retrieved, keep the surroundings only: the longest notice on either side.
     kept = (f"struct(at, greatest(at - {longest}, 0) as low,"
@@ -103,7 +105,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     matches = (near.join(F.broadcast(places), (F.col("b.band") == places["band"]) & (F.col("b.value") == places["value"]))
                .join(F.broadcast(whole), "notice")
                .withColumn("first_word", F.greatest(F.col("at") - F.col("place"), F.lit(0)))
-               .withColumn("share", F.expr("size(array_intersect(wanted, slice(around, first_word - low + 1, size(wanted) + 2)))"
+               .withColumn("share", F.expr("size(array_intersect(wanted, slice(around, first_word - low + 1, size(wanted))))"
                                            " / size(array_distinct(wanted))")))
     return (matches.where(F.col("share") >= min_share).groupBy("doc_id", "license")
             .agg(F.max(F.struct("share", (-F.col("first_word")).alias("back"))).alias("best"))

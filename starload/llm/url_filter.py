@@ -40,12 +40,13 @@ def _rule_of(host, path, rules: dict[str, str]):
 
 
 def _spread(edges: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
-    """``(host, score)``: personalised PageRank from ``seeds(host, seed)`` over ``edges(src, dst, share)``."""
+    """``(host, score)``: personalised PageRank from ``seeds(host, seed)`` over
+    ``edges(src, dst, share)``, scaled so that a full seed alone scores 1."""
     score = seeds.where("seed > 0").withColumnRenamed("seed", "score")
     for _ in range(steps):
         passed = (edges.join(score.withColumnRenamed("host", "src"), "src")
                   .groupBy(F.col("dst").alias("host")).agg((F.sum(F.col("share") * F.col("score")) * damping).alias("score")))
-        score = stored(passed.unionByName(seeds.where("seed > 0").select("host", (F.col("seed") * (1 - damping)).alias("score")))
+        score = stored(passed.unionByName(seeds.where("seed > 0").select("host", F.col("seed").alias("score")))
                        .groupBy("host").agg(F.sum("score").alias("score")), "host_scores")
     return score
 
@@ -54,7 +55,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, steps: int = 8,
                 margin: float = 2.0) -> DataFrame:
     """``(page_id, host, path, rule, verdict, trust, distrust)`` for every row of ``pages(page_id, url, html)``.
 
-    A host is blocked when its distrust exceeds ``margin`` times its trust.
+    A host is blocked when its distrust exceeds ``margin`` times its trust, and one half.
     """
     address = F.coalesce(F.col("url"), F.lit(""))
     judged = (pages.select(F.col("page_id").cast("bigint").alias("page_id"), "html",
@@ -87,6 +88,6 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, steps: int = 8,
     else:
         scores = hosts.select("host", (F.col("allowed") / F.col("n")).alias("trust"),
                               (F.col("blocked") / F.col("n")).alias("distrust"))
-    own = F.when(F.col("distrust") > margin * F.greatest("trust", F.lit(0.25 / margin)), "block").otherwise("allow")
+    own = F.when(F.col("distrust") > margin * F.greatest("trust", F.lit(0.5 / margin)), "block").otherwise("allow")
     return (judged.drop("html").join(scores, "host")
             .select("page_id", "host", "path", "rule", F.coalesce("told", own).alias("verdict"), "trust", "distrust"))
