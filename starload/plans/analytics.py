@@ -213,7 +213,6 @@ def city_figures(demo: DataFrame) -> DataFrame:
 
 def arrivals_by_state_of(facts: DataFrame, lists: CodeLists, demo: DataFrame) -> DataFrame:
     """Admissions per state of address beside the population of its listed cities."""
-    lists = lists
     states = lists.of(codelists.STATE_FIELD).select(F.col("code").alias("state_code"),
                                                    F.col("name").alias("state_name"))
     per_state = (with_state_fallback(facts.select("address", "count"), lists)
@@ -250,7 +249,7 @@ def monthly_arrivals_trend_of(facts: DataFrame) -> DataFrame:
     prev = F.when(F.lag("_idx").over(w) == F.col("_idx") - 1, F.lag("arrivals").over(w))
     with_prev = monthly.withColumn("previous_arrivals", prev)
     change = F.when(F.col("previous_arrivals").isNotNull(),
-                    100.0 * (F.col("arrivals") - F.col("previous_arrivals")) / F.col("previous_arrivals"))
+                    F.try_divide(100.0 * (F.col("arrivals") - F.col("previous_arrivals")), F.col("previous_arrivals")))
     return with_prev.select("year", "month", "visa", "arrivals", "previous_arrivals",
                             change.cast("double").alias("change_pct"))
 
@@ -337,8 +336,6 @@ def code_coverage_report_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
     reduced to per-code row counts, which are small; only those meet the code
     lists, in one join on (field, code).
     """
-    lists = lists
-    facts = facts
     unpivot = F.explode(F.array(*[
         F.struct(F.lit(column).alias("column_name"), F.lit(field).alias("field"),
                  F.col(column).cast("string").alias("code"))
@@ -380,7 +377,6 @@ def departure_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_visa_category_of(facts: DataFrame) -> DataFrame:
     """Missing visa categories filled with the category their class of admission most often carries."""
-    facts = facts
     usual = (facts.where(F.col("visa").isNotNull() & F.col("visa_type").isNotNull())
              .groupBy("visa_type", "visa").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("visa_type")
@@ -403,7 +399,6 @@ def arrivals_by_port_state_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
     listing or without a state part form the null group. ``same_state_share`` is
     ``same_state_arrivals / arrivals``.
     """
-    lists = lists
     ports = lists.of(codelists.PORT_FIELD).select(
         F.col("code").alias("port"),
         F.when(F.col("name").contains(","),
@@ -414,11 +409,11 @@ def arrivals_by_port_state_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
             .agg(F.sum("count").cast("bigint").alias("arrivals"),
                  F.coalesce(F.sum(F.when(same, F.col("count"))), F.lit(0)).cast("bigint")
                  .alias("same_state_arrivals"))
-            .withColumn("same_state_share", (F.col("same_state_arrivals") / F.col("arrivals")).cast("double")))
+            .withColumn("same_state_share", F.try_divide("same_state_arrivals", "arrivals").cast("double")))
 
 
 def arrivals_by_port_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admissions per state of the port of entry, and how many of them give an"""
+    """Admissions per state of the port of entry, and how many of them give an address there."""
     return arrivals_by_port_state_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)))
 
 
@@ -435,7 +430,7 @@ def visa_type_mix_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
                .agg(F.sum("count").cast("bigint").alias("arrivals")))
     total = F.sum("arrivals").over(Window.partitionBy("nationality"))
     return by_type.select("nationality", "visa_type", "arrivals",
-                          (F.col("arrivals") / total).cast("double").alias("share"))
+                          F.try_divide(F.col("arrivals"), total).cast("double").alias("share"))
 
 
 def visa_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from starload.streaming.upsert import run_upsert
 
 
 def _source(data_dir: str) -> str:
-    # A glob, so the file source lists the table's file itself.
-    return table_path(data_dir, "arrivals_raw").rstrip("/") + "*"
+    # A pattern, so that the file source lists the table's file itself; it fits that name only.
+    return table_path(data_dir, "arrivals_raw").removesuffix("t") + "[t]"
 
 
 def stream_arrivals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Streaming count of distinct arrival records per port of entry and arrival day.
 
-Records are keyed by arrival day, the event time. A watermark trails the
-latest arrival day seen by ``lateness``, which must exceed the longest filing
-delay so late-filed records still count; it bounds the state of both the
-record-id deduplication and the counts. Each micro-batch's updated counts
-replace the stored counts of those (port, day) groups in a Parquet table
-partitioned by arrival month, rewriting only the months touched. Replaying a
-batch writes the same counts again, so restarts neither lose nor double them.
+Each micro-batch stores its distinct (port, arrival day, record id) rows in a
+folder of its own, and the counts are summed from all folders when they are read.
+No record is ever too late, as nothing is closed or forgotten. A batch that is
+replayed after a restart replaces its own folder and touches no other, so records
+are neither lost nor counted twice, wherever the job was stopped.
 """
 
 from __future__ import annotations
@@ -19,82 +17,50 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starload.functions import columns as C
 from starload.schemas import struct_of
-from starload.session import shared_dir
 from starload.streaming.upsert import raw_stream
 
 # Unix day number (days since 1970-01-01) of 1960-01-01, where day counts start.
 EPOCH_UNIX_DAY = -3653
 
-COUNTS = struct_of("port string, arrival_day date, records bigint, arrival_month string")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def merge_counts(spark: SparkSession, path: str, updates: DataFrame) -> None:
-    """Replace the stored counts of the updated (port, day) groups."""
-    shared_dir(spark)
-    updates = updates.withColumn("arrival_month", F.date_format("arrival_day", "yyyy-MM")).checkpoint(eager=True)
-    months = [r[0] for r in updates.select("arrival_month").distinct().collect()]
-    if not months:
-        return
-    if _exists(spark, path):
-        stored = spark.read.schema(COUNTS).parquet(path).where(F.col("arrival_month").isin(months))
-        kept = stored.join(updates.select("port", "arrival_day"),
-                           stored["port"].eqNullSafe(updates["port"])
-                           & (stored["arrival_day"] == updates["arrival_day"]), "left_anti")
-        merged = kept.unionByName(updates.select(*COUNTS.fieldNames())).checkpoint(eager=True)
-    else:
-        merged = updates.select(*COUNTS.fieldNames())
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("arrival_month").parquet(path))
-
-
-def port_day_counts(raw: DataFrame, lateness: str) -> DataFrame:
-    """Streaming (port, arrival_day, records) with record ids deduplicated.
-
-    The event time is the arrival day's midnight as an absolute (UTC) instant,
-    and the day is read back from it without any time zone, so results do not
-    depend on the session time zone.
-    """
-    days = F.floor("arrdate").cast("int") + F.lit(EPOCH_UNIX_DAY)
-    events = (raw.where(F.col("arrdate").isNotNull() & ~F.isnan("arrdate")
-                        & (F.abs("arrdate") < C.MAX_ABS_DAYS))
-              .select(F.col("i94port").alias("port"),
-                      F.timestamp_seconds(days.cast("bigint") * C.SECONDS_PER_DAY).alias("arrival_ts"),
-                      F.col("cicid").try_cast("bigint").alias("cicid"))
-              .withWatermark("arrival_ts", lateness)
-              .dropDuplicates(["cicid", "arrival_ts"]))
-    day = F.date_from_unix_date((F.unix_seconds("arrival_ts") / C.SECONDS_PER_DAY).cast("int"))
-    return (events.groupBy("port", "arrival_ts").agg(F.count(F.lit(1)).alias("records"))
-            .select("port", day.alias("arrival_day"), "records"))
+RECORDS = struct_of("port string, arrival_day date, cicid bigint")
+
+
+def port_day_records(raw: DataFrame) -> DataFrame:
+    """The distinct (port, arrival_day, cicid) rows of raw records that have an arrival day."""
+    day = F.date_from_unix_date(F.floor("arrdate").cast("int") + F.lit(EPOCH_UNIX_DAY))
+    return (raw.where(F.col("arrdate").isNotNull() & ~F.isnan("arrdate")
+                      & (F.abs("arrdate") < C.MAX_ABS_DAYS))
+            .select(F.col("i94port").alias("port"), day.alias("arrival_day"),
+                    F.col("cicid").try_cast("bigint").alias("cicid"))
+            .distinct())
+
+
+def read_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current counts: ``port, arrival_day, records``."""
+    stored = spark.read.schema(RECORDS).option("recursiveFileLookup", True).parquet(table_path)
+    return (stored.distinct().groupBy("port", "arrival_day")
+            .agg(F.count(F.lit(1)).alias("records")))
 
 
 def start_port_day_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                          lateness: str = "400 days", available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the port/day count stream; progress is saved under ``checkpoint``."""
-    counts = port_day_counts(raw_stream(spark, source, max_files_per_trigger), lateness)
+    spark.createDataFrame([], RECORDS).write.mode("overwrite").parquet(os.path.join(table_path, "none"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_counts(spark, table_path, batch)
+        port_day_records(batch).write.mode("overwrite").parquet(os.path.join(table_path, f"batch-{batch_id}"))
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (raw_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_port_day_counts(spark: SparkSession, source: str, root: str, lateness: str = "400 days",
+def run_port_day_counts(spark: SparkSession, source: str, root: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available under ``source`` and return the counts."""
-    table_path = os.path.join(root, "port_day_counts")
-    query = start_port_day_counts(spark, source, table_path, os.path.join(root, "_checkpoint"), lateness,
+    table_path = os.path.join(root, "port_day_records")
+    query = start_port_day_counts(spark, source, table_path, os.path.join(root, "_checkpoint"),
                                   available_now=True, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
-    if not _exists(spark, table_path):
-        return spark.createDataFrame([], COUNTS).drop("arrival_month")
-    return spark.read.schema(COUNTS).parquet(table_path).drop("arrival_month")
+    return read_counts(spark, table_path)

@@ -79,6 +79,20 @@ def test_port_day_counts_survive_restart(spark, scratch):
     assert got == expected
 
 
+def test_records_years_behind_the_newest_arrival_count(spark, scratch):
+    # Invented records: one mistyped future day, then days long before it, one file per batch.
+    days = [20454.0, 25454.0, 20455.0, 20456.0, 20455.0]
+    recs = [{**_filed_in_order()[0], "cicid": float(i), "arrdate": day, "i94port": "AAA"} for i, day in enumerate(days)]
+    source, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    for i, rec in enumerate(recs[:3]):
+        _write_files(spark, [rec], source, i, 1)
+    run_port_day_counts(spark, os.path.join(source, "*"), root, max_files_per_trigger=1)
+    for i, rec in enumerate(recs[3:], 3):
+        _write_files(spark, [rec], source, i, 1)
+    counts = run_port_day_counts(spark, os.path.join(source, "*"), root, max_files_per_trigger=1)
+    assert sorted(r.records for r in counts.collect()) == [1, 1, 1, 2]
+
+
 def test_port_day_counts_ignore_the_session_time_zone(spark, scratch):
     recs = _filed_in_order()[:60]
     source = os.path.join(scratch, "in")
