@@ -262,8 +262,10 @@ def similarity_components(docs: DataFrame, shingle: int = 5, percent: int = 80)
     labels = link_components(found.unionByName(links(rest)))
     grouped = (indexed.select("doc_id", "node", "size").join(labels, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
-    # Sets without tokens are equal but link with nothing.
-    smallest = grouped.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Sets without tokens are equal but link with nothing. Written first, the smallest ids have a
+    # shuffle of their own or are broadcast, so that the join can split a component with very many rows.
+    smallest = stored(grouped.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")),
+                      "component_ids")
     return (grouped.join(smallest, "component", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.expr("if(size = 0, doc_id, component_id)").alias("component_id")))
