@@ -1,27 +1,35 @@
 """Keyed merge of fact rows into a Parquet table: keep the smallest record id
 per admission number.
 
-The table is stored in partition folders (``bucket``). A key's bucket is set
-when the key is first stored (by default, the month of its arrival date) and
-never changes afterwards, so a key lives in exactly one folder. A merge
+The table is stored in folders by ``bucket``. A key's bucket is set when the key
+is first stored (by default, the month of its arrival date) and never changes
+afterwards, so a key lives in exactly one folder. A merge
 
 1. keeps the first incoming row per key,
-2. looks the incoming keys up in a narrow index of the table (key, order
-   column and bucket only, read with column pruning),
+2. cuts a narrow index of the table (key, order column and bucket only) to the
+   incoming keys, which are broadcast when they are few,
 3. keeps just the rows that insert a new key or replace a stored row with a
-   smaller record id, and
-4. rewrites only the buckets those rows fall into, with dynamic partition
-   overwrite.
+   smaller record id,
+4. writes the buckets those rows fall into to a new version folder, and
+5. publishes the version: a small list of the current folder of each bucket is
+   written under a temporary name and renamed.
+
+Readers follow the newest list. A merge that stops before the rename leaves the
+table as it was, and repeating it then gives the full result; nothing that a list
+names is ever changed. Folders that no list needs any more stay until the owner of
+the storage removes them. One merge may run at a time.
 
 Daily arrivals fall into a few recent months, so a daily merge rewrites a few
-folders instead of the whole history. Keeping the smallest record id is
+buckets instead of the whole history. Keeping the smallest record id is
 commutative and idempotent: merges may arrive in any order, and repeating
-one changes nothing (it touches no folder), which makes retries, reruns and
-stream restarts safe.
+one changes nothing.
 """
 
 from __future__ import annotations
 
+import json
+import os
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,9 +38,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.operators.transforms import keep_first_per_key
-from starload.session import shared_dir
+from starload.session import stored
 
 BUCKET = "bucket"
+LISTS = "_versions"
 
 
 def arrival_month() -> Column:
@@ -60,53 +69,77 @@ class KeyedTable:
         self.order = order
         self.bucket_of = bucket_of
 
-    @property
-    def stored_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.StringType())])
-
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
-    def create(self) -> None:
-        """Create the table empty when it does not exist yet."""
-        if not self.exists():
-            (self.spark.createDataFrame([], self.stored_schema)
-             .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path))
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema).parquet(self.path)
+    def _files(self, path: str):
+        """Hadoop's file system for ``path``, and the path in its terms."""
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _newest(self) -> tuple[int, dict[str, str]]:
+        """Number and content of the newest list: the version folder of each bucket."""
+        fs, lists = self._files(os.path.join(self.path, LISTS))
+        names = [f.getPath().getName() for f in fs.listStatus(lists)] if fs.exists(lists) else []
+        number = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        if not number:
+            return 0, {}
+        stream = fs.open(self._files(os.path.join(self.path, LISTS, f"{number}.json"))[1])
+        try:
+            return number, json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def _publish(self, number: int, folders: dict[str, str]) -> None:
+        """Make ``folders`` the table's content by renaming one finished file."""
+        fs, draft = self._files(os.path.join(self.path, LISTS, f"{uuid.uuid4().hex}.tmp"))
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps(folders, sort_keys=True).encode()))
+        stream.close()
+        target = self._files(os.path.join(self.path, LISTS, f"{number}.json"))[1]
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise RuntimeError(f"another merge into {self.path} was published meanwhile")
+
+    def _stored(self, folders: dict[str, str]) -> DataFrame:
+        """The rows of the given buckets with their bucket."""
+        schema = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.StringType())])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        paths = [os.path.join(self.path, version, f"{BUCKET}={bucket}") for bucket, version in folders.items()]
+        return (self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+                .select(*schema.fieldNames()))
 
     def read(self) -> DataFrame:
-        """The table's rows without the bucket column."""
-        return self._stored().select(*self.schema.fieldNames())
+        """The table's rows without the bucket column; a table without merges is empty."""
+        return self._stored(self._newest()[1]).select(*self.schema.fieldNames())
 
     def merge(self, rows: DataFrame) -> MergeResult:
         """Merge ``rows`` (table columns) and return how many keys were inserted
         and how many stored rows were replaced by a smaller record id."""
-        shared_dir(self.spark)
-        self.create()
-        first = keep_first_per_key(rows.select(*self.schema.fieldNames()), self.key,
-                                   [F.col(self.order).asc()])
-        index = self._stored().select(self.key, F.col(self.order).alias("_old"),
-                                      F.col(BUCKET).alias("_old_bucket"))
-        looked_up = (first.join(index, self.key, "left")
-                     .withColumn(BUCKET, F.coalesce(F.col("_old_bucket"), self.bucket_of()))
-                     .checkpoint(eager=True))
-        inserted = F.col("_old").isNull()
+        number, folders = self._newest()
+        first = stored(keep_first_per_key(rows.select(*self.schema.fieldNames()), self.key,
+                                          [F.col(self.order).asc()]), "merge_rows")
+        looked_up = stored(self.look_up(first, self._stored(folders)), "merge_lookup")
+        inserted = F.col("_old_bucket").isNull()
         replaced = F.col(self.order) < F.col("_old")
         # One small aggregate gives both the counts and the buckets to rewrite.
         per_bucket = (looked_up.where(inserted | replaced).groupBy(BUCKET)
                       .agg(F.count_if(inserted).alias("inserted"), F.count_if(replaced).alias("replaced"))
                       .collect())
-        touched = [r[BUCKET] for r in per_bucket]
-        changes = looked_up.where(inserted | replaced).drop("_old", "_old_bucket")
-        if touched:
-            stored = self._stored().where(F.col(BUCKET).isin(touched))
-            kept = stored.join(changes.select(self.key), self.key, "left_anti")
-            merged = kept.unionByName(changes).checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.path))
+        if per_bucket:
+            changes = looked_up.where(inserted | replaced).drop("_old", "_old_bucket")
+            touched = {r[BUCKET]: folders[r[BUCKET]] for r in per_bucket if r[BUCKET] in folders}
+            before, new = self._stored(touched), changes.select(F.col(self.key).alias("_key"))
+            kept = before.join(new, before[self.key].eqNullSafe(new["_key"]), "left_anti")
+            version = f"version={uuid.uuid4().hex}"
+            # Ranges of bucket and record id give each bucket few files and split a large one.
+            (kept.unionByName(changes).repartitionByRange(BUCKET, self.order)
+             .write.partitionBy(BUCKET).parquet(os.path.join(self.path, version)))
+            self._publish(number + 1, folders | {r[BUCKET]: version for r in per_bucket})
         return MergeResult(sum(r["inserted"] for r in per_bucket), sum(r["replaced"] for r in per_bucket))
+
+    def look_up(self, first: DataFrame, before: DataFrame) -> DataFrame:
+        """Incoming rows with the record id and bucket that their key has in the table."""
+        index = before.select(F.col(self.key).alias("_key"), F.col(self.order).alias("_old"),
+                              F.col(BUCKET).alias("_old_bucket"))
+        keys = first.select(F.col(self.key).alias("_new_key"))
+        known = index.join(keys, index["_key"].eqNullSafe(keys["_new_key"]), "left_semi")
+        return (first.join(known, first[self.key].eqNullSafe(known["_key"]), "left").drop("_key")
+                .withColumn(BUCKET, F.coalesce("_old_bucket", self.bucket_of())))

@@ -368,8 +368,7 @@ def departure_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     records = (raw_arrivals(spark, data_dir)
                .select(F.col("cicid").try_cast("bigint").alias("cicid"), F.col("i94port").alias("port"),
                        F.col("i94mon").try_cast("int").alias("month"), "matflag")
-               .groupBy("cicid").agg(F.first("port").alias("port"), F.first("month").alias("month"),
-                                     F.first("matflag").alias("matflag")))
+               .distinct())
     return (records.groupBy("port", "month")
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("matflag") == "M").alias("matched"))
             .withColumn("match_rate", (F.col("matched") / F.col("records")).cast("double")))

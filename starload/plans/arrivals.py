@@ -88,9 +88,9 @@ def sample_exact(spark: SparkSession, data_dir: str, n: int = 1000, seed: int =
     return transforms.sample_exact(fact(spark, data_dir), n, seed, "cicid").select("cicid", "admission_number")
 
 
-def load_fact(spark: SparkSession, raw: DataFrame, tables: PathTables) -> DataFrame:
+def load_fact(spark: SparkSession, raw: DataFrame, tables: PathTables, check: bool = True) -> DataFrame:
     """Reset table ``immigrations``, write the fact laid out by country and
-    arrival date, check its keys and return it read back.
+    arrival date, check its keys (unless the caller does) and return it read back.
 
     Rerunning after a failed run rewrites the same table.
     """
@@ -98,9 +98,10 @@ def load_fact(spark: SparkSession, raw: DataFrame, tables: PathTables) -> DataFr
     rows = transforms.build_fact(raw)
     write_clustered(conform(rows, schemas.IMMIGRATIONS), tables.path("immigrations"))
     written = tables.read("immigrations")
-    spec = schemas.spec("immigrations")
-    report = quality.check_constraints(written, spec.name, spec.not_null, ("cicid",), (("admission_number",),))
-    quality.raise_on_failure(report, "fact constraint")
+    if check:
+        spec = schemas.spec("immigrations")
+        report = quality.check_constraints(written, spec.name, spec.not_null, ("cicid",), (("admission_number",),))
+        quality.raise_on_failure(report, "fact constraint")
     return written
 
 
@@ -128,9 +129,7 @@ def classify_records(raw: DataFrame) -> DataFrame:
     """
     records = (raw.select(C.truncate_to("cicid", "bigint").alias("cicid"),
                           C.truncate_to("admnum", "bigint").alias("admnum"), "dtaddto")
-               .groupBy("cicid")
-               .agg(F.first("admnum").alias("admnum"), F.first("dtaddto").alias("dtaddto"),
-                    F.count(F.lit(1)).alias("copies")))
+               .groupBy("cicid", "admnum", "dtaddto").agg(F.count(F.lit(1)).alias("copies")))
     passing = F.length("dtaddto") == 8
     winners = (records.where(passing).groupBy("admnum")
                .agg(F.min("cicid").alias("_first")))

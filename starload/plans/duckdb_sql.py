@@ -502,8 +502,8 @@ AIRPORT_FILE_SQL = """select * from airport_list"""
 
 AIRPORT_CODES_SQL = """select * rename (ident as id_airport) from airport_list"""
 
-EMPTY_FACT_SQL = f"""with {FACT}
-select * from fact where false"""
+RESET_CITIES_SQL = """select 'cities' as table_name, count(*) as rows_before, 0 as rows_after
+from (select distinct state_code, state, city from city_demographics)"""
 
 SCAN_LOOKUP_CSV_SQL = f"""with {LABELS}
 select 'countries' as lookup, {_int_code('code')} as code, label as name from pairs where field = 'i94cit&i94res'

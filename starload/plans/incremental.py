@@ -1,14 +1,21 @@
-"""Daily refresh of the arrivals fact by merging one filing day at a time."""
+"""Daily refresh of the arrivals fact by merging one filing day at a time.
+
+``run_daily`` merges a new day. ``backfill`` does the same for all days of a
+history at once: the result and the counts of each day's run follow from each
+admission number's smallest record id per filing day, so the raw records are
+merged once instead of once per day.
+"""
 
 from __future__ import annotations
 
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload import schemas
+from starload.functions import columns as C
 from starload.operators.merge import KeyedTable, MergeResult
 from starload.operators.transforms import filter_length, to_fact
 from starload.plans.inputs import raw_arrivals
@@ -17,28 +24,6 @@ from starload.session import run_dir
 log = logging.getLogger(__name__)
 
 
-def filed_rows(raw: DataFrame, days: list[str], include_unfiled: bool = False) -> DataFrame:
-    """Raw rows filed on ``days`` (``yyyyMMdd`` text), plus rows with no filing day if asked."""
-    cond = F.col("dtadfile").isin(*days)
-    if include_unfiled:
-        cond = cond | F.col("dtadfile").isNull()
-    return raw.where(cond)
-
-
-def merge_filed(table: KeyedTable, raw: DataFrame, days: list[str], include_unfiled: bool = False) -> MergeResult:
-    """Merge the passing raw rows filed on ``days`` into the fact table.
-
-    A row passes when its admitted-until text has exactly eight characters; it
-    is inserted for a new admission number and replaces the stored row when
-    its record id is smaller. Rerunning the same days changes nothing.
-    """
-    rows = to_fact(filter_length(filed_rows(raw, days, include_unfiled), "dtaddto", 8))
-    result = table.merge(rows)
-    log.info("merged filing days %s..%s: %d inserted, %d replaced", days[0], days[-1],
-             result.inserted, result.replaced)
-    return result
-
-
 def filing_days(raw: DataFrame) -> list[str]:
     """Distinct filing days in ascending order (one small aggregate)."""
     return [r[0] for r in raw.where(F.col("dtadfile").isNotNull()).select("dtadfile").distinct()
@@ -46,42 +31,52 @@ def filing_days(raw: DataFrame) -> list[str]:
 
 
 def run_daily(table: KeyedTable, raw: DataFrame, day: str, first_day: bool = False) -> MergeResult:
-    """The daily run for filing day ``day``; the run for the earliest day also
-    takes rows with no filing day."""
-    return merge_filed(table, raw, [day], include_unfiled=first_day)
+    """The daily run for filing day ``day`` (``yyyyMMdd`` text); the run for the
+    earliest day also takes rows with no filing day.
 
+    A row passes when its admitted-until text has exactly eight characters; it
+    is inserted for a new admission number and replaces the stored row when
+    its record id is smaller. Rerunning a day changes nothing.
+    """
+    filed = F.col("dtadfile") == day
+    if first_day:
+        filed = filed | F.col("dtadfile").isNull()
+    result = table.merge(to_fact(filter_length(raw.where(filed), "dtaddto", 8)))
+    log.info("merged filing day %s: %d inserted, %d replaced", day, result.inserted, result.replaced)
+    return result
 
-def backfill(table: KeyedTable, raw: DataFrame, days_per_run: int = 1) -> list[MergeResult]:
-    """Runs for every filing day in ascending order, ``days_per_run`` consecutive
-    days per merge (1 is the daily run itself)."""
-    days = filing_days(raw)
-    results = []
-    for start in range(0, len(days), days_per_run):
-        chunk = days[start:start + days_per_run]
-        results.append(merge_filed(table, raw, chunk, include_unfiled=start == 0))
-    return results
 
+def daily_counts(raw: DataFrame) -> DataFrame:
+    """``(day, inserted, replaced)``: what daily runs in ascending order do to an empty table.
 
-def write_run_log(spark: SparkSession, path: str, runs: list[tuple[str, str, MergeResult]]) -> None:
-    """Record ``(first_day, last_day, inserted, replaced)`` for each run, replacing ``path``."""
-    rows = [(first, last, r.inserted, r.replaced) for first, last, r in runs]
-    (spark.createDataFrame(rows, "first_day string, last_day string, inserted bigint, replaced bigint")
-     .coalesce(1).write.mode("overwrite").parquet(path))
+    Rows without a filing day belong to the earliest day; ``day`` is null only when no row has one.
+    """
+    earliest = raw.agg(F.min("dtadfile")).first()[0]
+    number = F.when(F.length("dtaddto") == 8, C.truncate_to("cicid", "bigint"))
+    per_day = (raw.groupBy(F.coalesce("dtadfile", F.lit(earliest)).alias("day"),
+                           C.truncate_to("admnum", "bigint").alias("admission"))
+               .agg(F.min(number).alias("own")))
+    earlier = Window.partitionBy("admission").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (per_day.withColumn("held", F.min("own").over(earlier)).groupBy("day")
+            .agg(F.count_if(F.col("own").isNotNull() & F.col("held").isNull()).alias("inserted"),
+                 F.count_if(F.col("own") < F.col("held")).alias("replaced")))
+
+
+def backfill(table: KeyedTable, raw: DataFrame, log_path: str) -> MergeResult:
+    """Merge all filing days into a table that has none of them yet, and write each
+    day's ``daily_counts`` to ``log_path``."""
+    result = table.merge(to_fact(filter_length(raw, "dtaddto", 8)))
+    daily_counts(raw).write.mode("overwrite").parquet(log_path)
+    return result
 
 
-def incremental_daily_load(spark: SparkSession, data_dir: str, days_per_run: int = 31) -> DataFrame:
-    """The fact table after merging every filing day in ascending order.
+def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the runs of every filing day.
 
-    The rows inserted and replaced by each run are written to ``merge_log``
+    The rows inserted and replaced by each day's run are written to ``merge_log``
     beside the table.
     """
     root = run_dir(spark, "incremental_daily_load")
     table = KeyedTable(spark, os.path.join(root, "immigrations"), schemas.IMMIGRATIONS)
-    raw = raw_arrivals(spark, data_dir)
-    days = filing_days(raw)
-    runs = []
-    for start in range(0, len(days), days_per_run):
-        chunk = days[start:start + days_per_run]
-        runs.append((chunk[0], chunk[-1], merge_filed(table, raw, chunk, include_unfiled=start == 0)))
-    write_run_log(spark, os.path.join(root, "merge_log"), runs)
+    backfill(table, raw_arrivals(spark, data_dir), os.path.join(root, "merge_log"))
     return table.read()

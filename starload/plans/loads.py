@@ -7,10 +7,10 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starload.plans import star
-from starload.plans.arrivals import load_fact
-from starload.plans.inputs import airports, demographics, label_files, raw_arrivals
+from starload.plans.inputs import airports, demographics, label_files
 from starload.session import run_dir
 from starload.sources.sinks import PathTables
 
@@ -59,8 +59,9 @@ def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reset_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fact table, then reset it: the table is left empty with its registered columns."""
+    """Load the cities, then reset their table: its name and row counts before and after."""
     tables = PathTables(spark, run_dir(spark, "reset_table"))
-    load_fact(spark, raw_arrivals(spark, data_dir), tables)
-    tables.reset("immigrations")
-    return tables.read("immigrations")
+    before = star.load_cities(spark, demographics(spark, data_dir), tables).count()
+    tables.reset("cities")
+    return (tables.read("cities").agg(F.count(F.lit(1)).alias("rows_after"))
+            .select(F.lit("cities").alias("table_name"), F.lit(before).cast("bigint").alias("rows_before"), "rows_after"))

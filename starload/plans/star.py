@@ -117,7 +117,7 @@ def build_star(spark: SparkSession, raw_path: str, demographics_csv: str, airpor
     any failure is raised.
     """
     tables = PathTables(spark, root)
-    load_fact(spark, read_raw_arrivals(spark, raw_path), tables)
+    load_fact(spark, read_raw_arrivals(spark, raw_path), tables, check=False)
     demo = load_demographics_csv(spark, demographics_csv, tables)
     load_airports_csv(spark, airports_csv, tables, check=False)
     load_cities(spark, demo, tables)
@@ -153,10 +153,18 @@ def star_report(tables: PathTables) -> DataFrame:
     return report.withColumn("passed", passed)
 
 
-def quality_report(tables: PathTables) -> DataFrame:
-    """Row-count, uniqueness and not-null checks of all nine star tables, one scan per table."""
-    return quality.union_reports([quality.table_checks(tables.read(name), schemas.spec(name))
-                                  for name in schemas.STAR_TABLES])
+def quality_report(tables: PathTables, raise_on_failure: bool = True) -> DataFrame:
+    """Row-count, uniqueness and not-null checks of all nine star tables, one scan per table.
+
+    The report is written to ``_quality_report`` beside the tables before a failed check raises.
+    """
+    path = os.path.join(tables.root, "_quality_report")
+    quality.union_reports([quality.table_checks(tables.read(name), schemas.spec(name))
+                           for name in schemas.STAR_TABLES]).write.mode("overwrite").parquet(path)
+    report = tables.spark.read.parquet(path)
+    if raise_on_failure:
+        quality.raise_on_failure(report, "star table check")
+    return report
 
 
 def append_rows(spark: SparkSession, rows: DataFrame, tables: PathTables, table: str, times: int = 1) -> DataFrame:

@@ -33,7 +33,6 @@ def start_upsert(spark: SparkSession, source: str, table_path: str, checkpoint:
     """Start the upsert stream; progress is saved under ``checkpoint`` and each
     batch's inserted and replaced counts under ``merge_log`` beside the table."""
     table = KeyedTable(spark, table_path, schemas.IMMIGRATIONS)
-    table.create()
     rows = to_fact(filter_length(raw_stream(spark, source, max_files_per_trigger), "dtaddto", 8))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
+
 from starload import schemas
 from starload.operators.merge import KeyedTable
 from starload.operators.transforms import build_fact
 from starload.plans import incremental
+from starload.session import stored
 from tests.compare import rows_of_spark
 from tests.test_transforms import _raw, _rec
 
@@ -44,6 +47,53 @@ def test_daily_runs_in_any_order_equal_the_fact_load(spark, scratch):
     assert sorted(rows_of_spark(other.read())) == expected
 
 
+def test_backfill_equals_the_daily_runs(spark, scratch):
+    raw = _raw(spark, _rows(spark))
+    daily = KeyedTable(spark, os.path.join(scratch, "daily"), schemas.IMMIGRATIONS)
+    runs = {}
+    for i, day in enumerate(incremental.filing_days(raw)):
+        result = incremental.run_daily(daily, raw, day, first_day=i == 0)
+        runs[day] = (result.inserted, result.replaced)
+    table = KeyedTable(spark, os.path.join(scratch, "all"), schemas.IMMIGRATIONS)
+    incremental.backfill(table, raw, os.path.join(scratch, "log"))
+    assert {r.day: (r.inserted, r.replaced) for r in spark.read.parquet(os.path.join(scratch, "log")).collect()} == runs
+    assert sum(replaced for _, replaced in runs.values()) > 0
+    assert sorted(rows_of_spark(table.read())) == sorted(rows_of_spark(daily.read()))
+
+
+def test_backfill_without_any_filing_day(spark, scratch):
+    raw = _raw(spark, [_rec(i, 55_000_000_000 + i % 3, dtadfile=None) for i in range(1, 7)])
+    table = KeyedTable(spark, os.path.join(scratch, "t"), schemas.IMMIGRATIONS)
+    assert incremental.backfill(table, raw, os.path.join(scratch, "log")).inserted == 3
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "log")).collect()] == [(None, 3, 0)]
+
+
+def test_merge_stopped_before_publishing_changes_nothing(spark, scratch, monkeypatch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), schemas.IMMIGRATIONS)
+    table.merge(build_fact(_raw(spark, [_rec(10, 55_000_000_001), _rec(20, 55_000_000_002)])))
+    second = build_fact(_raw(spark, [_rec(5, 55_000_000_001), _rec(30, 55_000_000_003)]))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as broken:
+        broken.setattr(KeyedTable, "_publish", stop)
+        with pytest.raises(InterruptedError):
+            table.merge(second)
+    assert sorted(r.cicid for r in table.read().collect()) == [10, 20]
+    result = table.merge(second)
+    assert (result.inserted, result.replaced) == (1, 1)
+    assert sorted(r.cicid for r in table.read().collect()) == [5, 20, 30]
+
+
+def test_small_merge_does_not_shuffle_the_stored_keys(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), schemas.IMMIGRATIONS)
+    table.merge(build_fact(_raw(spark, [_rec(i, 55_000_000_000 + i) for i in range(50)])))
+    new = stored(build_fact(_raw(spark, [_rec(5, 55_000_000_001)])), "new_rows")
+    plan = table.look_up(new, table._stored(table._newest()[1]))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_replacement_counts(spark, scratch):
     table = KeyedTable(spark, os.path.join(scratch, "t"), schemas.IMMIGRATIONS)
     first = build_fact(_raw(spark, [_rec(10, 55_000_000_001), _rec(20, 55_000_000_002)]))
