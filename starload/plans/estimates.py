@@ -64,50 +64,40 @@ def approx_top_ports(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     return approx_top_ports_of(fact(spark, data_dir), share=share)
 
 
-def forecast_port_arrivals_of(facts: DataFrame, window_months: int = 12) -> DataFrame:
-    """Next month's admissions per port from a least-squares trend over the last months.
+def forecast_port_arrivals_of(facts: DataFrame) -> DataFrame:
+    """Next month's admissions per port from a least-squares trend over all months.
 
-    The trend is fitted over the ``window_months`` calendar months ending at
-    the latest month in the data; months without arrivals count as zero. The
-    sums the fit needs come from one aggregate per port, so months with no
-    rows cost nothing and no port-by-month grid is built. Forecasts below
-    zero are clipped to zero.
+    The trend runs from the first to the latest month of any port; months without
+    arrivals count as zero. The sums the fit needs come from one aggregate per port,
+    so no port-by-month grid is built. Every port gets a row, also one that has been
+    idle for long. Forecasts below zero are clipped to zero.
 
     Columns: port, year, month (the month forecast), forecast_arrivals,
     last_month_arrivals, months_with_arrivals.
     """
-    k = window_months
-    monthly = (facts.where(F.col("port").isNotNull() & F.col("year").isNotNull()
-                                           & F.col("month").isNotNull())
+    monthly = (facts.where(F.col("port").isNotNull())
                .groupBy("port", (F.col("year") * 12 + F.col("month") - 1).alias("_idx"))
                .agg(F.sum("count").alias("_y")))
     # One row per (port, month) reaches this window, so the single partition stays small.
-    latest = F.max("_idx").over(Window.partitionBy())
-    # x runs 0..k-1 over the window; months outside it are left out.
-    framed = (monthly.withColumn("_latest", latest)
-              .withColumn("_x", F.col("_idx") - (F.col("_latest") - (k - 1)))
-              .where(F.col("_x") >= 0))
-    sums = framed.groupBy("port").agg(
-        F.first("_latest").alias("_latest"),
-        F.sum("_y").alias("_sy"), F.sum(F.col("_x") * F.col("_y")).alias("_sxy"),
-        F.sum(F.when(F.col("_x") == k - 1, F.col("_y"))).alias("_last"),
-        F.count(F.lit(1)).alias("_months"))
-    sx = k * (k - 1) / 2.0
-    sxx = (k - 1) * k * (2 * k - 1) / 6.0
-    denom = k * sxx - sx * sx
-    slope = (F.lit(k) * F.col("_sxy") - F.lit(sx) * F.col("_sy")) / F.lit(denom) if denom else F.lit(0.0)
-    intercept = (F.col("_sy") - slope * F.lit(sx)) / F.lit(k)
-    forecast = F.greatest(intercept + slope * F.lit(k), F.lit(0.0))
+    everywhere = Window.partitionBy()
+    framed = (monthly.withColumn("_first", F.min("_idx").over(everywhere))
+              .withColumn("_latest", F.max("_idx").over(everywhere)))
+    dated = F.col("_idx").isNotNull()
+    sums = framed.groupBy("port", "_first", "_latest").agg(
+        F.coalesce(F.sum(F.when(dated, F.col("_y"))), F.lit(0)).alias("sy"),
+        F.coalesce(F.sum((F.col("_idx") - F.col("_first")) * F.col("_y")), F.lit(0)).alias("sxy"),
+        F.coalesce(F.sum(F.when(F.col("_idx") == F.col("_latest"), F.col("_y"))), F.lit(0)).alias("last"),
+        F.count_if(dated).alias("months")).withColumn("k", (F.col("_latest") - F.col("_first") + 1).cast("double"))
+    # Months are numbered 0..k-1: their sum is k(k-1)/2, and k times their squared deviations k^2(k^2-1)/12.
+    slope = F.expr("coalesce(try_divide(k * sxy - k * (k - 1) / 2 * sy, k * k * (k * k - 1) / 12), 0D)")
+    forecast = F.greatest(F.col("sy") / F.col("k") + slope * (F.col("k") + 1) / 2, F.lit(0.0))
     target = F.col("_latest") + 1
     return sums.select(
-        "port",
-        (F.floor(target / 12)).cast("int").alias("year"),
-        (target % 12 + 1).cast("int").alias("month"),
-        forecast.cast("double").alias("forecast_arrivals"),
-        F.coalesce(F.col("_last"), F.lit(0)).cast("bigint").alias("last_month_arrivals"),
-        F.col("_months").cast("int").alias("months_with_arrivals"))
+        "port", F.floor(target / 12).cast("int").alias("year"), (target % 12 + 1).cast("int").alias("month"),
+        forecast.cast("double").alias("forecast_arrivals"), F.col("last").cast("bigint").alias("last_month_arrivals"),
+        F.col("months").cast("int").alias("months_with_arrivals"))
 
 
-def forecast_port_arrivals(spark: SparkSession, data_dir: str, window_months: int = 12) -> DataFrame:
-    """Next month's admissions per port from a least-squares trend over the last months."""
-    return forecast_port_arrivals_of(fact(spark, data_dir), window_months=window_months)
+def forecast_port_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's admissions per port from a least-squares trend over all months."""
+    return forecast_port_arrivals_of(fact(spark, data_dir))

@@ -41,11 +41,23 @@ def test_forecast_has_one_row_per_port(spark, small_dir):
     out = estimates.forecast_port_arrivals(spark, small_dir)
     rows = out.collect()
     ports = {r.port for r in fact(spark, small_dir).where("port is not null").select("port").collect()}
-    assert {r.port for r in rows} <= ports
+    assert sorted(r.port for r in rows) == sorted(ports)
     assert all(r.forecast_arrivals >= 0 for r in rows)
     assert len({(r.year, r.month) for r in rows}) == 1
 
 
+def test_forecast_follows_the_trend_and_keeps_idle_ports(spark):
+    # Invented counts: a port that gains two arrivals a month, and one last seen two years earlier.
+    rows = [("UP", 2016 + m // 12, m % 12 + 1, 2 * m + 1) for m in range(25)] + [("OLD", 2016, 1, 50), ("NEW", None, None, 3)]
+    facts = spark.createDataFrame(rows, "port string, year int, month int, count int")
+    got = {r.port: r for r in estimates.forecast_port_arrivals_of(facts).collect()}
+    assert got.keys() == {"UP", "OLD", "NEW"}
+    assert {(r.year, r.month) for r in got.values()} == {(2018, 2)}
+    assert math.isclose(got["UP"].forecast_arrivals, 51) and got["UP"].last_month_arrivals == 49
+    assert (got["OLD"].forecast_arrivals, got["OLD"].last_month_arrivals, got["OLD"].months_with_arrivals) == (0, 0, 1)
+    assert (got["NEW"].forecast_arrivals, got["NEW"].months_with_arrivals) == (0, 0)
+
+
 def test_visa_model_accuracy_and_predictions(spark, small_dir, scratch):
     facts = fact(spark, small_dir)
     trained = model.train_visa_model(facts, save_to=scratch + "/model")
