@@ -10,8 +10,9 @@ held-out text for the others.
 Word counts cover all training texts and are exact. The most frequent words, at
 most ``2**17`` of them, are the model's vocabulary and known to every task; all
 other words are one class in contexts, within which each word is equally likely.
-Pairs of two very frequent words are counted in a table of fixed size, so that no
-word pair is hot when the other pairs are shuffled to their counts.
+Pairs of two very frequent words are summed within the tasks, so that no word pair
+is hot when the others are shuffled to their counts; their scores then fit in a table
+of fixed size.
 
 Null and empty texts are the end token alone. Each row is a text of its own, but
 rows that share an id are scored as one text; rows with a null id are left out.
@@ -39,11 +40,10 @@ END = 1  # stands for the end of a text among word hashes
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and ends, and the text of each, in order."""
     start, end, text = block.words()
-    hashes = np.append(np.maximum(block.hashes(start, end), np.uint64(END + 1)),
-                       np.full(block.n_texts, END, np.uint64))
-    text = np.append(text, np.arange(block.n_texts))
-    order = np.argsort(text, kind="stable")
-    return hashes[order].view(np.int64), text[order]
+    n_tokens = np.bincount(text, minlength=block.n_texts) + 1
+    hashes = np.full(len(text) + block.n_texts, END, np.uint64)
+    hashes[np.arange(len(text)) + text] = np.maximum(block.hashes(start, end), np.uint64(END + 1))
+    return hashes.view(np.int64), np.repeat(np.arange(block.n_texts), n_tokens)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -116,6 +116,15 @@ def _per_text(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return text[new], keys[new], np.diff(np.append(new, len(keys)))
 
 
+def _pairs(numbers: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pair that each word forms with the one before it, and its cell in the table of pairs
+    of two very frequent words, or -1."""
+    before = np.ones(len(numbers), np.int64)
+    before[1:] = np.where(text[1:] == text[:-1], numbers[:-1], 1)
+    head = np.maximum(before, numbers) < 1 << HEAD_BITS
+    return before << VOCABULARY_BITS | numbers, np.where(head, before << HEAD_BITS | numbers, -1)
+
+
 def score_texts(docs: DataFrame, held_out: str, smoothing: float = 0.1) -> DataFrame:
     """Scores of all ``docs(doc_id, text)``, learned from the rows where the SQL condition
     ``held_out`` is false.
@@ -129,86 +138,119 @@ def score_texts(docs: DataFrame, held_out: str, smoothing: float = 0.1) -> DataF
     vocabulary = Vocabulary(counts)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     floor = vocabulary.n_tokens + smoothing * (vocabulary.n_words + 1)
+    events = stored(_pair_events(source, shared), "word_pairs")
+    weights = _learn_weights(events, shared)
+
+    def chance(known: Vocabulary, pair: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """The log10 probability of each pair's word after the pair's context."""
+        context, after, single = known.estimates(pair, seen, np.zeros(1))
+        weight = weights[_bucket(context)]
+        return np.log10(weight * after + (1 - weight) * single)
+
+    head = np.arange(1 << 2 * HEAD_BITS)
+    head = head >> HEAD_BITS << VOCABULARY_BITS | head & (1 << HEAD_BITS) - 1
+    seen = np.zeros(len(head))
+    found = events.where("doc_id is null").select("pair", "seen").distinct().toPandas()  # len(head) rows at most
+    seen[np.searchsorted(head, found["pair"].to_numpy(np.int64))] = found["seen"]
+    # Numbers that no word has are never looked up.
+    used = (head & (1 << VOCABULARY_BITS) - 1) < len(vocabulary.chances)
+    used &= head >> VOCABULARY_BITS < len(vocabulary.contexts)
+    head_scores = np.zeros(len(head))
+    with np.errstate(divide="ignore"):
+        head_scores[used] = chance(vocabulary, head[used], seen[used])
+    table = docs.sparkSession.sparkContext.broadcast(head_scores)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with its sums over frequent words, and one for each of its other words."""
-        known = shared.value
+        """A row for each text with its sums over frequent words and pairs, and one for each of its other words."""
+        known, scores = shared.value, table.value
         gain = np.log10((np.append([0, 0], known.counts) + smoothing) / floor)
         for batch in batches:
             for row, block in blocks(batch.column(1)):
                 words, text = _tokens(block)
                 numbers = known.numbers_of(words)
+                cell = _pairs(numbers, text)[1]
                 frequent = numbers > 0
                 n, of_frequent = block.n_texts, text[frequent]
                 rare_text, rare, times = _per_text(words[~frequent], text[~frequent])
-                none = pa.nulls(len(rare), pa.int64())
+                none = np.zeros(len(rare))
                 where = pa.array(np.append(np.arange(n), rare_text) + row)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(where), batch.column(2).take(where),
                      pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(rare)]),
                      pa.array(np.append(np.bincount(text, minlength=n), times)),
-                     pa.concat_arrays([pa.array(np.bincount(of_frequent, minlength=n)), none]),
-                     pa.array(np.append(np.bincount(of_frequent, gain[numbers[frequent]], n), np.zeros(len(rare))))],
-                    ["doc_id", "held_out", "word", "n", "n_known", "base"])
-
-    summed = stored(source.mapInArrow(
-        sums, "doc_id bigint, held_out boolean, word bigint, n bigint, n_known bigint, base double"), "text_sums")
-    own = (summed.where("word is null").groupBy("doc_id", "held_out")
-           .agg(F.sum("n").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base")))
-    rare = (summed.where("word is not null").select("doc_id", "word", F.col("n").alias("times"))
-            .join(counts, "word", "left")
-            .groupBy("doc_id").agg(
-                F.sum(F.expr("if(n is null, 0, times)")).alias("n_known"),
-                F.sum(F.expr(f"times * log10((coalesce(n, 0) + {smoothing}D) / {floor!r}D)")).alias("base")))
-
-    events = stored(_pair_events(source, shared), "word_pairs")
-    weights = _learn_weights(events, shared)
+                     pa.array(np.append(np.bincount(of_frequent, minlength=n), none).astype(np.int64)),
+                     pa.array(np.append(np.bincount(of_frequent, gain[numbers[frequent]], n), none)),
+                     pa.array(np.append(np.bincount(text[cell >= 0], scores[cell[cell >= 0]], n), none))],
+                    ["doc_id", "held_out", "word", "n", "n_known", "base", "score"])
 
-    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             ids, pair, times, seen = (c.to_numpy() for c in batch.columns)
-            context, after, single = known.estimates(pair, seen, np.zeros(1))
-            weight = weights[_bucket(context)]
-            score = np.abs(times) * np.log10(weight * after + (1 - weight) * single)
             ids, place = np.unique(ids, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.bincount(place, score, len(ids)))],
-                                             ["doc_id", "score"])
+            score = np.bincount(place, np.abs(times) * chance(known, pair, seen), len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(score)], ["doc_id", "score"])
 
-    scores = (events.mapInArrow(chances, "doc_id bigint, score double")
-              .groupBy("doc_id").agg(F.sum("score").alias("score")))
-    return (own.alias("o").join(rare.alias("r"), "doc_id", "left").join(scores, "doc_id")
-            .select("doc_id", "held_out", "n_tokens", F.expr("o.n_known + coalesce(r.n_known, 0)").alias("n_known"),
-                    F.lit(vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
-                    F.expr("o.base + coalesce(r.base, 0)").alias("base_score"), "score"))
+    summed = stored(source.mapInArrow(
+        sums, "doc_id bigint, held_out boolean, word bigint, n bigint, n_known bigint, base double, score double"),
+        "text_sums")
+    columns = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"]
+    texts = summed.where("word is null").withColumnRenamed("n", "n_tokens").select(columns)
+    rare = (summed.where("word is not null").select("doc_id", "held_out", "word", F.col("n").alias("times"))
+            .join(counts, "word", "left")
+            .selectExpr("doc_id", "held_out", "0L n_tokens", "if(n is null, 0L, times) n_known",
+                        f"times * log10((coalesce(n, 0) + {smoothing}D) / {floor!r}D) base", "0D score"))
+    pairs = (events.where("doc_id is not null").select("doc_id", "pair", "n", "seen")
+             .mapInArrow(rest, "doc_id bigint, score double")
+             .selectExpr("doc_id", "cast(null as boolean) held_out", "0L n_tokens", "0L n_known", "0D base", "score"))
+    return (texts.unionByName(rare).unionByName(pairs).groupBy("doc_id")
+            .agg(F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
+                 F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+            .select("doc_id", "held_out", "n_tokens", "n_known",
+                    F.lit(vocabulary.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score"))
 
 
 def _pair_events(source: DataFrame, shared) -> DataFrame:
-    """``(doc_id, pair, n, seen)``: the word pairs of each text, how often it has them (negative
-    for held-out texts) and how often all training texts do."""
+    """``(doc_id, pair, n, texts, seen)``: the word pairs of each text, how often it has them (negative
+    for held-out texts) and how often all training texts do.
+
+    Pairs of two very frequent words have no ``doc_id``: their rows tell how many training texts
+    have the pair ``n`` times.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known, held, size = shared.value, [], 0
+
+        def summed() -> pa.RecordBatch:
+            keys, texts = np.unique(np.concatenate(held), return_counts=True)
+            cell, times = keys >> 40, keys & (1 << 40) - 1
+            pair = cell >> HEAD_BITS << VOCABULARY_BITS | cell & (1 << HEAD_BITS) - 1
+            return pa.RecordBatch.from_arrays(
+                [pa.nulls(len(keys), pa.int64()), pa.array(pair), pa.array(times), pa.array(texts)],
+                ["doc_id", "pair", "n", "texts"])
+
         for batch in batches:
             for row, block in blocks(batch.column(1)):
                 words, text = _tokens(block)
-                numbers = known.numbers_of(words)
-                before = np.ones(len(numbers), np.int64)
-                before[1:] = np.where(text[1:] == text[:-1], numbers[:-1], 1)
-                text, pair, times = _per_text(before << VOCABULARY_BITS | numbers, text)
+                pair, cell = _pairs(known.numbers_of(words), text)
                 out = batch.column(2).slice(row, block.n_texts).to_numpy(zero_copy_only=False).astype(bool)
+                common = (cell >= 0) & ~out[text]
+                _, cells, times = _per_text(cell[common], text[common])
+                held.append(cells << 40 | times)
+                size += len(cells)
+                if size >= FLUSH_WORDS:
+                    yield summed()
+                    held, size = [], 0
+                text, pair, times = _per_text(pair[cell < 0], text[cell < 0])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text + row)), pa.array(pair),
-                     pa.array(np.where(out[text], -times, times).astype(np.int32))], ["doc_id", "pair", "n"])
+                     pa.array(np.where(out[text], -times, times)), pa.array(np.ones(len(pair), np.int64))],
+                    ["doc_id", "pair", "n", "texts"])
+        if held:
+            yield summed()
 
-    found = source.mapInArrow(pairs, "doc_id bigint, pair bigint, n int")
-    word = (1 << VOCABULARY_BITS) - 1
-    head = f"shiftright(pair, {VOCABULARY_BITS}) < {1 << HEAD_BITS} and (pair & {word}) < {1 << HEAD_BITS}"
-    seen = F.sum(F.greatest("n", F.lit(0)))
-    hot = F.broadcast(found.where(head).groupBy("pair").agg(seen.alias("seen")))  # 4**HEAD_BITS rows at most
-    rest = found.where(f"not ({head})").withColumn("seen", seen.over(Window.partitionBy("pair")))
-    columns = ["doc_id", "pair", "n", "seen"]
-    return found.where(head).join(hot, "pair").select(columns).unionByName(rest.select(columns))
+    seen = F.sum(F.greatest("n", F.lit(0)) * F.col("texts")).over(Window.partitionBy("pair"))
+    return source.mapInArrow(pairs, "doc_id bigint, pair bigint, n bigint, texts bigint").withColumn("seen", seen)
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -225,16 +267,16 @@ def _learn_weights(events: DataFrame, shared, steps: int = 100) -> np.ndarray:
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, sums = shared.value, np.zeros(64 * RATIO_BINS)
         for batch in batches:
-            pair, times, seen = (c.to_numpy() for c in batch.columns)
+            pair, times, texts, seen = (c.to_numpy() for c in batch.columns)
             context, after, single = known.estimates(pair, seen, times)
             with np.errstate(divide="ignore"):
                 step = np.clip(np.round(4 * np.log2(after / single)) + RATIO_BINS // 2, 0, RATIO_BINS - 1)
-            sums += np.bincount(_bucket(context) * RATIO_BINS + step.astype(np.int64), weights=times,
+            sums += np.bincount(_bucket(context) * RATIO_BINS + step.astype(np.int64), weights=times * texts,
                                 minlength=len(sums))
         filled = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(sums[filled])], ["cell", "n"])
 
-    found = (events.where("n > 0").select("pair", "n", "seen").mapInArrow(ratios, "cell bigint, n double")
+    found = (events.where("n > 0").select("pair", "n", "texts", "seen").mapInArrow(ratios, "cell bigint, n double")
              .groupBy("cell").agg(F.sum("n").alias("n")).collect())
     sums = np.zeros(64 * RATIO_BINS)
     for row in found:

@@ -180,3 +180,10 @@ def test_licences_are_found_in_running_text(spark):
     text = "some words before it. Licensed under the Apache License, Version 2.0. and more words"
     docs = _frame(spark, [(1, text), (2, "the licence of the poet"), (3, None), (4, "")])
     assert [(r.doc_id, r.license, r.first_word) for r in license_scan.find_licenses(docs).collect()] == [(1, "Apache-2.0", 4)]
+
+
+def test_language_model_without_training_texts(spark):
+    texts = _frame(spark, [(1, "some words here"), (2, None)])
+    got = sorted(interpolated_lm.score_texts(texts, "true").collect())
+    assert [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in got] == [(1, 4, 0, 0), (2, 1, 0, 0)]
+    assert interpolated_lm.score_texts(texts.where("false"), "false").count() == 0
