@@ -143,7 +143,10 @@ def _keys_of(tokens: np.ndarray, counts: np.ndarray, level: int, percent: int) -
 
 
 def indexed_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """For every document: ``doc_id, node`` (a hash of its set), ``size`` and its index ``entries``."""
+    """For every document: ``doc_id, node`` (a hash of its set), ``size`` and its index ``entries``.
+
+    A task gives the entries of equal sets once, so that a large group of copies has few.
+    """
     common, counts = frequent_tokens(docs, shingle)
     common, counts = np.append(common, _U(0xFFFFFFFFFFFFFFFF)), np.append(counts, 0)
     shared = docs.sparkSession.sparkContext.broadcast((common, counts))
@@ -151,6 +154,7 @@ def indexed_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = shared.value
+        given: set[int] = set()
         for batch in batches:
             for row, block in blocks(batch.column(1)):
                 tokens, begins = token_sets(block, shingle)
@@ -160,13 +164,16 @@ def indexed_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 nodes = _set_hashes(tokens, begins)
                 keys, places, sure, ends = [], [], [], [0]
                 n_entries = 0
-                for a, b in zip(begins, begins[1:], strict=False):
-                    if a < b:
+                for a, b, node in zip(begins, begins[1:], nodes.tolist(), strict=False):
+                    if a < b and node not in given:
+                        given.add(node)
                         order = np.lexsort((tokens[a:b], often[a:b]))
                         own, own_counts = tokens[a:b][order], often[a:b][order]
                         n = int(b - a)
                         level = n.bit_length() - 1
-                        below = -(-percent * n // 100) < 1 << level
+                        least = -(-percent * n // 100)
+                        # Without frequent tokens in the prefix, all classes give the same entries.
+                        below = least < 1 << level and np.count_nonzero(own_counts == 0) <= n - least
                         for k in range(level - below, level + 1):
                             found = _keys_of(own, own_counts, k, percent)
                             n_entries += len(found[0])
@@ -209,12 +216,14 @@ def similarity_components(docs: DataFrame, shingle: int = 5, percent: int = 80)
     that either has; ``component_id`` is the smallest id that links lead to.
     """
     indexed = stored(indexed_sets(docs, shingle, percent), "indexed_sets")
-    entries = (indexed.select("node", "size", F.explode("entries").alias("e"))
-               .groupBy("node", "size", "e.key", "e.place").agg(F.max("e.sure").alias("sure")))
-    entries = stored(entries.select("key", "node", "size", "place", "sure"), "index_entries")
-    hubs = (entries.groupBy("key").agg(F.min(F.struct("place", "size", "node", "sure")).alias("hub"),
-                                       F.max("node").alias("high"), F.min("node").alias("low"))
-            .where("low < high").select("key", "hub"))
+    # Most keys belong to one node. Only the others' entries are worth moving.
+    several = (indexed.select("node", F.explode("entries.key").alias("key"))
+               .groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+               .where("low < high").select("key"))
+    entries = stored(indexed.select("node", "size", F.inline("entries")).join(stored(several, "several_nodes"), "key"),
+                     "index_entries")
+    entries = stored(entries.groupBy("key", "node", "size", "place").agg(F.max("sure").alias("sure")), "index_entries")
+    hubs = entries.groupBy("key").agg(F.min(F.struct("place", "size", "node", "sure")).alias("hub"))
     shared = stored(entries.join(hubs, "key"), "shared_keys")
 
     def fits(a: str, b: str) -> str:
