@@ -332,16 +332,18 @@ CODED_COLUMNS = (
 def code_coverage_report_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
     """Per coded fact column: null rows, rows with codes the lookup lacks, and those codes.
 
-    One pass over the fact: each row is unpivoted into (column, code) pairs and
-    reduced to per-code row counts, which are small; only those meet the code
-    lists, in one join on (field, code).
+    One pass over the fact counts the rows of each combination of codes. Only
+    these counts are unpivoted into (column, code) pairs, summed per code and
+    joined with the code lists on (field, code).
     """
+    combinations = (facts.groupBy(*[column for column, _, _ in CODED_COLUMNS])
+                    .agg(F.count(F.lit(1)).alias("_rows")))
     unpivot = F.explode(F.array(*[
         F.struct(F.lit(column).alias("column_name"), F.lit(field).alias("field"),
                  F.col(column).cast("string").alias("code"))
         for column, _, field in CODED_COLUMNS])).alias("c")
-    totals = (facts.select(unpivot).select("c.*")
-              .groupBy("column_name", "field", "code").agg(F.count(F.lit(1)).alias("_rows")))
+    totals = (combinations.select("_rows", unpivot).select("_rows", "c.*")
+              .groupBy("column_name", "field", "code").agg(F.sum("_rows").alias("_rows")))
     listed = lists.listed_codes()
     matched = totals.join(listed, ["field", "code"], "left")
     unmatched = F.col("code").isNotNull() & F.col("_listed").isNull()
@@ -433,7 +435,7 @@ def visa_type_mix_of(facts: DataFrame, lists: CodeLists) -> DataFrame:
 
 
 def visa_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each nationality, admissions per class of admission and that class's"""
+    """For each nationality, admissions per class of admission and that class's share."""
     return visa_type_mix_of(fact(spark, data_dir), CodeLists(pairs(spark, data_dir)))
 
 

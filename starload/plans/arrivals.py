@@ -89,14 +89,12 @@ def sample_exact(spark: SparkSession, data_dir: str, n: int = 1000, seed: int =
 
 
 def load_fact(spark: SparkSession, raw: DataFrame, tables: PathTables, check: bool = True) -> DataFrame:
-    """Reset table ``immigrations``, write the fact laid out by country and
+    """Replace table ``immigrations`` with the fact, laid out by country and
     arrival date, check its keys (unless the caller does) and return it read back.
 
     Rerunning after a failed run rewrites the same table.
     """
-    tables.reset("immigrations")
-    rows = transforms.build_fact(raw)
-    write_clustered(conform(rows, schemas.IMMIGRATIONS), tables.path("immigrations"))
+    tables.overwrite("immigrations", transforms.build_fact(raw))
     written = tables.read("immigrations")
     if check:
         spec = schemas.spec("immigrations")
@@ -115,7 +113,7 @@ def sink_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact grouped by residence country and ordered by arrival date, read back."""
     path = os.path.join(run_dir(spark, "sink_clustered"), "immigrations")
     write_clustered(conform(fact(spark, data_dir), schemas.IMMIGRATIONS), path)
-    return spark.read.schema(schemas.IMMIGRATIONS).parquet(path)
+    return spark.read.schema(schemas.IMMIGRATIONS).parquet(path).select(*schemas.IMMIGRATIONS.fieldNames())
 
 
 def classify_records(raw: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 def load_demographics_csv(spark: SparkSession, csv_path: str, tables: PathTables) -> DataFrame:
     """Load the ``;``-separated demographics file (header, file column order) by column name."""
     tables.reset("demographics")
-    rows = read_delimited(spark, csv_path, schemas.DEMOGRAPHICS_FILE, sep=";")
+    rows = read_delimited(spark, csv_path, schemas.DEMOGRAPHICS_FILE, sep=";", multi_line=True)
     tables.append("demographics", rows)
     return tables.read("demographics")
 
@@ -39,7 +39,7 @@ def load_airports_csv(spark: SparkSession, csv_path: str, tables: PathTables,
                       check: bool = True) -> DataFrame:
     """Load the comma-separated airport file unchanged; ``ident`` becomes ``id_airport``."""
     tables.reset("airport_codes")
-    rows = read_delimited(spark, csv_path, schemas.AIRPORTS_FILE).withColumnRenamed("ident", "id_airport")
+    rows = read_delimited(spark, csv_path, schemas.AIRPORTS_FILE, multi_line=True).withColumnRenamed("ident", "id_airport")
     tables.append("airport_codes", rows)
     loaded = tables.read("airport_codes")
     if check:

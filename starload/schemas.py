@@ -113,7 +113,7 @@ class TableSpec:
 REGISTRY: dict[str, TableSpec] = {
     spec.name: spec for spec in (
         TableSpec("immigrations", IMMIGRATIONS, (("cicid",), ("admission_number",)),
-                  ("cicid", "admission_number"), ("country", "arrival_date")),
+                  ("cicid", "admission_number"), ("country", "arrival_date", "cicid")),
         TableSpec("countries", COUNTRIES, (("country_id",),), ("country_id",)),
         TableSpec("demographics", DEMOGRAPHICS, (("city", "state_code", "race"),),
                   ("city", "state_code", "race")),

@@ -26,7 +26,7 @@ def read_raw_arrivals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   header: bool = True, check_header: bool = True) -> DataFrame:
+                   header: bool = True, check_header: bool = True, multi_line: bool = False) -> DataFrame:
     """Delimited text with a declared schema.
 
     Quotes inside quoted values are doubled, as most exporters write them, and
@@ -34,7 +34,9 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     a quoted empty field ``""`` is the empty string. A malformed line, or a
     header whose names differ from the schema, fails the read instead of
     shifting or nulling values; ``check_header=False`` applies the schema by
-    position, for files whose header uses other names.
+    position, for files whose header uses other names. ``multi_line`` allows line
+    breaks inside quoted values; a file is then read by one task, so it is for
+    small files.
     """
     return (spark.read
             .schema(schema)
@@ -42,7 +44,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
             .option("sep", sep)
             .option("quote", '"')
             .option("escape", '"')
-            .option("multiLine", False)
+            .option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", NULL_MARK)

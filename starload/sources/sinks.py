@@ -66,51 +66,59 @@ class PathTables:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, matching columns by name and casting to the table's types."""
-        spec = schemas.spec(name)
-        conform(df, spec.schema).write.mode("append").parquet(self.path(name))
+        self._write(name, df, "append")
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the table's rows, matching columns by name."""
+        self._write(name, df, "overwrite")
+
+    def _write(self, name: str, df: DataFrame, mode: str) -> None:
         spec = schemas.spec(name)
-        conform(df, spec.schema).write.mode("overwrite").parquet(self.path(name))
+        rows = conform(df, spec.schema)
+        if spec.cluster_by:
+            write_clustered(rows, self.path(name), spec.cluster_by[0], spec.cluster_by[1:], mode)
+        else:
+            rows.write.mode(mode).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """The table with its registered schema."""
         spec = schemas.spec(name)
-        return self.spark.read.schema(spec.schema).parquet(self.path(name))
+        return self.spark.read.schema(spec.schema).parquet(self.path(name)).select(*spec.columns)
 
 
-def write_clustered(df: DataFrame, path: str, group_by: tuple[str, ...] = ("country",),
-                    order_by: tuple[str, ...] = ("arrival_date",)) -> None:
-    """Replace ``path`` with ``df`` laid out for skipping.
+def write_clustered(df: DataFrame, path: str, group_by: str = "country",
+                    order_by: tuple[str, ...] = ("arrival_date", "cicid"), mode: str = "overwrite") -> None:
+    """Write ``df`` to ``path`` laid out for skipping.
 
-    Rows are range-partitioned on the grouping columns followed by the order
-    columns, so one group's rows lie in a run of neighbouring files, a file
-    holds few groups, and a very large group splits into several files by
-    date. Within each file rows ascend by the order columns (nulls first), so
-    Parquet row-group statistics let date filters skip data and file
-    statistics let group filters skip files.
+    Each group has files of its own, in a folder named by a copy of its value
+    (``<group_by>_folder``), which readers leave out. Rows are range-partitioned
+    on the group and the order columns first, so a group has few files and a very
+    large one is split, even within one date. Within each file rows ascend by the
+    order columns (nulls first), so Parquet statistics let date filters skip data.
     """
-    keys = [F.col(k).asc_nulls_first() for k in (*group_by, *order_by)]
-    (df.repartitionByRange(*keys)
-     .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in order_by])
-     .write.mode("overwrite").parquet(path))
+    folder = f"{group_by}_folder"
+    (df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in (group_by, *order_by)])
+     .withColumn(folder, F.col(group_by))
+     .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in (folder, *order_by)])
+     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(folder).parquet(path))
 
 
 def convert_csv_to_parquet(spark: SparkSession, csv_path: str, out_path: str,
                            schema: T.StructType = schemas.RAW_ARRIVALS,
-                           year_col: str = "i94yr", month_col: str = "i94mon") -> DataFrame:
+                           year_col: str = "i94yr", month_col: str = "i94mon", id_col: str = "cicid") -> DataFrame:
     """Read delimited raw records with a declared schema and write them as Parquet
     partitioned by whole-number year and month; returns the written data read back.
 
     The partition folders are ``year=YYYY/month=M`` so readers filtering on a
-    month prune every other folder.
+    month prune every other folder. Ranges of month and record id give each folder
+    few files and split a large month.
     """
     from starload.sources.readers import read_delimited
 
     raw = read_delimited(spark, csv_path, schema)
     (raw.withColumn("year", F.col(year_col).try_cast("int"))
      .withColumn("month", F.col(month_col).try_cast("int"))
+     .repartitionByRange("year", "month", id_col)
      .write.mode("overwrite").partitionBy("year", "month").parquet(out_path))
     return spark.read.parquet(out_path).select(*schema.fieldNames())
 

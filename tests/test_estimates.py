@@ -63,7 +63,19 @@ def test_visa_model_accuracy_and_predictions(spark, small_dir, scratch):
     trained = model.train_visa_model(facts, save_to=scratch + "/model")
     assert trained.accuracy >= 0.95
     assert spark.read.parquet(scratch + "/model_metrics").first().held_out_accuracy == trained.accuracy
-    preds = model.predict_missing_visa(trained.model, facts).collect()
+    preds = model.predict_missing_visa(trained, facts).collect()
     missing = facts.where("visa is null").count()
     assert len(preds) == missing
     assert {p.predicted_visa for p in preds} <= {1, 2, 3}
+
+
+def test_visa_model_takes_any_number_of_classes(spark):
+    # Invented admissions: 400 classes, each of one category, and some without a category.
+    rows = [(i, None if i % 11 == 0 else i % 400 % 3 + 1, f"C{i % 400}", None, 1, 30, 1) for i in range(8000)]
+    facts = spark.createDataFrame(rows, "admission_number bigint, visa int, visa_type string, gender string, "
+                                        "mode int, age int, month int")
+    trained = model.train_visa_model(facts)
+    assert trained.accuracy >= 0.95
+    got = model.predict_missing_visa(trained, facts).collect()
+    assert len(got) == 728
+    assert sum(r.predicted_visa == r.admission_number % 400 % 3 + 1 for r in got) >= 0.95 * len(got)

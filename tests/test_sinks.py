@@ -59,22 +59,41 @@ def test_clustered_files_hold_few_countries_sorted_by_date(spark, scratch):
     df = (spark.createDataFrame(rows, "country int, arrival_date string, n int")
           .withColumn("arrival_date", F.col("arrival_date").cast("timestamp_ntz")))
     path = os.path.join(scratch, "clustered")
-    write_clustered(df.repartition(7), path)
-    spans = []
-    for f in sorted(glob.glob(os.path.join(path, "*.parquet"))):
-        t = pq.read_table(f).to_pandas()
-        if t.empty:
-            continue
+    write_clustered(df.repartition(7), path, order_by=("arrival_date", "n"))
+    files = glob.glob(os.path.join(path, "*", "*.parquet"))
+    for f in files:
+        t = pq.ParquetFile(f).read().to_pandas()
         dates = list(t["arrival_date"].fillna(pd_min()))
         assert dates == sorted(dates)
-        spans.append((t["country"].min(), t["country"].max(), len(set(t["country"]))))
-    for lo, hi, n in spans:
-        assert hi - lo + 1 == n
-    for (lo_a, hi_a, _), (lo_b, hi_b, _) in zip(spans, spans[1:]):
-        assert hi_a <= lo_b
+        assert len(set(t["country"])) == 1
+    assert 5 <= len(files) <= 5 + 8
     assert spark.read.parquet(path).count() == 400
 
 
+def test_rows_appended_to_a_clustered_table_join_those_it_has(spark, scratch):
+    tables = PathTables(spark, scratch)
+    row = {f.name: None for f in schemas.IMMIGRATIONS.fields}
+    first, second = (spark.createDataFrame([row | {"cicid": i, "country": c} for i, c in ids], schemas.IMMIGRATIONS)
+                     for ids in ([(1, 5), (2, None)], [(3, 5), (4, 7)]))
+    tables.reset("immigrations")
+    assert tables.read("immigrations").count() == 0
+    tables.append("immigrations", first)
+    tables.append("immigrations", second)
+    got = tables.read("immigrations")
+    assert got.columns == schemas.IMMIGRATIONS.fieldNames()
+    assert sorted((r.cicid, r.country) for r in got.collect()) == [(1, 5), (2, None), (3, 5), (4, 7)]
+    tables.overwrite("immigrations", second.where("false"))
+    assert tables.read("immigrations").count() == 0
+
+
+def test_line_breaks_inside_quoted_values(spark, scratch):
+    path = os.path.join(scratch, "places.csv")
+    with open(path, "w") as fh:
+        fh.write('name,n\n"two\nlines",1\nplain,2\n')
+    rows = read_delimited(spark, path, schemas.struct_of("name string, n int"), multi_line=True).collect()
+    assert sorted(tuple(r) for r in rows) == [("plain", 2), ("two\nlines", 1)]
+
+
 def pd_min():
     import pandas as pd
     return pd.Timestamp.min

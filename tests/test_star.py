@@ -70,14 +70,8 @@ def test_clustered_fact_layout_on_the_tables(spark, small_dir):
     written = arrivals.sink_clustered(spark, small_dir)
     files = sorted(written.inputFiles())
     assert files
-    spans = []
     for path in files:
-        table = pq.read_table(path.removeprefix("file:")).to_pandas()
-        if table.empty:
-            continue
+        table = pq.ParquetFile(path.removeprefix("file:").replace("file://", "")).read().to_pandas()
         dates = table["arrival_date"].astype("int64").where(table["arrival_date"].notna(), -(2 ** 62)).tolist()
         assert dates == sorted(dates)
-        countries = table["country"].fillna(-1).astype(int)
-        spans.append((countries.min(), countries.max()))
-    for (_, hi_a), (lo_b, _) in zip(spans, spans[1:]):
-        assert hi_a <= lo_b
+        assert len(set(table["country"].fillna(-1))) == 1
