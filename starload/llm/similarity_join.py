@@ -195,16 +195,21 @@ def indexed_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """``node, tokens`` of every given text."""
+    """``node, tokens`` of the given texts; a task gives equal sets once."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[int] = set()
         for batch in batches:
             for _, block in blocks(batch.column(0)):
                 found, begins = token_sets(block, shingle)
+                nodes = _set_hashes(found, begins)
+                new = np.sort(np.unique(nodes, return_index=True)[1])
+                new = new[[node not in given for node in nodes[new].tolist()]]
+                given.update(nodes[new].tolist())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_set_hashes(found, begins)),
+                    [pa.array(nodes),
                      pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(found.view(np.int64)))],
-                    ["node", "tokens"])
+                    ["node", "tokens"]).take(pa.array(new))
 
     return docs.select("text").mapInArrow(tokens, "node bigint, tokens array<bigint>")
 
@@ -242,7 +247,8 @@ def similarity_components(docs: DataFrame, shingle: int = 5, percent: int = 80)
         wanted = stored(one_each.join(nodes, "node", "left_semi").select("doc_id"), "compared_documents")
         texts = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
                  .join(wanted, "doc_id", "left_semi"))
-        sets = stored(_sets(texts, shingle).dropDuplicates(["node"]), "compared_sets")
+        # One document stands for each set, so few sets repeat; those only repeat their links.
+        sets = stored(_sets(texts, shingle), "compared_sets")
         both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("of_a")), "a")
                 .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("of_b")), "b")
                 .withColumn("same", F.expr("size(array_intersect(of_a, of_b))")))
