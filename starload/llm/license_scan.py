@@ -6,7 +6,8 @@ looked up by band, so one that is equal to a notice's window is always retrieved
 with a Jaccard similarity of a third is with a chance of 1 - (2/3)**BANDS, about 96 percent.
 A text that holds four fifths of a notice's runs has equal windows. What is retrieved is
 verified exactly: the share of the notice's runs that stand in the text where the notice
-would lie.
+would lie. Notices too short for such a window are looked up by each of their runs; one
+of fewer than three words is found only where it is the whole text.
 
 Notices are a fixed list, so their hashes are constants in the plan, and the scan needs
 neither a shuffle of the texts nor a Python process. Words are taken without case and
@@ -35,6 +36,7 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("proprietary", "All rights reserved"),
     ("proprietary", "All rights reserved. No part of this publication may be reproduced"),
 ]
 
@@ -47,7 +49,7 @@ _RUNS = (f"transform(array(filter({_WORDS}, h -> h <> xxhash64(''))), w -> "
 
 def _band(k: int, runs: str, at: str) -> str:
     """MinHash value ``k`` of the window whose first run is number ``at``, from 0."""
-    values = ", ".join(f"{runs}[{at} + {j}] ^ {_MASKS[k]}L" for j in range(SPAN))
+    values = ", ".join(f"get({runs}, {at} + {j}) ^ {_MASKS[k]}L" for j in range(SPAN))
     return f"least({values})"
 
 
@@ -55,32 +57,36 @@ _MASKS = [(0x9E3779B97F4A7C15 * (k + 1)) % (1 << 63) for k in range(BANDS)]
 
 
 def _notices(docs: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
-    """The notices' runs of three words and the band values of all their windows."""
+    """The notices' runs of three words and the band values of all their windows, if they have any."""
     frame = docs.sparkSession.createDataFrame([(i, name, text) for i, (name, text) in enumerate(notices)],
                                               "notice int, license string, text string")
-    runs = frame.withColumn("runs", F.expr(_RUNS)).where(f"size(runs) >= {SPAN}")
     bands = ", ".join(_band(k, "runs", "i") for k in range(BANDS))
-    return runs.select("notice", "license", "runs",
-                        F.posexplode(F.expr(f"transform(sequence(0, size(runs) - {SPAN}), i -> array({bands}))"))
-                        .alias("place", "values"))
+    worded = frame.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    return worded.withColumn("runs", F.expr(_RUNS)).select("notice", "license", "runs", F.expr(
+        f"if(size(runs) < {SPAN}, array(), transform(sequence(0, size(runs) - {SPAN}), i -> array({bands})))")
+        .alias("windows"))
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min_share: float = 0.8) -> DataFrame:
     """``(doc_id, license, first_word, share)``: each notice that a row of ``docs(doc_id, text)`` holds,
     with the place of its best match, counted in words from 0."""
-    known = _notices(docs, notices).collect()  # as many rows as the notice list has words
-    windows = {}  # band, value -> notice and place
+    known = _notices(docs, notices).collect()
+    windows = {}  # band, value -> notice and place; band number BANDS holds the runs of short notices
     for row in known:
-        for band, value in enumerate(row["values"]):
-            windows.setdefault((band, value), set()).add((row["notice"], row["place"]))
+        for place, values in enumerate(row["windows"]):
+            for band, value in enumerate(values):
+                windows.setdefault((band, value), set()).add((row["notice"], place))
+        if not row["windows"]:
+            for place, run in enumerate(row["runs"]):
+                windows.setdefault((BANDS, run), set()).add((row["notice"], place))
     looked_up = [", ".join(f"{value}L" if value > -(1 << 63) else "bigint('-9223372036854775808')"
-                           for b, value in windows if b == band) for band in range(BANDS)]
-    hit = " or ".join(f"{_band(k, 'runs', 'i')} in ({values})" for k, values in enumerate(looked_up))
+                           for b, value in windows if b == band) or "null" for band in range(BANDS + 1)]
+    hit = " or ".join(f"{_band(k, 'runs', 'i')} in ({values})" for k, values in enumerate(looked_up[:BANDS]))
     spark = docs.sparkSession
     places = spark.createDataFrame([(band, value, notice, place) for (band, value), of in windows.items()
                                     for notice, place in of], "band int, value bigint, notice int, place int")
-    whole = spark.createDataFrame(list({row["notice"]: (row["notice"], row["license"], row["runs"]) for row in known}
-                                       .values()), "notice int, license string, wanted array<bigint>")
+    whole = spark.createDataFrame([(row["notice"], row["license"], row["runs"]) for row in known],
+                                  "notice int, license string, wanted array<bigint>")
 
     # A band's value is the smallest of its window's runs, so only windows that hold some run
     # of a notice can match; the others need no MinHash.
@@ -89,8 +95,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     around = (f"array_distinct(flatten(transform(filter(sequence(0, {last}), i -> runs[i] in ({own})"
               f" or runs[i + {SPAN - 1}] in ({own})), i -> sequence(greatest(i - {SPAN - 1}, 0),"
               f" least(i + {SPAN - 1}, {last})))))")
-    hits = (f"if({last} < 0 or not arrays_overlap(runs, array({own})), array(), filter({around}, i -> {hit}))"
-            if known else "array()")
+    short = f"filter(sequence(0, size(runs) - 1), i -> runs[i] in ({looked_up[BANDS]}))"
+    hits = (f"if(not arrays_overlap(runs, array({own})), array(),"
+            f" array_union({short}, if({last} < 0, array(), filter({around}, i -> {hit}))))" if known else "array()")
     longest = max((len(row["runs"]) for row in known), default=1)
     # Of each window that was retrieved, keep the surroundings only: the longest notice on either side.
     kept = (f"struct(at, greatest(at - {longest}, 0) as low,"
@@ -101,6 +108,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
         F.explode_outer(F.expr(f"transform(array({_RUNS}), runs -> transform({hits}, at -> {kept}))[0]")).alias("f"))
         .where("f is not null").select("doc_id", "f.*"))
     bands = ", ".join(f"struct({k} as band, {_band(k, 'around', '(at - low)')} as value)" for k in range(BANDS))
+    bands += f", struct({BANDS} as band, around[at - low] as value)"
     near = found.withColumn("b", F.explode(F.expr(f"array({bands})")))
     matches = (near.join(F.broadcast(places), (F.col("b.band") == places["band"]) & (F.col("b.value") == places["value"]))
                .join(F.broadcast(whole), "notice")

@@ -182,6 +182,15 @@ def test_licences_are_found_in_running_text(spark):
     assert [(r.doc_id, r.license, r.first_word) for r in license_scan.find_licenses(docs).collect()] == [(1, "Apache-2.0", 4)]
 
 
+def test_short_licence_notices_are_found(spark):
+    docs = _frame(spark, [(1, "All rights reserved."), (2, "(c) the poet, all rights reserved"), (3, "all rights"),
+                          (4, "All Rights Reserved. " + " ".join(WORDS[:20])), (5, "all the rights reserved for it")])
+    got = {(r.doc_id, r.license, r.first_word, r.share) for r in license_scan.find_licenses(docs).collect()}
+    assert got == {(1, "proprietary", 0, 1.0), (2, "proprietary", 3, 1.0), (4, "proprietary", 0, 1.0)}
+    four = license_scan.find_licenses(docs, [("own", "the poet, all rights")]).collect()
+    assert [(r.doc_id, r.first_word) for r in four] == [(2, 1)]
+
+
 def test_language_model_without_training_texts(spark):
     texts = _frame(spark, [(1, "some words here"), (2, None)])
     got = sorted(interpolated_lm.score_texts(texts, "true").collect())
