@@ -7,12 +7,11 @@ two, and each bucket's weight is learned by expectation-maximisation on counts
 from which the text at hand was deleted, so that every training text serves as
 held-out text for the others.
 
-Word counts cover all training texts and are exact. The most frequent words, at
-most ``2**17`` of them, are the model's vocabulary and known to every task; all
-other words are one class in contexts, within which each word is equally likely.
-Pairs of two very frequent words are summed within the tasks, so that no word pair
-is hot when the others are shuffled to their counts; their scores then fit in a table
-of fixed size.
+Counts of all words and word pairs of the training texts are exact and stay in tables.
+The most frequent words, at most ``LISTED`` of them, are numbered and known to every
+task. This list only saves work: pairs of two very frequent words are summed within
+the tasks, so that no word pair is hot when the others are shuffled to their counts, and
+their scores fit in a table of fixed size. Which words are listed has no effect on scores.
 
 Null and empty texts are the end token alone. Each row is a text of its own, but
 rows that share an id are scored as one text; rows with a null id are left out.
@@ -27,23 +26,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.text_blocks import Block, blocks
+from starload.llm.text_blocks import Block, blocks, mix
 from starload.session import stored
 
-VOCABULARY_BITS = 17
+NUMBER_BITS = 17
+LISTED = (1 << NUMBER_BITS) - 2
 HEAD_BITS = 10
 FLUSH_WORDS = 1 << 20
 RATIO_BINS = 240  # of the binary logarithm of pair estimate / word estimate, in steps of 1/4
-END = 1  # stands for the end of a text among word hashes
+LOW = (1 << NUMBER_BITS) - 1
+WORD = np.uint64(1 << 63)  # set in all word hashes, which as signed numbers are negative
+END = -1  # stands for the end of a text among word hashes
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and ends, and the text of each, in order."""
     start, end, text = block.words()
     n_tokens = np.bincount(text, minlength=block.n_texts) + 1
-    hashes = np.full(len(text) + block.n_texts, END, np.uint64)
-    hashes[np.arange(len(text)) + text] = np.maximum(block.hashes(start, end), np.uint64(END + 1))
-    return hashes.view(np.int64), np.repeat(np.arange(block.n_texts), n_tokens)
+    hashes = np.full(len(text) + block.n_texts, END, np.int64)
+    hashes[np.arange(len(text)) + text] = np.minimum((block.hashes(start, end) | WORD).view(np.int64), END - 1)
+    return hashes, np.repeat(np.arange(block.n_texts), n_tokens)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -72,25 +74,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
 class Vocabulary:
     """The frequent words, numbered from 2 in falling order of count, and the totals of all words.
 
-    Number 0 is the class of all other words; number 1 is the context at the start of a text.
+    Number 0 stands for any other word; number 1 is the context at the start of a text.
     """
 
     def __init__(self, counts: DataFrame):
-        size = (1 << VOCABULARY_BITS) - 2
-        totals = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-        self.n_tokens, self.n_words = int(totals[0] or 0), int(totals[1])
+        totals = counts.agg(F.sum("n"), F.count(F.lit(1)), F.sum(F.expr(f"if(word = {END}, n, 0)"))).first()
+        self.n_tokens, self.n_words, n_texts = int(totals[0] or 0), int(totals[1]), int(totals[2] or 0)
         powers = counts.groupBy(F.expr("cast(log2(n) as int) p")).count().collect()
-        floor = next(p for p in range(65) if sum(r["count"] for r in powers if r["p"] >= p) <= size)
+        floor = next(p for p in range(65) if sum(r["count"] for r in powers if r["p"] >= p) <= LISTED)
         found = counts.where(F.col("n") >= (1 << min(floor, 62))).toPandas().sort_values(["n", "word"], ascending=False)
-        words, self.counts = found["word"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+        words, counted = found["word"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
         order = np.argsort(words)
         self.words, self.numbers = words[order], order + 2
-        rest, rare = self.n_tokens - int(self.counts.sum()), self.n_words - len(words)
-        n_texts = int(self.counts[words == END].sum())
-        self.contexts = np.concatenate([[rest, n_texts], self.counts]).astype(float)
-        # One unseen word is added to the class, so that every word has a chance.
-        self.within = np.append(1 / (rare + 1), np.ones(len(words) + 1))
-        self.chances = np.concatenate([[rest + 1, 0], self.counts]) * self.within / (self.n_tokens + 1)
+        self.counts = np.concatenate([[0, n_texts], counted]).astype(float)
 
     def numbers_of(self, words: np.ndarray) -> np.ndarray:
         if not len(self.words):
@@ -98,31 +94,50 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[at] == words, self.numbers[at], 0)
 
-    def estimates(self, pair: np.ndarray, seen: np.ndarray, but: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each word pair, seen so many times: the count of its context, and the chances of
-        its word after that context and anywhere, the first without ``but`` of the occurrences."""
-        context = self.contexts[pair >> VOCABULARY_BITS]
-        word = pair & (1 << VOCABULARY_BITS) - 1
-        return context, (seen - but) / np.maximum(context - but, 1) * self.within[word], self.chances[word]
-
-
-def _per_text(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys of each text: text, key and how often."""
+    def counts_of(self, key: np.ndarray, other: np.ndarray, key_n: np.ndarray,
+                  other_n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often the context and the word of each pair occur. ``key_n`` and ``other_n`` are the
+        counts of words that are not listed."""
+        listed, follows = key >= 0, other >> NUMBER_BITS > 0
+        number = np.where(listed, key >> NUMBER_BITS, np.maximum(other, 0) & LOW)
+        context = np.where(~listed & follows, key_n, np.where(other < 0, other_n, self.counts[number]))
+        number = np.where(listed, key & LOW, np.where(follows, other & LOW, 0))
+        return context, np.where(listed | follows, self.counts[number], key_n)
+
+    def estimates(self, context: np.ndarray, word: np.ndarray, seen: np.ndarray,
+                  but: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chances of a word after its context and anywhere, the first without ``but`` of the
+        occurrences. One unseen word is added to the counts, so that every word has a chance."""
+        return (seen - but) / np.maximum(context - but, 1), np.maximum(word, 1) / (self.n_tokens + 1)
+
+
+def _per_text(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of each text: where each stands first, and how often."""
     order = np.lexsort((keys, text))
     keys, text = keys[order], text[order]
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
     new = np.flatnonzero(new)
-    return text[new], keys[new], np.diff(np.append(new, len(keys)))
+    return order[new], np.diff(np.append(new, len(keys)))
 
 
-def _pairs(numbers: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pair that each word forms with the one before it, and its cell in the table of pairs
-    of two very frequent words, or -1."""
-    before = np.ones(len(numbers), np.int64)
-    before[1:] = np.where(text[1:] == text[:-1], numbers[:-1], 1)
-    head = np.maximum(before, numbers) < 1 << HEAD_BITS
-    return before << VOCABULARY_BITS | numbers, np.where(head, before << HEAD_BITS | numbers, -1)
+def _pairs(words: np.ndarray, numbers: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pair that each word forms with the one before it, as ``key`` and ``other``, and its cell in
+    the table of pairs of two very frequent words, or -1.
+
+    The key of two listed words is made of both numbers. Otherwise it is the hash of a word that is
+    not listed, so that no key is hot: the pair's word if possible, and ``other`` is the context's
+    number or hash; else the context, and ``other`` is the word's number with a higher bit set.
+    """
+    before, hashes = np.ones(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+    inside = text[1:] == text[:-1]
+    before[1:] = np.where(inside, numbers[:-1], 1)
+    hashes[1:] = words[:-1]
+    listed, context = numbers > 0, before > 0
+    key = np.where(listed, np.where(context, before << NUMBER_BITS | numbers, hashes), words)
+    other = np.where(listed, np.where(context, 0, numbers | 1 << NUMBER_BITS), np.where(context, before, hashes))
+    head = listed & context & (np.maximum(before, numbers) < 1 << HEAD_BITS)
+    return key, other, np.where(head, before << HEAD_BITS | numbers, -1)
 
 
 def score_texts(docs: DataFrame, held_out: str, smoothing: float = 0.1) -> DataFrame:
@@ -138,81 +153,74 @@ def score_texts(docs: DataFrame, held_out: str, smoothing: float = 0.1) -> DataF
     vocabulary = Vocabulary(counts)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     floor = vocabulary.n_tokens + smoothing * (vocabulary.n_words + 1)
-    events = stored(_pair_events(source, shared), "word_pairs")
+    events = _pair_events(source, shared, counts)
     weights = _learn_weights(events, shared)
 
-    def chance(known: Vocabulary, pair: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    def chance(known: Vocabulary, context: np.ndarray, word: np.ndarray, seen: np.ndarray) -> np.ndarray:
         """The log10 probability of each pair's word after the pair's context."""
-        context, after, single = known.estimates(pair, seen, np.zeros(1))
+        after, single = known.estimates(context, word, seen, np.zeros(1))
         weight = weights[_bucket(context)]
         return np.log10(weight * after + (1 - weight) * single)
 
     head = np.arange(1 << 2 * HEAD_BITS)
-    head = head >> HEAD_BITS << VOCABULARY_BITS | head & (1 << HEAD_BITS) - 1
     seen = np.zeros(len(head))
-    found = events.where("doc_id is null").select("pair", "seen").distinct().toPandas()  # len(head) rows at most
-    seen[np.searchsorted(head, found["pair"].to_numpy(np.int64))] = found["seen"]
+    found = events.where("doc_id is null").select("key", "seen").distinct().toPandas()  # len(head) rows at most
+    key = found["key"].to_numpy(np.int64)
+    seen[key >> NUMBER_BITS << HEAD_BITS | key & LOW] = found["seen"]
     # Numbers that no word has are never looked up.
-    used = (head & (1 << VOCABULARY_BITS) - 1) < len(vocabulary.chances)
-    used &= head >> VOCABULARY_BITS < len(vocabulary.contexts)
-    head_scores = np.zeros(len(head))
-    with np.errstate(divide="ignore"):
-        head_scores[used] = chance(vocabulary, head[used], seen[used])
+    often = np.zeros(1 << HEAD_BITS)
+    often[:len(vocabulary.counts)] = vocabulary.counts[:len(often)]
+    head_scores = chance(vocabulary, often[head >> HEAD_BITS], often[head & (1 << HEAD_BITS) - 1], seen)
     table = docs.sparkSession.sparkContext.broadcast(head_scores)
 
+    def base(count: np.ndarray) -> np.ndarray:
+        return np.log10((count + smoothing) / floor)
+
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with its sums over frequent words and pairs, and one for each of its other words."""
+        """A row for each text with its sums over listed words and pairs of very frequent ones."""
         known, scores = shared.value, table.value
-        gain = np.log10((np.append([0, 0], known.counts) + smoothing) / floor)
+        gain = base(known.counts)
         for batch in batches:
             for row, block in blocks(batch.column(1)):
                 words, text = _tokens(block)
                 numbers = known.numbers_of(words)
-                cell = _pairs(numbers, text)[1]
-                frequent = numbers > 0
-                n, of_frequent = block.n_texts, text[frequent]
-                rare_text, rare, times = _per_text(words[~frequent], text[~frequent])
-                none = np.zeros(len(rare))
-                where = pa.array(np.append(np.arange(n), rare_text) + row)
+                cell = _pairs(words, numbers, text)[2]
+                listed, n = numbers > 0, block.n_texts
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(where), batch.column(2).take(where),
-                     pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(rare)]),
-                     pa.array(np.append(np.bincount(text, minlength=n), times)),
-                     pa.array(np.append(np.bincount(of_frequent, minlength=n), none).astype(np.int64)),
-                     pa.array(np.append(np.bincount(of_frequent, gain[numbers[frequent]], n), none)),
-                     pa.array(np.append(np.bincount(text[cell >= 0], scores[cell[cell >= 0]], n), none))],
-                    ["doc_id", "held_out", "word", "n", "n_known", "base", "score"])
+                    [batch.column(0).slice(row, n), batch.column(2).slice(row, n),
+                     pa.array(np.bincount(text, minlength=n)), pa.array(np.bincount(text[listed], minlength=n)),
+                     pa.array(np.bincount(text[listed], gain[numbers[listed]], n).astype(float)),
+                     pa.array(np.bincount(text[cell >= 0], scores[cell[cell >= 0]], n).astype(float))], columns)
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums over the other words and pairs."""
         known = shared.value
         for batch in batches:
-            ids, pair, times, seen = (c.to_numpy() for c in batch.columns)
+            ids, key, other, times, seen, key_n, other_n = (c.to_numpy() for c in batch.columns)
             ids, place = np.unique(ids, return_inverse=True)
-            score = np.bincount(place, np.abs(times) * chance(known, pair, seen), len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(score)], ["doc_id", "score"])
+            times, n = np.abs(times), len(ids)
+            context, word = known.counts_of(key, other, key_n, other_n)
+            open_word = (key < 0) & (other >> NUMBER_BITS <= 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.nulls(n, pa.bool_()), pa.array(np.zeros(n, np.int64)),
+                 pa.array(np.bincount(place, times * (open_word & (word > 0)), n).astype(np.int64)),
+                 pa.array(np.bincount(place, times * np.where(open_word, base(word), 0), n).astype(float)),
+                 pa.array(np.bincount(place, times * chance(known, context, word, seen), n).astype(float))], columns)
 
-    summed = stored(source.mapInArrow(
-        sums, "doc_id bigint, held_out boolean, word bigint, n bigint, n_known bigint, base double, score double"),
-        "text_sums")
     columns = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"]
-    texts = summed.where("word is null").withColumnRenamed("n", "n_tokens").select(columns)
-    rare = (summed.where("word is not null").select("doc_id", "held_out", "word", F.col("n").alias("times"))
-            .join(counts, "word", "left")
-            .selectExpr("doc_id", "held_out", "0L n_tokens", "if(n is null, 0L, times) n_known",
-                        f"times * log10((coalesce(n, 0) + {smoothing}D) / {floor!r}D) base", "0D score"))
-    pairs = (events.where("doc_id is not null").select("doc_id", "pair", "n", "seen")
-             .mapInArrow(rest, "doc_id bigint, score double")
-             .selectExpr("doc_id", "cast(null as boolean) held_out", "0L n_tokens", "0L n_known", "0D base", "score"))
-    return (texts.unionByName(rare).unionByName(pairs).groupBy("doc_id")
+    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double"
+    pairs = events.where("doc_id is not null").select("doc_id", "key", "other", "n", "seen", "key_n", "other_n")
+    return (source.mapInArrow(sums, schema).unionByName(pairs.mapInArrow(rest, schema)).groupBy("doc_id")
             .agg(F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
                  F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
             .select("doc_id", "held_out", "n_tokens", "n_known",
                     F.lit(vocabulary.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score"))
 
 
-def _pair_events(source: DataFrame, shared) -> DataFrame:
-    """``(doc_id, pair, n, texts, seen)``: the word pairs of each text, how often it has them (negative
-    for held-out texts) and how often all training texts do.
+def _pair_events(source: DataFrame, shared, counts: DataFrame) -> DataFrame:
+    """``(doc_id, key, other, n, texts, seen, key_n, other_n)``: the word pairs of each text, how often it
+    has them (negative for held-out texts), how often all training texts do, and the counts of the
+    pair's words that are not listed.
 
     Pairs of two very frequent words have no ``doc_id``: their rows tell how many training texts
     have the pair ``n`` times.
@@ -224,33 +232,48 @@ def _pair_events(source: DataFrame, shared) -> DataFrame:
         def summed() -> pa.RecordBatch:
             keys, texts = np.unique(np.concatenate(held), return_counts=True)
             cell, times = keys >> 40, keys & (1 << 40) - 1
-            pair = cell >> HEAD_BITS << VOCABULARY_BITS | cell & (1 << HEAD_BITS) - 1
+            key = cell >> HEAD_BITS << NUMBER_BITS | cell & (1 << HEAD_BITS) - 1
             return pa.RecordBatch.from_arrays(
-                [pa.nulls(len(keys), pa.int64()), pa.array(pair), pa.array(times), pa.array(texts)],
-                ["doc_id", "pair", "n", "texts"])
+                [pa.nulls(len(keys), pa.int64()), pa.array(key), pa.array(np.zeros(len(keys), np.int64)),
+                 pa.array(times), pa.array(texts)], columns)
 
         for batch in batches:
             for row, block in blocks(batch.column(1)):
                 words, text = _tokens(block)
-                pair, cell = _pairs(known.numbers_of(words), text)
+                key, other, cell = _pairs(words, known.numbers_of(words), text)
                 out = batch.column(2).slice(row, block.n_texts).to_numpy(zero_copy_only=False).astype(bool)
-                common = (cell >= 0) & ~out[text]
-                _, cells, times = _per_text(cell[common], text[common])
-                held.append(cells << 40 | times)
-                size += len(cells)
+                common = np.flatnonzero((cell >= 0) & ~out[text])
+                first, times = _per_text(cell[common], text[common])
+                held.append(cell[common[first]] << 40 | times)
+                size += len(first)
                 if size >= FLUSH_WORDS:
                     yield summed()
                     held, size = [], 0
-                text, pair, times = _per_text(pair[cell < 0], text[cell < 0])
+                others = np.flatnonzero(cell < 0)
+                both = key[others] ^ mix(other[others]).view(np.int64)
+                first, times = _per_text(both, text[others])
+                first = others[first]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text + row)), pa.array(pair),
-                     pa.array(np.where(out[text], -times, times)), pa.array(np.ones(len(pair), np.int64))],
-                    ["doc_id", "pair", "n", "texts"])
+                    [batch.column(0).take(pa.array(text[first] + row)), pa.array(key[first]), pa.array(other[first]),
+                     pa.array(np.where(out[text[first]], -times, times)), pa.array(np.ones(len(first), np.int64))],
+                    columns)
         if held:
             yield summed()
 
-    seen = F.sum(F.greatest("n", F.lit(0)) * F.col("texts")).over(Window.partitionBy("pair"))
-    return source.mapInArrow(pairs, "doc_id bigint, pair bigint, n bigint, texts bigint").withColumn("seen", seen)
+    columns = ["doc_id", "key", "other", "n", "texts"]
+    trained = F.greatest("n", F.lit(0)) * F.col("texts")
+    # A word that is not listed is the key of all pairs that end in it, so these add up to its count.
+    ends = F.when(F.expr(f"other < {1 << NUMBER_BITS}"), trained).otherwise(0)
+    found = (source.mapInArrow(pairs, "doc_id bigint, key bigint, other bigint, n bigint, texts bigint")
+             .repartition("key").sortWithinPartitions("key", "other")
+             .withColumn("key_n", F.sum(ends).over(Window.partitionBy("key")))
+             .withColumn("seen", F.sum(trained).over(Window.partitionBy("key", "other"))))
+    found = stored(found, "word_pairs")
+    # Only pairs of two words that are not listed lack the count of their context.
+    contexts = counts.select(F.col("word").alias("other"), F.col("n").alias("other_n"))
+    unlisted = (found.where("other < 0").join(contexts, "other", "left")
+                .withColumn("other_n", F.coalesce("other_n", F.lit(0))))
+    return found.where("other >= 0").withColumn("other_n", F.lit(0)).unionByName(stored(unlisted, "unlisted_pairs"))
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -267,8 +290,9 @@ def _learn_weights(events: DataFrame, shared, steps: int = 100) -> np.ndarray:
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, sums = shared.value, np.zeros(64 * RATIO_BINS)
         for batch in batches:
-            pair, times, texts, seen = (c.to_numpy() for c in batch.columns)
-            context, after, single = known.estimates(pair, seen, times)
+            key, other, times, texts, seen, key_n, other_n = (c.to_numpy() for c in batch.columns)
+            context, word = known.counts_of(key, other, key_n, other_n)
+            after, single = known.estimates(context, word, seen, times)
             with np.errstate(divide="ignore"):
                 step = np.clip(np.round(4 * np.log2(after / single)) + RATIO_BINS // 2, 0, RATIO_BINS - 1)
             sums += np.bincount(_bucket(context) * RATIO_BINS + step.astype(np.int64), weights=times * texts,
@@ -276,8 +300,8 @@ def _learn_weights(events: DataFrame, shared, steps: int = 100) -> np.ndarray:
         filled = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(sums[filled])], ["cell", "n"])
 
-    found = (events.where("n > 0").select("pair", "n", "texts", "seen").mapInArrow(ratios, "cell bigint, n double")
-             .groupBy("cell").agg(F.sum("n").alias("n")).collect())
+    found = (events.where("n > 0").select("key", "other", "n", "texts", "seen", "key_n", "other_n")
+             .mapInArrow(ratios, "cell bigint, n double").groupBy("cell").agg(F.sum("n").alias("n")).collect())
     sums = np.zeros(64 * RATIO_BINS)
     for row in found:
         sums[row["cell"]] = row["n"]
@@ -289,4 +313,5 @@ def _learn_weights(events: DataFrame, shared, steps: int = 100) -> np.ndarray:
         share = weight[:, None] * ratio / (weight[:, None] * ratio + 1 - weight[:, None])
         weight = np.where(sums.sum(1) > 0, (sums * share).sum(1) / np.maximum(sums.sum(1), 1e-9), weight)
         weight = np.clip(weight, 1e-6, 1 - 1e-6)
+    weight[0] = 0  # a context that never occurs tells nothing
     return weight

@@ -154,6 +154,27 @@ def test_language_model_beats_single_words_on_held_out_texts(spark):
     assert sum(r.score for r in held) > 0.5 * sum(r.base_score for r in held)
 
 
+def test_scores_do_not_depend_on_which_words_are_listed(spark, monkeypatch):
+    rng = random.Random(4)
+    docs = _frame(spark, [(i, " ".join(rng.choices(WORDS[:80], range(80, 0, -1), k=30))) for i in range(60)]
+                  + [(60, "never seen " + WORDS[0] + " seen"), (61, None)])
+    whole = sorted(interpolated_lm.score_texts(docs, "doc_id % 10 = 0").collect())
+    for most in (20, 0):
+        monkeypatch.setattr(interpolated_lm, "LISTED", most)
+        some = sorted(interpolated_lm.score_texts(docs, "doc_id % 10 = 0").collect())
+        assert [r[:5] for r in some] == [r[:5] for r in whole]
+        assert np.allclose([r[5:] for r in some], [r[5:] for r in whole])
+
+
+def test_rare_word_pairs_count_in_a_large_vocabulary(spark):
+    n = 140_000  # more words than are listed, each twice
+    texts = [(10 * i + k, " ".join(f"r{j}" for j in range(1000 * i, 1000 * i + 1000)))
+             for i in range(n // 1000) for k in (1, 2)]
+    docs = _frame(spark, [*texts, (0, "r5 r6 r7 r8 r9"), (10, "r9 r7 r5 r8 r6")])
+    got = {r.doc_id: r.score for r in interpolated_lm.score_texts(docs, "doc_id % 10 = 0").where("held_out").collect()}
+    assert got[0] > got[10] + 3
+
+
 def test_page_language_from_markup_text_and_address(spark):
     docs = spark.createDataFrame([("en", "the cat and the dog " * 20), ("de", "der hund und die katze " * 20), (None, "x")],
                                  "lang string, text string")
