@@ -3,9 +3,10 @@
 Texts become templates: numbers, names and units turn into typed placeholders,
 all other words are taken without case and outer punctuation. Every run of
 ``WINDOW`` template words is hashed, and the windows of documents and benchmark
-items are joined on the hash. Matches at one alignment count only if their
+items are joined on the hash. Matches at one alignment count as far as their
 placeholders agree: wherever the item repeats a value, the document repeats
-one too. A document is contaminated by an item when such windows make up at
+one too. Where it has several for one, the most frequent counts, and windows with
+another are left out. A document is contaminated by an item when such windows make up at
 least ``min_share`` of the item's windows.
 
 Only windows whose bit is set in a bitmap of all benchmark windows leave the
@@ -118,6 +119,21 @@ def _bitmap(items: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
+def _agreeing(windows: str) -> str:
+    """The places of those ``windows(place, slots, doc_slots)`` whose placeholders agree.
+
+    The one-element arrays bind a value to a name, so that it is computed once.
+    """
+    slots = f"flatten(transform({windows}, w -> arrays_zip(w.slots, w.doc_slots)))"
+    votes = (f"transform(array({slots}), s -> transform(array_distinct(s), d -> "
+             "struct(d.slots as value, size(filter(s, o -> o = d)) as n, d.doc_slots as held)))[0]")
+    # Of each of the item's values, the votes that another one beats.
+    beaten = (f"transform(array({votes}), v -> transform(filter(v, a -> exists(v, b -> a.value = b.value"
+              " and (b.n > a.n or b.n = a.n and b.held > a.held))), a -> struct(a.value as slots, a.held as doc_slots)))[0]")
+    return (f"transform(array({beaten}), no -> transform(filter({windows}, w -> "
+            "not arrays_overlap(arrays_zip(w.slots, w.doc_slots), no)), w -> w.place))[0]")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """``(doc_id, item_id, share)`` for every document that holds a benchmark item."""
     items = template_windows(benchmark, "item_id")
@@ -125,10 +141,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
         F.col("id").alias("doc_id"), "key", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots"))
     pairs = held.join(items.withColumnRenamed("id", "item_id"), "key")
     aligned = (pairs.groupBy("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("shift"))
-               .agg(F.collect_set("place").alias("places"), F.max("n_windows").alias("n_windows"),
-                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "doc_slots")))).alias("slots")))
-    agrees = F.expr("size(slots) = size(array_distinct(slots.slots))")
-    return (aligned.where(agrees).groupBy("doc_id", "item_id")
+               .agg(F.collect_set(F.struct("place", "slots", "doc_slots")).alias("windows"),
+                    F.max("n_windows").alias("n_windows"))
+               .select("doc_id", "item_id", "n_windows", F.expr(_agreeing("windows")).alias("places")))
+    return (aligned.groupBy("doc_id", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
                  F.max("n_windows").alias("n_windows"))
             .select("doc_id", "item_id", (F.col("found") / F.col("n_windows")).alias("share"))

@@ -112,6 +112,16 @@ def test_changed_benchmark_questions_are_found(spark):
     assert decontamination.contaminated(docs.where("doc_id in (2, 3)"), benchmark).count() == 0
 
 
+def test_a_conflicting_value_leaves_out_only_its_windows(spark):
+    item = ("the old farmer sells 3 apples at the market near our small town and then gives away 3 pears "
+            "to all the children who wait there")
+    rows = [(1, item.replace("3 pears", "4 pears")), (2, item.replace("3 apples", "5 apples").replace("3 pears", "7 pears")),
+            (3, item)]
+    benchmark = spark.createDataFrame([(9, item)], "item_id long, text string")
+    got = {r.doc_id: r.share for r in decontamination.contaminated(_frame(spark, rows), benchmark).collect()}
+    assert got[3] == 1 and got[1] == got[2] and 0.5 < got[1] < 1
+
+
 def test_packing_is_gapless_and_gives_the_texts_back(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     packed = packing.pack(_frame(spark), ranks, max_tokens=128, with_ids=True)
