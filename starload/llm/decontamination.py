@@ -12,8 +12,10 @@ least ``min_share`` of the item's windows.
 Only windows whose bit is set in a bitmap of all benchmark windows leave the
 scan of the documents. The bitmap has a fixed size, whatever the benchmark's.
 
-Null and empty texts hold no windows; items of fewer than ``WINDOW`` words
-cannot be found. Rows with a null id are left out; rows that share an id count
+An item without a telling window, because it is short or mostly numbers and names,
+is one window as a whole and is found only with its own values.
+
+Null and empty texts hold no windows. Rows with a null id are left out; rows that share an id count
 as one text.
 """
 
@@ -78,9 +80,14 @@ def _template(block: Block, units: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return value, own, number | unit | name, text
 
 
-def template_windows(texts: DataFrame, id_column: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """Windows of the template of each text: ``id, key, place, slots, n_windows``; ``slots``
-    holds the hashed values that placeholders stand for. With a bitmap, only windows in it."""
+def template_windows(texts: DataFrame, id_column: str, bitmap: np.ndarray | None = None,
+                     lengths: list[int] | None = None) -> DataFrame:
+    """Windows of the template of each text: ``id, key, place, slots, n_windows, whole``; ``slots``
+    holds the hashed values that placeholders stand for. With a bitmap, only windows in it.
+
+    Runs of words with their own values follow, ``whole`` words long: all runs of the given
+    ``lengths``, or without these each text that has no telling window.
+    """
     units = _unit_hashes()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,20 +99,32 @@ def template_windows(texts: DataFrame, id_column: str, bitmap: np.ndarray | None
                 told = literals[first + WINDOW] - literals[first] >= MIN_LITERALS if len(first) else first > 0
                 keys, first = keys[told], first[told]
                 counted = np.bincount(text[first], minlength=block.n_texts)
+                n_words = np.bincount(text, minlength=block.n_texts)
+                untold = (counted == 0) & (n_words > 0)
+                runs = [(keys, first, np.zeros(len(keys), np.int64))]
+                for length in np.unique(n_words[untold]) if lengths is None else lengths:
+                    keys, first = windows(own, text, int(length))
+                    if lengths is None:
+                        only = (untold & (n_words == length))[text[first]]
+                        keys, first = keys[only], first[only]
+                    runs.append((keys, first, np.full(len(keys), length)))
+                keys, first, whole = (np.concatenate(c) for c in zip(*runs, strict=True))
                 if bitmap is not None:
                     bit = keys >> np.uint64(64 - BITMAP_BITS)
                     hit = (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-                    keys, first = keys[hit], first[hit]
+                    keys, first, whole = keys[hit], first[hit], whole[hit]
                 of = text[first]
                 begins = np.searchsorted(text, np.arange(block.n_texts))
-                slots = [own[a:a + WINDOW][slot[a:a + WINDOW]].view(np.int64) for a in first]
+                ends = np.where(whole > 0, first, first + WINDOW)
+                slots = [own[a:b][slot[a:b]].view(np.int64) for a, b in zip(first, ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(of + row)), pa.array(keys.view(np.int64)),
-                     pa.array(first - begins[of]), pa.array(slots, pa.list_(pa.int64())), pa.array(counted[of])],
-                    ["id", "key", "place", "slots", "n_windows"])
+                     pa.array(first - begins[of]), pa.array(slots, pa.list_(pa.int64())), pa.array(np.maximum(counted, 1)[of]),
+                     pa.array(whole)],
+                    ["id", "key", "place", "slots", "n_windows", "whole"])
 
     return (texts.where(f"{id_column} is not null").selectExpr(f"cast({id_column} as bigint) id", "text")
-            .mapInArrow(find, "id bigint, key bigint, place bigint, slots array<bigint>, n_windows bigint"))
+            .mapInArrow(find, "id bigint, key bigint, place bigint, slots array<bigint>, n_windows bigint, whole bigint"))
 
 
 def _bitmap(items: DataFrame) -> np.ndarray:
@@ -137,7 +156,8 @@ def _agreeing(windows: str) -> str:
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """``(doc_id, item_id, share)`` for every document that holds a benchmark item."""
     items = template_windows(benchmark, "item_id")
-    held = template_windows(docs, "doc_id", _bitmap(items)).select(
+    lengths = [row["whole"] for row in items.where("whole > 0").select("whole").distinct().collect()]
+    held = template_windows(docs, "doc_id", _bitmap(items), lengths).select(
         F.col("id").alias("doc_id"), "key", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots"))
     pairs = held.join(items.withColumnRenamed("id", "item_id"), "key")
     aligned = (pairs.groupBy("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("shift"))

@@ -122,6 +122,15 @@ def test_a_conflicting_value_leaves_out_only_its_windows(spark):
     assert got[3] == 1 and got[1] == got[2] and 0.5 < got[1] < 1
 
 
+def test_items_without_a_telling_window_are_found_as_a_whole(spark):
+    items = [(1, "Solve 3x = 12."), (2, "Add 17 25 31 44 58 62"), (3, "Why?"), (4, " "), (5, None)]
+    rows = [(1, "first solve 3x = 12. then rest"), (2, "solve 3x = 15."), (3, "now add 17 25 31 44 58 62"),
+            (4, "add 17 25 31 44 58 63"), (5, "but why"), (6, ""), (7, "3x = 12.")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.contaminated(_frame(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in got) == [(1, 1, 1.0), (3, 2, 1.0), (5, 3, 1.0)]
+
+
 def test_packing_is_gapless_and_gives_the_texts_back(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     packed = packing.pack(_frame(spark), ranks, max_tokens=128, with_ids=True)
