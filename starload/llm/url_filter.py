@@ -39,19 +39,26 @@ def _rule_of(host, path, rules: dict[str, str]):
     return fitting
 
 
-def _spread(edges: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
+def _spread(edges: DataFrame, seeds: DataFrame, tolerance: float, damping: float) -> DataFrame:
     """``(host, score)``: personalised PageRank from ``seeds(host, seed)`` over
-    ``edges(src, dst, share)``, scaled so that a full seed alone scores 1."""
+    ``edges(src, dst, share)``, scaled so that a full seed alone scores 1.
+
+    Scores only grow from step to step, so the growth of their sum is the summed change; the steps
+    end when it is below ``tolerance``.
+    """
     score = seeds.where("seed > 0").withColumnRenamed("seed", "score")
-    for _ in range(steps):
+    total, change = score.agg(F.sum("score")).first()[0] or 0.0, tolerance
+    while change >= tolerance:
         passed = (edges.join(score.withColumnRenamed("host", "src"), "src")
                   .groupBy(F.col("dst").alias("host")).agg((F.sum(F.col("share") * F.col("score")) * damping).alias("score")))
         score = stored(passed.unionByName(seeds.where("seed > 0").select("host", F.col("seed").alias("score")))
                        .groupBy("host").agg(F.sum("score").alias("score")), "host_scores")
+        before, total = total, score.agg(F.sum("score")).first()[0] or 0.0
+        change = total - before
     return score
 
 
-def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, steps: int = 8, damping: float = 0.85,
+def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, tolerance: float = 1e-3, damping: float = 0.85,
                 margin: float = 2.0) -> DataFrame:
     """``(page_id, host, path, rule, verdict, trust, distrust)`` for every row of ``pages(page_id, url, html)``.
 
@@ -81,8 +88,8 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, steps: int = 8,
     distrust = hosts.select("host", (F.col("blocked") / F.col("n")).alias("seed"))
     if links.limit(1).count():
         back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
-        trust = _spread(shares(links), trust, steps, damping)
-        distrust = _spread(shares(back), distrust, steps, damping)
+        trust = _spread(shares(links), trust, tolerance, damping)
+        distrust = _spread(shares(back), distrust, tolerance, damping)
         scores = (hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
                   .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").na.fill(0.0))
     else:

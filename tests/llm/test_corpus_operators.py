@@ -216,6 +216,20 @@ def test_url_rules_and_link_trust(spark):
     assert got[5][3] == "block" and got[6][2:] == ("net/", "block") and got[7][3] == "allow"
 
 
+def test_distrust_adds_up_over_long_paths(spark):
+    def page(i, host, *targets):
+        return i, f"http://{host}/", "".join(f'<a href="http://{t}/">x</a>' for t in targets)
+
+    chains = [[f"c{k}s{i}.info" for i in range(8)] + [f"bad{k}.net"] for k in range(4)]
+    hops = [(host, target) for chain in chains for host, target in itertools.pairwise(chain)]
+    pages = [page(0, "far.info", *(chain[0] for chain in chains))]
+    pages += [page(i, *hop) for i, hop in enumerate(hops, 1)]
+    pages += [page(100 + k, chain[-1]) for k, chain in enumerate(chains)]
+    got = {r.page_id: r for r in url_filter.judge_pages(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[0].verdict == "block" and got[0].distrust == pytest.approx(4 * 0.85 ** 9)
+
+
 def test_licences_are_found_in_running_text(spark):
     text = "some words before it. Licensed under the Apache License, Version 2.0. and more words"
     docs = _frame(spark, [(1, text), (2, "the licence of the poet"), (3, None), (4, "")])
