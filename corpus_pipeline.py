@@ -27,9 +27,7 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = similarity_join.similarity_components(docs, shingle=5, percent=80)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(copies, "near_copies"), "doc_id", "left_anti").select(docs.columns)
+    return similarity_join.drop_near_copies(docs, shingle=5, percent=80)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.text_blocks import Block, blocks, mix, windows
@@ -214,12 +214,8 @@ def _sets(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("text").mapInArrow(tokens, "node bigint, tokens array<bigint>")
 
 
-def similarity_components(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every document with an id.
-
-    Documents link when their sets share at least ``percent`` in a hundred of the tokens
-    that either has; ``component_id`` is the smallest id that links lead to.
-    """
+def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``(doc_id, node, size, component)`` for every document with an id."""
     indexed = stored(indexed_sets(docs, shingle, percent), "indexed_sets")
     # Most keys belong to one node. Only the others' entries are worth moving.
     several = (indexed.select("node", F.explode("entries.key").alias("key"))
@@ -275,8 +271,17 @@ def similarity_components(docs: DataFrame, shingle: int = 5, percent: int = 80)
             .join(member.select(F.col("node").alias("b"), F.col("profile").alias("y")), "y")
             .select("a", "b").distinct())
     labels = link_components(found.unionByName(links(rest)))
-    grouped = (indexed.select("doc_id", "node", "size").join(labels, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
+    return (indexed.select("doc_id", "node", "size").join(labels, "node", "left")
+            .select("doc_id", "node", "size", F.coalesce("component", "node").alias("component")))
+
+
+def similarity_components(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every document with an id.
+
+    Documents link when their sets share at least ``percent`` in a hundred of the tokens
+    that either has; ``component_id`` is the smallest id that links lead to.
+    """
+    grouped = _grouped(docs, shingle, percent)
     # Sets without tokens are equal but link with nothing. Written first, the smallest ids have a
     # shuffle of their own or are broadcast, so that the join can split a component with very many rows.
     smallest = stored(grouped.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")),
@@ -284,3 +289,40 @@ def similarity_components(docs: DataFrame, shingle: int = 5, percent: int = 80)
     return (grouped.join(smallest, "component", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.expr("if(size = 0, doc_id, component_id)").alias("component_id")))
+
+
+def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without all but one of each component: of its smallest id, one row stays.
+
+    Rows without tokens or without an id all stay. An id usually stands for one row, or all its rows
+    stay or go; only of the other ids are rows told apart by their token sets.
+    """
+    grouped = stored(_grouped(docs, shingle, percent), "grouped_documents")
+    first = stored(grouped.where("size > 0").groupBy("component")
+                   .agg(F.min(F.struct("doc_id", "node")).alias("first")).select("first.*"), "first_documents")
+    # An id's rows that may stay: those without tokens, and one for each component that it is the first of.
+    firsts = first.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_first"))
+    ids = (grouped.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("size") == 0).alias("n_blank"))
+           .join(firsts, "doc_id", "left").withColumn("n_kept", F.expr("n_blank + coalesce(n_first, 0)")))
+    touched = stored(ids.where("n_kept < n").select("doc_id", "n_kept"), "ids_with_copies")
+    whole = docs.join(touched.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    partly = touched.where("n_kept > 0").select("doc_id")
+    if not partly.limit(1).count():
+        return whole
+
+    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in blocks(batch.column(1)):
+                tokens, begins = token_sets(block, shingle)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, block.n_texts), pa.array(_set_hashes(tokens, begins)),
+                     pa.array(np.diff(begins))], ["row", "node", "size"])
+
+    rows = docs.join(partly, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"), "text")
+    row_type = rows.schema["row"].dataType.simpleString()
+    told = (rows.mapInArrow(nodes, f"row {row_type}, node bigint, size bigint")
+            .withColumn("doc_id", F.col("row.doc_id").cast("bigint")))
+    order = Window.partitionBy("doc_id", "node").orderBy("row.text")
+    one_each = (told.where("size > 0").join(first, ["doc_id", "node"], "left_semi")
+                .withColumn("place", F.row_number().over(order)).where("place = 1"))
+    return whole.unionByName(one_each.select("row.*")).unionByName(told.where("size = 0").select("row.*"))

@@ -71,6 +71,17 @@ def test_similar_groups(spark, shingle, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    a, b, c = (" ".join(WORDS[k:k + 60]) for k in (0, 100, 200))
+    rows = [(1, a), (2, a + " more"), (2, b), (3, c), (3, c), (3, c.upper()), (4, None), (4, ""), (4, a), (5, b), (None, a)]
+    kept = similarity_join.drop_near_copies(_frame(spark, rows))
+    assert kept.columns == _frame(spark).columns
+    got = sorted(((r.doc_id, (r.text or "").lower()) for r in kept.collect()), key=str)
+    assert got == sorted([(1, a), (2, b), (3, c), (4, ""), (4, ""), (None, a)], key=str)
+    unique = similarity_join.drop_near_copies(_frame(spark, [(1, a), (2, a), (3, b)]))
+    assert sorted(r.doc_id for r in unique.collect()) == [1, 3]
+
+
 def test_shared_lines_stay_in_the_largest_document(spark):
     docs = _frame(spark)
     got = line_index.drop_repeated_lines(docs, line_index.insert(docs)).collect()
