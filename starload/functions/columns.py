@@ -6,6 +6,9 @@ generation and never calls Python per row.
 
 from __future__ import annotations
 
+import functools
+import sys
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -46,6 +49,12 @@ def days_since_1960(c: ColumnOrName) -> Column:
     return F.timestamp_add("SECOND", seconds, F.lit(EPOCH_1960).cast("timestamp_ntz"))
 
 
+def date_since_1960(c: ColumnOrName) -> Column:
+    """1960-01-01 plus the whole part of ``c`` in days, as a date; null for null, NaN and absurd counts."""
+    x = _col(c)
+    return F.date_add(F.lit(EPOCH_1960).cast("date"), F.when(F.abs(x) < MAX_ABS_DAYS, x).try_cast("int"))
+
+
 def _eight_digit_date(x: Column, year_at: int, month_at: int, day_at: int) -> Column:
     """A date from eight digits with year, month and day at the given positions;
     null unless the text is exactly eight digits naming a real calendar date.
@@ -144,3 +153,20 @@ def int_code(c: ColumnOrName) -> Column:
     """A code written as a whole number, as an int; null for anything else."""
     x = _col(c)
     return F.when(x.rlike("^[+-]?[0-9]+$"), x.try_cast("int"))
+
+
+@functools.cache
+def _accented_letters() -> tuple[str, str]:
+    """Every letter written as a base letter with marks, and the base letters in the same order."""
+    bases = {chr(i): unicodedata.normalize("NFD", chr(i))[0] for i in range(0xC0, sys.maxunicode + 1)
+             if unicodedata.decomposition(chr(i)) and unicodedata.category(chr(i)) in ("Ll", "Lu")
+             and all(unicodedata.combining(m) for m in unicodedata.normalize("NFD", chr(i))[1:])
+             and not unicodedata.decomposition(chr(i)).startswith("<")}
+    return "".join(bases), "".join(bases.values())
+
+
+def comparable_name(c: ColumnOrName) -> Column:
+    """A name for comparison: trimmed, inner white space as one space, lower-case, without accents."""
+    accented, plain = _accented_letters()
+    x = F.lower(F.btrim(collapse_whitespace(c), F.lit(" ")))
+    return F.regexp_replace(F.translate(x, accented, plain), r"\p{Mn}", "")

@@ -19,6 +19,11 @@ table as it was, and repeating it then gives the full result; nothing that a lis
 names is ever changed. Folders that no list needs any more stay until the owner of
 the storage removes them. One merge may run at a time.
 
+A table can keep ``Totals``: sums of a column by group, such as a dashboard's
+counts. A merge updates them from the rows it inserts and replaces, without
+reading the rest of the table, and publishes them in the same list as the rows,
+so that a reader never finds the two out of step.
+
 Daily arrivals fall into a few recent months, so a daily merge rewrites a few
 buckets instead of the whole history. Keeping the smallest record id is
 commutative and idempotent: merges may arrive in any order, and repeating
@@ -30,7 +35,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,42 +61,65 @@ class MergeResult:
     replaced: int
 
 
+@dataclass(frozen=True)
+class Totals:
+    """Sums of ``measure`` by ``groups`` that a table keeps current; null is a group of its own.
+
+    Each group also counts its table rows, so that one without rows can be dropped.
+    """
+    name: str
+    groups: tuple[str, ...]
+    measure: str
+
+    def of(self, rows: DataFrame, sign: int = 1) -> DataFrame:
+        """The groups of ``rows`` with ``total`` and ``n_rows``, negative for rows that leave the table."""
+        return rows.groupBy(*self.groups).agg((F.sum(self.measure) * sign).cast("bigint").alias("total"),
+                                              (F.count(F.lit(1)) * sign).alias("n_rows"))
+
+    def add(self, parts: DataFrame) -> DataFrame:
+        """Totals of the same groups added up, without groups that have no row left."""
+        return (parts.groupBy(*self.groups).agg(F.sum("total").alias("total"), F.sum("n_rows").alias("n_rows"))
+                .where("n_rows > 0"))
+
+
 class KeyedTable:
     """A Parquet table of rows unique on ``key``, stored in stable buckets."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  key: str = "admission_number", order: str = "cicid",
-                 bucket_of: Callable[[], Column] = arrival_month):
+                 bucket_of: Callable[[], Column] = arrival_month, totals: Sequence[Totals] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = key
         self.order = order
         self.bucket_of = bucket_of
+        self.totals = {t.name: t for t in totals}
 
     def _files(self, path: str):
         """Hadoop's file system for ``path``, and the path in its terms."""
         hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _newest(self) -> tuple[int, dict[str, str]]:
-        """Number and content of the newest list: the version folder of each bucket."""
+    def _newest(self) -> tuple[int, dict[str, str], dict[str, str]]:
+        """Number and content of the newest list: the version folders of buckets and of totals."""
         fs, lists = self._files(os.path.join(self.path, LISTS))
         names = [f.getPath().getName() for f in fs.listStatus(lists)] if fs.exists(lists) else []
         number = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
         if not number:
-            return 0, {}
+            return 0, {}, {}
         stream = fs.open(self._files(os.path.join(self.path, LISTS, f"{number}.json"))[1])
         try:
-            return number, json.loads(bytes(stream.readAllBytes()))
+            content = json.loads(bytes(stream.readAllBytes()))
+            return number, content["buckets"], content["totals"]
         finally:
             stream.close()
 
-    def _publish(self, number: int, folders: dict[str, str]) -> None:
-        """Make ``folders`` the table's content by renaming one finished file."""
+    def _publish(self, number: int, folders: dict[str, str], totals: dict[str, str]) -> None:
+        """Make these folders the table's content by renaming one finished file."""
         fs, draft = self._files(os.path.join(self.path, LISTS, f"{uuid.uuid4().hex}.tmp"))
         stream = fs.create(draft)
-        stream.write(bytearray(json.dumps(folders, sort_keys=True).encode()))
+        stream.write(bytearray(json.dumps({"buckets": folders, "totals": totals}, sort_keys=True).encode()))
         stream.close()
         target = self._files(os.path.join(self.path, LISTS, f"{number}.json"))[1]
         if fs.exists(target) or not fs.rename(draft, target):
@@ -110,10 +138,22 @@ class KeyedTable:
         """The table's rows without the bucket column; a table without merges is empty."""
         return self._stored(self._newest()[1]).select(*self.schema.fieldNames())
 
+    def read_totals(self, name: str) -> DataFrame:
+        """The groups of totals ``name`` with ``total`` and ``n_rows``, as of the newest merge."""
+        _, folders, totals = self._newest()
+        return self._stored_totals(self.totals[name], folders, totals)
+
+    def _stored_totals(self, kept: Totals, folders: dict[str, str], totals: dict[str, str]) -> DataFrame:
+        if kept.name not in totals:  # kept from now on: add up what the table holds
+            return kept.of(self._stored(folders))
+        fields = [self.schema[c] for c in kept.groups]
+        schema = T.StructType([*fields, T.StructField("total", T.LongType()), T.StructField("n_rows", T.LongType())])
+        return self.spark.read.schema(schema).parquet(os.path.join(self.path, totals[kept.name]))
+
     def merge(self, rows: DataFrame) -> MergeResult:
         """Merge ``rows`` (table columns) and return how many keys were inserted
         and how many stored rows were replaced by a smaller record id."""
-        number, folders = self._newest()
+        number, folders, totals = self._newest()
         first = stored(keep_first_per_key(rows.select(*self.schema.fieldNames()), self.key,
                                           [F.col(self.order).asc()]), "merge_rows")
         looked_up = stored(self.look_up(first, self._stored(folders)), "merge_lookup")
@@ -124,15 +164,23 @@ class KeyedTable:
                       .agg(F.count_if(inserted).alias("inserted"), F.count_if(replaced).alias("replaced"))
                       .collect())
         if per_bucket:
-            changes = looked_up.where(inserted | replaced).drop("_old", "_old_bucket")
+            changes = looked_up.where(inserted | replaced)
             touched = {r[BUCKET]: folders[r[BUCKET]] for r in per_bucket if r[BUCKET] in folders}
             before, new = self._stored(touched), changes.select(F.col(self.key).alias("_key"))
             kept = before.join(new, before[self.key].eqNullSafe(new["_key"]), "left_anti")
             version = f"version={uuid.uuid4().hex}"
             # Ranges of bucket and record id give each bucket few files and split a large one.
-            (kept.unionByName(changes).repartitionByRange(BUCKET, self.order)
+            (kept.unionByName(changes.drop("_old", "_old_bucket")).repartitionByRange(BUCKET, self.order)
              .write.partitionBy(BUCKET).parquet(os.path.join(self.path, version)))
-            self._publish(number + 1, folders | {r[BUCKET]: version for r in per_bucket})
+            left = before.join(changes.where("_old is not null").select(F.col(self.key).alias("_key")),
+                               F.col(self.key) == F.col("_key"), "left_semi")
+            updated = {}
+            for kept_totals in self.totals.values():
+                parts = (self._stored_totals(kept_totals, folders, totals)
+                         .unionByName(kept_totals.of(changes)).unionByName(kept_totals.of(left, -1)))
+                updated[kept_totals.name] = f"totals={kept_totals.name}-{uuid.uuid4().hex}"
+                kept_totals.add(parts).write.parquet(os.path.join(self.path, updated[kept_totals.name]))
+            self._publish(number + 1, folders | {r[BUCKET]: version for r in per_bucket}, totals | updated)
         return MergeResult(sum(r["inserted"] for r in per_bucket), sum(r["replaced"] for r in per_bucket))
 
     def look_up(self, first: DataFrame, before: DataFrame) -> DataFrame:

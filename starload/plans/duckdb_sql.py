@@ -520,3 +520,74 @@ OVERSTAY_RATE_BY_VISA_TYPE_SQL = f"""with {FACT}, due as (
 select visa_type, count(*)::bigint as due, count(*) filter (where over)::bigint as overstayed,
   (count(*) filter (where over) / count(*))::double as overstay_share
 from due group by visa_type"""
+
+# Records that change what is on file for their admission, in filing order.
+ADMISSION_HISTORY_SQL = f"""with daily as (
+  select {_int('admnum', 'bigint')} as admission_number, {_ymd('dtadfile')} as valid_from,
+         date '1960-01-01' + {_int('depdate')} as departure_date, dtaddto as admitted_until
+  from (select distinct * from arrivals_raw)
+  qualify row_number() over (partition by admission_number, valid_from order by cicid desc) = 1
+), compared as (
+  select *, lag(departure_date) over w as old_departure, lag(admitted_until) over w as old_until, row_number() over w as n
+  from daily window w as (partition by admission_number order by valid_from nulls first)
+)
+select admission_number, valid_from, lead(valid_from) over w as valid_to, departure_date, admitted_until,
+       row_number() over w = count(*) over (partition by admission_number) as is_current
+from compared
+where n = 1 or departure_date is distinct from old_departure or admitted_until is distinct from old_until
+window w as (partition by admission_number order by valid_from nulls first)"""
+
+DAILY_DELIVERY_CHECKS_SQL = f"""with records as (
+  select distinct cicid, admnum, {_ymd('dtadfile')} as day from arrivals_raw
+), days as (
+  select unnest(generate_series(min(day), max(day), interval 1 day))::date as day from records
+), counts as (
+  select d.day, count(r.cicid) as records, count(distinct r.admnum) as admissions
+  from days d left join records r on r.day = d.day group by d.day
+)
+select day as filing_day, 'non_empty' as check_name, records as observed, 1 as expected, records >= 1 as passed from counts
+union all select day, 'unique', admissions, records, admissions = records from counts
+union all select null, 'dated', count(day), count(*), count(day) = count(*) from records"""
+
+# Every day compared with every stay.
+VISITORS_PRESENT_BY_DAY_SQL = f"""with {FACT}, {LABELS}, {STATE_NAMES}, stays as (
+  select arrival_date::date as first, departure_date::date as gone, count,
+         coalesce((select min(code) from state_names s where s.code = address), '99') as state_code from fact
+), days as (
+  select unnest(generate_series((select min(first) from stays), date '2017-03-01', interval 1 day))::date as day
+)
+select day, state_code, sum(count)::bigint as present, coalesce(sum(count) filter (gone is null), 0)::bigint as no_departure
+from days join stays on day between first and coalesce(gone, date '2017-03-01')
+group by day, state_code"""
+
+MATCH_PORTS_TO_CITIES_SQL = f"""with {LABELS}, ports as (
+  select upper(code) as port_code, regexp_replace(label, ',[^,]*$', '') as port_city,
+         case when contains(label, ',') then trim(upper(regexp_extract(label, ',([^,]*)$', 1))) end as port_state
+  from pairs where field = 'i94port'
+  qualify row_number() over (partition by upper(code) order by file_name desc, line_no desc) = 1
+), cities as (
+  select trim(city) as city, state_code, max(total_population)::bigint as population from city_demographics group by all
+), near as (
+  select port_code, city, population,
+         lower(strip_accents(regexp_replace(trim(port_city), '\\s+', ' ', 'g'))) as a,
+         lower(strip_accents(regexp_replace(city, '\\s+', ' ', 'g'))) as b, levenshtein(a, b) as edits
+  from ports join cities on state_code = port_state
+  where 5 * levenshtein(a, b) <= greatest(length(a), length(b))
+  qualify row_number() over (partition by port_code order by edits, city) = 1
+)
+select port_code, port_city, port_state, city, edits, population from ports left join near using (port_code)"""
+
+# Every airport compared with all others in a belt of nearby latitudes.
+AIRPORTS_NEARBY_SQL = """with places as (
+  select ident, type, try_cast(trim(split_part(coordinates, ',', 1)) as double) as x,
+         try_cast(trim(split_part(coordinates, ',', 2)) as double) as y
+  from airport_list where len(string_split(coordinates, ',')) = 2
+), valid as (
+  select * from places where x between -180 and 180 and y between -90 and 90
+), pairs as (
+  select a.ident, b.ident as nearby, b.type as nearby_type,
+         2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.y - a.y) / 2), 2)
+           + cos(radians(a.y)) * cos(radians(b.y)) * pow(sin(radians(b.x - a.x) / 2), 2)))) as distance_km
+  from valid a join valid b on b.y between a.y - 1 and a.y + 1 and a.ident <> b.ident
+)
+select * from pairs where distance_km <= 100"""

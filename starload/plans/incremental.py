@@ -4,6 +4,10 @@
 history at once: the result and the counts of each day's run follow from each
 admission number's smallest record id per filing day, so the raw records are
 merged once instead of once per day.
+
+The table can also keep the dashboard's visa profile: each merge adds the rows it
+inserts to their combinations and takes those it replaces out of theirs. Rows and
+profile are published together, so a run that fails leaves both as they were.
 """
 
 from __future__ import annotations
@@ -16,18 +20,22 @@ from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.functions import columns as C
-from starload.operators.merge import KeyedTable, MergeResult
+from starload.operators.merge import KeyedTable, MergeResult, Totals
 from starload.operators.transforms import filter_length, to_fact
-from starload.plans.inputs import raw_arrivals
+from starload.plans.analytics import PROFILE_ATTRIBUTES, CodeLists, with_nationality
+from starload.plans.inputs import pairs, raw_arrivals
 from starload.session import run_dir
 
 log = logging.getLogger(__name__)
 
+# Counted by citizenship code, so that a renamed country needs no recount.
+VISA_PROFILE = Totals("visa_profile", ("visa_type", "gender", "port", "citizenship", "month"), "count")
+
 
-def filing_days(raw: DataFrame) -> list[str]:
-    """Distinct filing days in ascending order (one small aggregate)."""
-    return [r[0] for r in raw.where(F.col("dtadfile").isNotNull()).select("dtadfile").distinct()
-            .orderBy("dtadfile").collect()]
+def filing_days(raw: DataFrame, last: int = 1000) -> list[str]:
+    """The ``last`` distinct filing days in ascending order."""
+    days = raw.where(F.col("dtadfile").isNotNull()).select("dtadfile").distinct()
+    return [r[0] for r in days.orderBy(F.desc("dtadfile")).limit(last).collect()][::-1]
 
 
 def run_daily(table: KeyedTable, raw: DataFrame, day: str, first_day: bool = False) -> MergeResult:
@@ -80,3 +88,26 @@ def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(spark, os.path.join(root, "immigrations"), schemas.IMMIGRATIONS)
     backfill(table, raw_arrivals(spark, data_dir), os.path.join(root, "merge_log"))
     return table.read()
+
+
+def stored_visa_profile(table: KeyedTable, lists: CodeLists) -> DataFrame:
+    """The visa profile that ``table`` keeps: admissions by class of admission, gender, port,
+    nationality and month."""
+    return (with_nationality(table.read_totals(VISA_PROFILE.name), lists).groupBy(*PROFILE_ATTRIBUTES)
+            .agg(F.sum("total").alias("arrivals")))
+
+
+def refresh_visa_profile(spark: SparkSession, data_dir: str, daily: int = 5) -> DataFrame:
+    """The stored visa profile after the runs of every filing day.
+
+    One merge catches up with the history; the last ``daily`` filing days then have runs of their own.
+    """
+    raw = raw_arrivals(spark, data_dir)
+    table = KeyedTable(spark, os.path.join(run_dir(spark, "refresh_visa_profile"), "immigrations"),
+                       schemas.IMMIGRATIONS, totals=[VISA_PROFILE])
+    days = filing_days(raw, daily)
+    history = raw.where(F.col("dtadfile").isNull() | (F.col("dtadfile") < days[0])) if days else raw
+    table.merge(to_fact(filter_length(history, "dtaddto", 8)))
+    for day in days:
+        run_daily(table, raw, day)
+    return stored_visa_profile(table, CodeLists(pairs(spark, data_dir)))

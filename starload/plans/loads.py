@@ -19,15 +19,16 @@ log = logging.getLogger(__name__)
 
 def load_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the lookups to CSV files, load the five lookup tables from them and
-    check each table's id for repeats; failed checks are logged, since repeated
-    codes are loaded as they come."""
+    check each table's id for repeats. Every verdict is written beside the tables and
+    logged; none stops the load, since repeated codes are loaded as they come."""
     root = run_dir(spark, "load_lookups")
     tables = PathTables(spark, root)
     lookups = star.label_lookups(spark, label_files(spark, data_dir), os.path.join(root, "code_lists"))
     loaded = star.load_lookup_tables(spark, lookups, tables)
-    for row in star.lookup_key_checks(tables).where("not passed").collect():
-        log.warning("lookup table %s: %s has %d distinct values in %d rows",
-                    row.table_name, row.column_name, row.observed, row.expected)
+    for row in star.lookup_key_checks(tables).collect():
+        log.log(logging.INFO if row.passed else logging.WARNING,
+                "lookup table %s: %s has %d distinct values in %d rows, passed %s",
+                row.table_name, row.column_name, row.observed, row.expected, row.passed)
     return loaded
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.operators import quality
+from starload.operators.codelists import COUNTRY_FIELD, label_dictionary
 from starload.operators.transforms import first_rows, sample_exact, surrogate_key
 from starload.plans.arrivals import load_fact
 from starload.plans.labels import write_code_lists
@@ -85,19 +86,28 @@ def load_lookup_tables(spark: SparkSession, lookups: DataFrame, tables: PathTabl
 
 
 def lookup_key_checks(tables: PathTables) -> DataFrame:
-    """Uniqueness of each lookup table's id."""
+    """Uniqueness of each lookup table's id, one verdict per table, written to ``_lookup_report``
+    beside the tables. ``quality.raise_on_failure`` fails a run on it."""
     frames = {table: tables.read(table) for _, table, _, _ in LOOKUP_TABLES}
-    return quality.check_unique(frames, {table: (id_col,) for _, table, id_col, _ in LOOKUP_TABLES})
+    path = os.path.join(tables.root, "_lookup_report")
+    (quality.check_unique(frames, {table: (id_col,) for _, table, id_col, _ in LOOKUP_TABLES})
+     .write.mode("overwrite").parquet(path))
+    return tables.spark.read.parquet(path)
 
 
-def load_cities(spark: SparkSession, demographics_rows: DataFrame, tables: PathTables) -> DataFrame:
+def load_cities(spark: SparkSession, demographics_rows: DataFrame, tables: PathTables,
+                check: bool = True) -> DataFrame:
     """Reset and load ``cities``: distinct (state_code, state, city), numbered from 0
-    in that order, strings by code point and nulls first."""
+    in that order, strings by code point and nulls first. Repeated ids fail the load,
+    unless the caller checks them."""
     tables.reset("cities")
     distinct = demographics_rows.select("state_code", "state", F.col("city").alias("name")).distinct()
     keyed = surrogate_key(distinct, ["state_code", "state", "name"], "city_id")
     tables.append("cities", keyed)
-    return tables.read("cities")
+    loaded = tables.read("cities")
+    if check:
+        quality.raise_on_failure(quality.check_unique({"cities": loaded}, {"cities": ("city_id",)}), "city key check")
+    return loaded
 
 
 # Key columns checked for uniqueness after a full refresh.
@@ -120,7 +130,7 @@ def build_star(spark: SparkSession, raw_path: str, demographics_csv: str, airpor
     load_fact(spark, read_raw_arrivals(spark, raw_path), tables, check=False)
     demo = load_demographics_csv(spark, demographics_csv, tables)
     load_airports_csv(spark, airports_csv, tables, check=False)
-    load_cities(spark, demo, tables)
+    load_cities(spark, demo, tables, check=False)
     lookups = write_code_lists(spark, label_files, os.path.join(root, "code_lists"))
     load_lookup_tables(spark, lookups, tables)
     report_path = os.path.join(root, "_checks_report")
@@ -233,3 +243,32 @@ def load_from_query(spark: SparkSession, tables: PathTables, table: str, select_
         tables.reset(table)
     tables.append(table, rows)
     return tables.read(table)
+
+
+def data_dictionary(tables: PathTables, label_files: DataFrame) -> DataFrame:
+    """One row per column of the star tables: type, origin, meaning and number of nulls.
+
+    What a column holds is said by the label files where they describe its raw field (the
+    first description by file and line), otherwise by ``schemas.ORIGINS``.
+    """
+    described = (label_dictionary(label_files).where("description <> ''").groupBy("field")
+                 .agg(F.min_by("description", F.struct("file_name", "line_no")).alias("_described")))
+    columns = []
+    for name in schemas.STAR_TABLES:
+        spec = schemas.spec(name)
+        nulls = tables.read(name).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.columns])
+        rows = []
+        for f in spec.schema.fields:
+            source, field, meaning = schemas.ORIGINS[name][f.name]
+            rows.append(F.struct(
+                F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"), F.lit(source).alias("source_table"),
+                F.lit(field).cast("string").alias("source_field"), F.lit(meaning).alias("_meaning"),
+                F.col(f.name).alias("null_rows")))
+        columns.append(nulls.select(F.inline(F.array(*rows))))
+    # Citizenship and residence share one list of codes, described under both names.
+    field = F.when(F.col("source_field").isin("i94cit", "i94res"), COUNTRY_FIELD).otherwise(F.col("source_field"))
+    fact = F.col("table_name") == "immigrations"
+    return (quality.union_reports(columns).withColumn("field", F.when(fact, field)).join(described, "field", "left")
+            .select("table_name", "column_name", "data_type", "source_table", "source_field",
+                    F.coalesce("_described", "_meaning").alias("description"), "null_rows"))

@@ -129,6 +129,82 @@ REGISTRY: dict[str, TableSpec] = {
 STAR_TABLES = tuple(REGISTRY)
 
 
+def _origins(source: str, meanings: dict[str, tuple[str | None, str]]) -> dict[str, tuple[str, str | None, str]]:
+    return {column: (source, field, meaning) for column, (field, meaning) in meanings.items()}
+
+
+# What the fact columns hold, in the order of FACT_NAMES.
+_FACT_MEANINGS = (
+    "Record id", "Year of arrival", "Month of arrival", "Country of citizenship, as a code",
+    "Country of residence, as a code", "Port of entry, as a code", "Date of arrival", "Mode of travel, as a code",
+    "State of the first address", "Date of departure", "Age in years", "Visa category, as a code",
+    "Weight of the record in totals", "Occupation in the country", "Arrival flag", "Departure flag", "Update flag",
+    "Year of birth", "Date until which the stay is admitted", "Gender", "Service number", "Airline of arrival",
+    "Admission number", "Flight number", "Class of admission")
+
+# Where each column of the star tables comes from: raw table, field there, and what it holds.
+ORIGINS: dict[str, dict[str, tuple[str, str | None, str]]] = {
+    "immigrations": _origins("arrivals_raw", dict(zip(FACT_NAMES, zip(
+        (c for c in RAW_ARRIVALS.fieldNames() if c not in RAW_DROPPED), _FACT_MEANINGS, strict=True), strict=True))),
+    "demographics": _origins("city_demographics", {
+        "city": ("city", "City name"),
+        "median_age": ("median_age", "Median age of the city's people"),
+        "male_population": ("male_population", "Male people of the city"),
+        "female_population": ("female_population", "Female people of the city"),
+        "total_population": ("total_population", "All people of the city"),
+        "number_of_veterans": ("number_of_veterans", "Veterans in the city"),
+        "foreign_born": ("foreign_born", "People of the city born abroad"),
+        "average_household_size": ("average_household_size", "People per household of the city"),
+        "race": ("race", "Race group that the row counts"),
+        "count": ("count", "People of the race group in the city"),
+        "state": ("state", "State name"),
+        "state_code": ("state_code", "Two-letter state code"),
+    }),
+    "airport_codes": _origins("airport_list", {
+        "id_airport": ("ident", "Airport id"),
+        "type": ("type", "Kind and size of the airport"),
+        "name": ("name", "Airport name"),
+        "elevation_ft": ("elevation_ft", "Height above the sea in feet"),
+        "continent": ("continent", "Two-letter continent code"),
+        "iso_country": ("iso_country", "Two-letter country code"),
+        "iso_region": ("iso_region", "Country and region code"),
+        "municipality": ("municipality", "Town that the airport serves"),
+        "gps_code": ("gps_code", "Code for navigation"),
+        "iata_code": ("iata_code", "Code on tickets and baggage"),
+        "local_code": ("local_code", "Code within the country"),
+        "coordinates": ("coordinates", "Longitude and latitude in degrees"),
+    }),
+    "cities": _origins("city_demographics", {
+        "city_id": (None, "Number of the city, from 0 in the order of state and name"),
+        "name": ("city", "City name"),
+        "state": ("state", "State name"),
+        "state_code": ("state_code", "Two-letter state code"),
+    }),
+    "countries": _origins("label_texts", {
+        "country_id": ("i94cit&i94res", "Country code of citizenship and residence"),
+        "country": ("i94cit&i94res", "Country name"),
+    }),
+    "visa_codes": _origins("label_texts", {
+        "visa_id": ("i94visa", "Visa category code"),
+        "type": ("i94visa", "Visa category"),
+    }),
+    "travel_mode": _origins("label_texts", {
+        "travel_id": ("i94mode", "Travel mode code"),
+        "transportation": ("i94mode", "Travel mode"),
+    }),
+    "ports": _origins("label_texts", {
+        "port_code": ("i94port", "Port of entry code"),
+        "port_name": ("i94port", "Port name with its state or country"),
+        "port_city": ("i94port", "City part of the port name"),
+        "port_state": ("i94port", "State or country part of the port name"),
+    }),
+    "states": _origins("label_texts", {
+        "state_code": ("i94addr", "State code of addresses"),
+        "state_name": ("i94addr", "State name"),
+    }),
+}
+
+
 def spec(name: str) -> TableSpec:
     """Look a table up, failing on an unknown name."""
     try:

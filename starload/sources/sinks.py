@@ -111,11 +111,12 @@ def convert_csv_to_parquet(spark: SparkSession, csv_path: str, out_path: str,
 
     The partition folders are ``year=YYYY/month=M`` so readers filtering on a
     month prune every other folder. Ranges of month and record id give each folder
-    few files and split a large month.
+    few files and split a large month. Quoted values may hold line breaks, so a file
+    is read by one task; give a large input as many files.
     """
     from starload.sources.readers import read_delimited
 
-    raw = read_delimited(spark, csv_path, schema)
+    raw = read_delimited(spark, csv_path, schema, multi_line=True)
     (raw.withColumn("year", F.col(year_col).try_cast("int"))
      .withColumn("month", F.col(month_col).try_cast("int"))
      .repartitionByRange("year", "month", id_col)

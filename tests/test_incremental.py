@@ -102,3 +102,50 @@ def test_replacement_counts(spark, scratch):
     result = table.merge(second)
     assert (result.inserted, result.replaced) == (1, 1)
     assert sorted(r.cicid for r in table.read().collect()) == [1, 5, 20]
+
+
+def test_stored_profile_follows_every_run(spark, small_dir, scratch, monkeypatch):
+    from starload.plans.analytics import CodeLists, visa_profile_of
+    from starload.plans.inputs import pairs
+
+    lists = CodeLists(pairs(spark, small_dir))
+    rng = random.Random(8)
+    # Made-up records: later filings often replace an admission's row by one of another class or port.
+    recs = [_rec(rng.randint(1, 500), 55_000_000_000 + rng.randint(1, 25), dtadfile=f"2016010{1 + i % 4}",
+                 visatype=rng.choice(["B1", "B2", None]), i94port=rng.choice(["NYC", "MIA"])) for i in range(90)]
+    raw = _raw(spark, list({r["cicid"]: r for r in recs}.values()))
+
+    def agree(table):
+        kept = sorted(rows_of_spark(incremental.stored_visa_profile(table, lists)), key=str)
+        assert kept == sorted(rows_of_spark(visa_profile_of(table.read(), lists)), key=str)
+        return kept
+
+    def new_table(name):
+        return KeyedTable(spark, os.path.join(scratch, name), schemas.IMMIGRATIONS, totals=[incremental.VISA_PROFILE])
+
+    table, replaced = new_table("a"), 0
+    assert agree(table) == []
+    for day in ("20160101", "20160102"):
+        replaced += incremental.run_daily(table, raw, day).replaced
+        agree(table)
+    before = agree(table)
+    with monkeypatch.context() as broken:  # a run that stops when all is written but the list
+        broken.setattr(KeyedTable, "_publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.run_daily(table, raw, "20160103")
+    assert agree(table) == before
+    for day in ("20160103", "20160103", "20160104", "20160101"):
+        replaced += incremental.run_daily(table, raw, day).replaced
+        agree(table)
+    assert replaced > 0
+    other = new_table("b")
+    for day in ("20160104", "20160102", "20160101", "20160103"):
+        incremental.run_daily(other, raw, day)
+    assert agree(other) == agree(table)
+
+    plain = KeyedTable(spark, os.path.join(scratch, "c"), schemas.IMMIGRATIONS)  # a table that begins to keep totals later
+    incremental.run_daily(plain, raw, "20160101")
+    later = new_table("c")
+    agree(later)
+    incremental.run_daily(later, raw, "20160102")
+    agree(later)

@@ -66,3 +66,26 @@ def test_link_repeat_visitors_on_the_tables(spark, small_dir, odd_dir):
         edges += [(c, f"a:{adm}" if adm is not None else None) for c, _, adm in raw]
         got = {r.cicid: (r.traveller_id, r.records) for r in link_repeat_visitors(spark, folder).collect()}
         assert got == _brute(edges)
+
+
+def test_days_between_visits(spark, small_dir):
+    from starload.plans.analytics import CodeLists
+    from starload.plans.inputs import pairs
+    from starload.plans.travellers import repeat_visit_intervals_of, visit_intervals
+    from tests.test_transforms import _raw, _rec
+
+    # Made-up records: traveller 1 arrives on days 10, 14, 15 and 25; traveller 5 on days 3 and 9.
+    raw = _raw(spark, [_rec(1, 1, arrdate=14.0, i94cit=1.0), _rec(2, 1, arrdate=10.7, i94cit=2.0),
+                       _rec(3, 1, arrdate=15.0), _rec(3, 1, arrdate=15.0), _rec(4, 1, arrdate=25.0),
+                       _rec(9, 1, arrdate=None), _rec(5, 2, arrdate=3.0), _rec(6, 2, arrdate=9.0), _rec(7, 2, arrdate=9.2),
+                       _rec(8, 8, arrdate=9.0, i94cit=1.0)])
+    owner = {1: 1, 2: 1, 3: 1, 4: 1, 9: 1, 5: 5, 6: 5, 7: 5, 8: 8}
+    travellers = spark.createDataFrame(list(owner.items()), "cicid long, traveller_id long")
+    found = visit_intervals(raw, travellers)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 1, 1), (1, 1, 10), (1, 1, 4), (5, None, 6)]
+    report = repeat_visit_intervals_of(found.withColumn("citizenship", found["citizenship"] * 0 - 1),
+                                       CodeLists(pairs(spark, small_dir)))
+    assert [tuple(r) for r in report.collect()] == [("Unknown", 2, 4, 5.25, 5.0)]  # lengths 1, 4, 6, 10
+    odd = repeat_visit_intervals_of(found.where("traveller_id = 1").withColumn("citizenship", found["citizenship"] * 0),
+                                    CodeLists(pairs(spark, small_dir)))
+    assert [tuple(r) for r in odd.collect()] == [("Unknown", 1, 3, 5.0, 4.0)]

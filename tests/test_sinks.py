@@ -108,7 +108,7 @@ def test_convert_csv_to_parquet(spark, scratch):
         for i, (yr, mon) in enumerate([(2016, 1), (2016, 2), (2016, 2)]):
             row = {n: "" for n in names}
             row.update(cicid=str(i + 1), i94yr=str(yr), i94mon=str(mon), admnum="55000000001",
-                       insnum="0123", fltno="00123", count="1")
+                       insnum="0123", fltno="00123", count="1", occup='"two\nlines"')
             fh.write(",".join(row[n] for n in names) + "\n")
     out = os.path.join(scratch, "parquet")
     back = convert_csv_to_parquet(spark, csv_path, out)
@@ -117,3 +117,4 @@ def test_convert_csv_to_parquet(spark, scratch):
     rows = back.collect()
     assert {r.insnum for r in rows} == {"0123"} and {r.fltno for r in rows} == {"00123"}
     assert {r.admnum for r in rows} == {55000000001.0}
+    assert len(rows) == 3 and {r.occup for r in rows} == {"two\nlines"}

@@ -75,3 +75,48 @@ def test_clustered_fact_layout_on_the_tables(spark, small_dir):
         dates = table["arrival_date"].astype("int64").where(table["arrival_date"].notna(), -(2 ** 62)).tolist()
         assert dates == sorted(dates)
         assert len(set(table["country"].fillna(-1))) == 1
+
+
+def test_every_lookup_verdict_is_kept(spark, small_dir, scratch):
+    from starload.sources.sinks import PathTables
+
+    tables = PathTables(spark, scratch)
+    lookups = star.label_lookups(spark, label_files(spark, small_dir), os.path.join(scratch, "lists"))
+    star.load_lookup_tables(spark, lookups, tables)
+    star.lookup_key_checks(tables)
+    report = {r.table_name: r.passed for r in spark.read.parquet(os.path.join(scratch, "_lookup_report")).collect()}
+    assert report == {"countries": True, "visa_codes": True, "travel_mode": True, "ports": False, "states": True}
+
+
+def test_city_ids_are_checked(spark, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from starload.sources.sinks import PathTables
+
+    demo = spark.createDataFrame([("A", "X", "XX"), ("B", "X", "XX")], "city string, state string, state_code string")
+    assert star.load_cities(spark, demo, PathTables(spark, scratch)).count() == 2
+    monkeypatch.setattr(star, "surrogate_key", lambda df, order, name: df.withColumn(name, F.lit(0)))
+    with pytest.raises(QualityCheckError):
+        star.load_cities(spark, demo, PathTables(spark, scratch))
+
+
+def test_data_dictionary_explains_every_column(spark, scratch):
+    from starload.sources.sinks import PathTables
+
+    assert {t: set(c) for t, c in schemas.ORIGINS.items()} == {t: set(schemas.spec(t).columns) for t in schemas.STAR_TABLES}
+    tables = PathTables(spark, scratch)
+    for name in schemas.STAR_TABLES:
+        tables.reset(name)
+    tables.append("countries", spark.createDataFrame([(1, None), (2, "Beta")], schemas.COUNTRIES))
+    # Made-up label files that describe two fields, one of them twice.
+    files = spark.createDataFrame([("b", "/* I94BIR - later text */\n"), ("a", "x\n/* I94BIR - age of the person */\n"
+                                   "/* I94CIT & I94RES - countries */\n/* I94VISA - */\n")], schemas.LABEL_TEXTS)
+    rows = {(r.table_name, r.column_name): r for r in star.data_dictionary(tables, files).collect()}
+    assert len(rows) == sum(len(schemas.spec(t).columns) for t in schemas.STAR_TABLES)
+    assert all(r.description for r in rows.values())
+    assert rows["immigrations", "age"].description == "age of the person"
+    assert rows["immigrations", "citizenship"].description == rows["immigrations", "country"].description == "countries"
+    assert tuple(rows["countries", "country"]) == ("countries", "country", "string", "label_texts", "i94cit&i94res",
+                                                   "Country name", 1)
+    assert tuple(rows["cities", "city_id"])[2:5] == ("int", "city_demographics", None)
+    assert rows["immigrations", "arrival_date"].data_type == "timestamp_ntz"
