@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (
-    decontamination, interpolated_lm, language_id, license_scan, line_index, packing, repetition, similarity_join,
-    token_counts, url_filter,
+    decontamination, exact_search, interpolated_lm, language_id, license_scan, line_index, packing, repetition, similarity_join,
+    token_alignment, token_counts, url_filter,
 )
 from starload.session import table_path
 
@@ -78,3 +78,14 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of unigram tokens of each document."""
     return token_counts.token_counts(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, scored by the corpus."""
+    return token_alignment.align(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                 _tokenizer("piece_bpe_32k.model")).documents
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return exact_search.nearest(_table(spark, data_dir, "embeddings"), is_query="vec_id % 50 = 0")
