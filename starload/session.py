@@ -65,6 +65,9 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+_stored_here: dict[str, str] = {}
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
 
@@ -73,4 +76,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
+    _stored_here[os.path.basename(path)] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned in this process, when nothing reads it any more."""
+    for folder in {os.path.basename(os.path.dirname(f)) for f in table.inputFiles()}:
+        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_stored_here.pop(folder))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
