@@ -13,7 +13,8 @@ Only windows whose bit is set in a bitmap of all benchmark windows leave the
 scan of the documents. The bitmap has a fixed size, whatever the benchmark's.
 
 An item without a telling window, because it is short or mostly numbers and names,
-is one window as a whole and is found only with its own values.
+is one window as a whole and is found only with its own values. With fewer than ``MIN_LITERALS`` words
+it is found only where it is the whole text.
 
 Null and empty texts hold no windows. Rows with a null id are left out; rows that share an id count
 as one text.
@@ -104,6 +105,9 @@ def template_windows(texts: DataFrame, id_column: str, bitmap: np.ndarray | None
                 runs = [(keys, first, np.zeros(len(keys), np.int64))]
                 for length in np.unique(n_words[untold]) if lengths is None else lengths:
                     keys, first = windows(own, text, int(length))
+                    if length < MIN_LITERALS:
+                        alone = n_words[text[first]] == length
+                        keys, first = keys[alone], first[alone]
                     if lengths is None:
                         only = (untold & (n_words == length))[text[first]]
                         keys, first = keys[only], first[only]
