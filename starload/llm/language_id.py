@@ -18,6 +18,7 @@ one row. Languages are those of the labelled documents; without any, the languag
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,7 +60,7 @@ def trigram_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * CELLS), pa.array(np.arange(CELLS)), pa.array(own)],
                                              ["lang", "cell", "n"])
 
-    counts = (labelled.where("lang is not null").select("lang", "text")
+    counts = (labelled.where("lang is not null").select(F.lower("lang").alias("lang"), "text")
               .mapInArrow(count, "lang string, cell bigint, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
               .toPandas())
     langs = sorted(counts["lang"].unique())
@@ -70,13 +71,13 @@ def trigram_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
 def page_languages(pages: DataFrame, labelled: DataFrame, text_weight: float = 0.1, markup_right: float = 0.9,
                    address_right: float = 0.8, prior_strength: float = 20.0) -> DataFrame:
-    """``(page_id, lang, probability, markup_lang, address_lang)`` for every page."""
+    """``(page_id, lang, probability, markup_lang, address_lang)`` for every page, languages in lower case."""
     langs, model = trigram_model(labelled)
     if not langs:
         return pages.selectExpr("cast(page_id as bigint) page_id", "cast(null as string) lang",
                                 "cast(null as double) probability", "cast(null as string) markup_lang",
                                 "cast(null as string) address_lang")
-    either = "|".join(langs)
+    either = "|".join(re.escape(lang) for lang in sorted(langs, key=len, reverse=True))  # zh-tw before zh
     visible = F.regexp_replace(F.coalesce("html", F.lit("")),
                                r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<nav\b.*?</nav>|<[^>]*>", " ")
     evidence = pages.select(
