@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 REMEMBERED = 1 << 20
+SHORT = 64  # characters of a word that is worth remembering
 
 
 def unigram_vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -94,9 +95,11 @@ def token_counts(docs: DataFrame, model_file: str) -> DataFrame:
                 for word in (text[1:] if text[0] == " " else text).split(" "):
                     n = known.get(word)
                     if n is None:
+                        n = of_word(SPACE + word)
                         if len(known) >= REMEMBERED:
                             known.clear()
-                        n = known[word] = of_word(SPACE + word)
+                        if len(word) <= SHORT:
+                            known[word] = n
                     total += n
                 totals[row] = total
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals)], ["doc_id", "n_tokens"])
