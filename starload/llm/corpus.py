@@ -45,7 +45,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses to line dedup, and the digest of what it keeps."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    kept = line_index.drop_repeated_lines(docs, line_index.insert(docs))
+    kept = line_index.drop_repeated_lines(docs, line_index.insert_in_batches(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
@@ -61,7 +61,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document piece in training sequences of 2048 tokens."""
-    return packing.pack(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+    return packing.pack(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

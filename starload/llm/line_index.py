@@ -132,6 +132,14 @@ def insert(docs: DataFrame, index: LineIndex | None = None, min_chars: int = MIN
     return LineIndex(postings, counts, index.filters.unionByName(filters) if index else filters, shards, batch + 1)
 
 
+def insert_in_batches(docs: DataFrame, batches: int = 2) -> LineIndex:
+    """An index of all documents. A line of a later batch is first looked for in the filters of the earlier ones."""
+    index = None
+    for i in range(batches):
+        index = insert(docs.where(F.expr(f"pmod(xxhash64(doc_id), {batches}) = {i}")), index)
+    return index
+
+
 def delete(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     """Take documents, given by ``doc_id``, out of the index again."""
     ids = doc_ids.select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct()
@@ -149,21 +157,21 @@ def delete(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex, min_docs: int = 3,
-                        min_chars: int = MIN_CHARS) -> DataFrame:
+                        min_chars: int = MIN_CHARS, counts: bool = True) -> DataFrame:
     """``docs`` without the long lines that at least ``min_docs`` indexed documents hold,
     each of which stays in the document with the largest id. All columns stay;
-    ``n_lines`` (before) and ``n_dropped`` are added. Texts that lose nothing are unchanged."""
+    with ``counts``, ``n_lines`` (before) and ``n_dropped`` are added in place of columns of that name.
+    Texts that lose nothing are unchanged."""
     repeated = index.counts.where(F.col("n_docs") >= min_docs).select("key", "keeper")
     drops = (index.postings.join(repeated, "key").where("doc_id <> keeper")
-             .groupBy("doc_id").agg(F.collect_list("key").alias("_drop"))
-             .withColumnRenamed("doc_id", "_drop_id"))
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    source = docs.select(columns)
-    joined = (source.join(drops.hint("shuffle_hash"), source["doc_id"] == drops["_drop_id"], "left")
-              .select(*columns, "_drop",
-                      F.expr("length(coalesce(text, '')) - length(replace(coalesce(text, ''), '\\n', '')) + 1L")
-                      .alias("n_lines")))
-    place = columns.index("text")
+             .groupBy("doc_id").agg(F.collect_list("key").alias("drop")))
+    names = [c for c in docs.columns if not counts or c not in ("n_lines", "n_dropped")]
+    columns = [f"c{i}" for i in range(len(names))]  # whatever the documents' columns are called, none clashes
+    source = docs.select(*[F.col(f"`{c}`") for c in names]).toDF(*columns)
+    place = names.index("text")
+    text = f"coalesce({columns[place]}, '')"
+    joined = (source.join(drops.hint("shuffle_hash"), source[columns[names.index("doc_id")]] == drops["doc_id"], "left")
+              .select(*columns, "drop", F.expr(f"length({text}) - length(replace({text}, '\\n', '')) + 1L").alias("n_lines")))
 
     def without(text: str, keys: np.ndarray) -> tuple[str, int]:
         _, block = next(blocks(pa.array([text], pa.string())))
@@ -184,5 +192,6 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, min_docs: int = 3,
             yield pa.RecordBatch.from_arrays([*arrays, batch.column(len(columns) + 1), pa.array(dropped)],
                                              [*columns, "n_lines", "n_dropped"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields)
-    return joined.mapInArrow(clean, f"{fields}, n_lines bigint, n_dropped bigint")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in source.schema.fields)
+    cleaned = joined.mapInArrow(clean, f"{fields}, n_lines bigint, n_dropped bigint")
+    return cleaned.toDF(*names, "n_lines", "n_dropped") if counts else cleaned.select(columns).toDF(*names)

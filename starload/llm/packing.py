@@ -14,48 +14,38 @@ so each step uses up a length and the number of fillings depends on
 
 Every document ends with the separator id 0. Longer documents are cut into
 full-length pieces, the first of which may be shorter. A null text counts as
-an empty one. Each row is packed by itself, so repeated and null ids are kept.
+an empty one. Each row is packed by itself, so repeated and null ids are kept. The strings of the
+tokenizer's special tokens become these tokens.
 """
 
 from __future__ import annotations
 
-import base64
-import functools
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.llm.byte_bpe import byte_bpe
 from starload.session import stored
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEPARATOR = 0
 PIECES_PER_BUCKET = 200_000
 
 
-@functools.lru_cache(maxsize=1)
-def byte_bpe(rank_file: str) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer of a file with one base64 token and rank per line."""
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
-def token_pieces(docs: DataFrame, rank_file: str, max_tokens: int, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, with_ids: bool = False) -> DataFrame:
     """The pieces of every document: ``doc_id, piece, start, length, ids_crc32`` and,
     if asked for, the token ids themselves."""
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(rank_file)
+        encoder = byte_bpe(tokenizer_file)
         for batch in batches:
             row, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                tokens = np.append(np.asarray(encoder.encode_ordinary(text.as_py() or ""), "<u4"),
+                tokens = np.append(np.asarray(encoder.encode(text.as_py() or ""), "<u4"),
                                    np.uint32(SEPARATOR)).astype("<u4")
                 edges = [0, *range((len(tokens) - 1) % max_tokens + 1, len(tokens) + 1, max_tokens)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
@@ -125,9 +115,9 @@ def _places(fillings: list[tuple[int, list[int]]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-def pack(docs: DataFrame, rank_file: str, max_tokens: int = 2048, with_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, with_ids: bool = False) -> DataFrame:
     """The pieces of all documents with ``sequence_id`` and ``offset``, their place."""
-    pieces = stored(token_pieces(docs, rank_file, max_tokens, with_ids), "token_pieces")
+    pieces = stored(token_pieces(docs, tokenizer_file, max_tokens, with_ids), "token_pieces")
     buckets = max(32, pieces.count() // PIECES_PER_BUCKET)
     pieces = pieces.withColumn("_bucket", F.expr(f"pmod(xxhash64(doc_id, start, ids_crc32), {buckets})"))
     # A length may hold most of the pieces, so ranks are dealt out by bucket.

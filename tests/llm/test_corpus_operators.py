@@ -92,6 +92,32 @@ def test_shared_lines_stay_in_the_largest_document(spark):
         assert (LINE in (row.text or "").lower()) == (row.doc_id == holders[-1])
 
 
+def test_line_dedup_equals_a_plain_count(spark):
+    rng = random.Random(9)
+    lines = [f"  Shared line number {i} of the invented texts " for i in range(6)] + ["short", "", "\tEin längerer Satz, é ü ö\r"]
+    rows = [(i, None if i == 3 else "\n".join(rng.choice(lines).upper() if rng.random() < 0.3 else rng.choice(lines)
+                                              for _ in range(rng.randint(1, 7)))) for i in range(40)]
+    low = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+    def key(line):
+        return line.strip(" \t\n\v\f\r").translate(low)
+
+    holders = {}
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(i)
+    gone = {k: max(ids) for k, ids in holders.items() if len(k) >= 20 and len(ids) >= 3}
+    docs = _frame(spark, rows).withColumn("_drop", F.lit(1)).withColumn("doc.x", F.lit(2))
+    index = line_index.insert_in_batches(docs, 3)
+    got = {r.doc_id: r for r in line_index.drop_repeated_lines(docs, index).collect()}
+    for i, text in rows:
+        kept = [line for line in (text or "").split("\n") if gone.get(key(line), i) == i]
+        assert (got[i].text or "") == "\n".join(kept)
+        assert (got[i].n_lines, got[i].n_dropped) == ((text or "").count("\n") + 1, (text or "").count("\n") + 1 - len(kept))
+    same = line_index.drop_repeated_lines(docs, index, counts=False)
+    assert same.columns == docs.columns and {r.n_lines for r in same.collect()} == {-1}
+
+
 def test_deleting_documents_undoes_their_insertion(spark):
     docs = _frame(spark).where("doc_id is not null")
     first, second = docs.where("doc_id % 2 = 0"), docs.where("doc_id % 2 = 1")
@@ -136,15 +162,17 @@ def test_a_conflicting_value_leaves_out_only_its_windows(spark):
 def test_items_without_a_telling_window_are_found_as_a_whole(spark):
     items = [(1, "Solve 3x = 12."), (2, "Add 17 25 31 44 58 62"), (3, "Why?"), (4, " "), (5, None)]
     rows = [(1, "first solve 3x = 12. then rest"), (2, "solve 3x = 15."), (3, "now add 17 25 31 44 58 62"),
-            (4, "add 17 25 31 44 58 63"), (5, "but why"), (6, ""), (7, "3x = 12.")]
+            (4, "add 17 25 31 44 58 63"), (5, "but why"), (6, ""), (7, "3x = 12."), (8, " WHY! ")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = decontamination.contaminated(_frame(spark, rows), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.share) for r in got) == [(1, 1, 1.0), (3, 2, 1.0), (5, 3, 1.0)]
+    assert sorted((r.doc_id, r.item_id, r.share) for r in got) == [(1, 1, 1.0), (3, 2, 1.0), (8, 3, 1.0)]
 
 
 def test_packing_is_gapless_and_gives_the_texts_back(spark):
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    packed = packing.pack(_frame(spark), ranks, max_tokens=128, with_ids=True)
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [*_texts(), (50, "a <|endoftext|> inside"), (51, " " * 200_000 + "end\n" + "\n\t" * 5000 + "x")]
+    packed = packing.pack(_frame(spark, texts), file, max_tokens=128, with_ids=True)
     rows = packed.orderBy("sequence_id", "offset").collect()
     for _, held in itertools.groupby(rows, key=lambda r: r.sequence_id):
         end = 0
@@ -153,10 +181,11 @@ def test_packing_is_gapless_and_gives_the_texts_back(spark):
             end += row.length
         assert end <= 128
     assert packing.sequences(packed).count() == len({r.sequence_id for r in rows})
-    encoder = packing.byte_bpe(ranks)
-    for doc_id, text in _texts():
+    assert packing.sequences(packed).count() == -(-sum(r.length for r in rows) // 128)  # no sequence more than needed
+    encoder = Tokenizer.from_file(file)
+    for doc_id, text in texts:
         own = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.piece)
-        assert encoder.decode([t for r in own for t in r.ids][:-1]) == (text or "")
+        assert [t for r in own for t in r.ids] == [*encoder.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def test_token_counts_equal_the_tokenizer(spark):
@@ -216,6 +245,16 @@ def test_page_language_from_markup_text_and_address(spark):
     assert got[1] == "en" and got[2] == "de" and len(got) == 3
 
 
+def test_languages_with_regions_and_signs(spark):
+    docs = spark.createDataFrame([("zh-TW", "aaa bbb " * 20), ("zh", "ccc ddd " * 20), ("x(", "eee fff " * 20)],
+                                 "lang string, text string")
+    pages = spark.createDataFrame([(1, "http://a.example/x", "<html lang='ZH-tw'><p>aaa bbb</p>"),
+                                   (2, "http://b.example/x", "<html lang='zh'><p>ccc</p>")],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: (r.lang, r.markup_lang) for r in language_id.page_languages(pages, docs).collect()}
+    assert got == {1: ("zh-tw", "zh-tw"), 2: ("zh", "zh")}
+
+
 def test_url_rules_and_link_trust(spark):
     pages = spark.createDataFrame(
         [(1, "http://A.example.net/en/x?q", None), (2, "https://b.net", None), (3, "no address", ""), (4, None, None),
