@@ -16,29 +16,44 @@ from starload.session import stored, table_path
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or full of symbols."""
+    """Drop documents that are short, repetitive or full of symbols.
+
+    A null or empty text is short. Each row is judged by itself.
+    """
     return repetition.keep_unrepetitive(docs)
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop long lines that three or more documents share, except in one of them."""
-    return line_index.drop_repeated_lines(docs, line_index.insert(docs)).select(docs.columns)
+    """Drop long lines that three or more documents share, except in one of them.
+
+    Null and empty texts stay as they are, and so does every row. Rows that share an id are one document.
+    """
+    return line_index.drop_repeated_lines(docs, line_index.insert_in_batches(docs), counts=False)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Repeated rows are copies too. Rows without words or without an id stay.
+    """
     return similarity_join.drop_near_copies(docs, shingle=5, percent=80)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item.
+
+    Rows that share an id go together. Null and empty texts hold no item, and rows without an id stay.
+    """
     found = decontamination.contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
     return docs.join(stored(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Pack the documents into sequences of 2048 tokens.
+
+    Each row is packed by itself; a null text is an empty one.
+    """
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
