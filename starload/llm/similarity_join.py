@@ -13,8 +13,9 @@ near a power also uses the classes of the size below, for its smaller partners.
 No group is ever paired out. Equal sets are one node. Of each index key, every
 node is first compared with one hub; the links found there join most of a group
 of copies. Only nodes that share a key and are still in different components are
-then compared, and size and position filters leave few of those. Any link that is
-not compared lies within one component, so the components are exact.
+then compared, and size and position filters leave few of those. Any link that is not
+compared lies within one component, so the components are exact. Before any text
+moves, counts of tokens by cells rule out most pairs that are not similar.
 
 Tokens are 64-bit hashes; sets are compared whole. Null, empty and blank texts
 have no tokens and link with nothing. Rows that share an id and differ in text are
@@ -27,15 +28,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.text_blocks import Block, blocks, mix, windows
 from starload.operators.linking import link_components
-from starload.session import stored
+from starload.session import discard, stored
 
 MOST_FREQUENT = 1 << 17
 FLUSH_TOKENS = 1 << 21
+CELLS = 128
+PARTNERS = 4096  # texts compared with one other in a task
 _U = np.uint64
 
 
@@ -68,6 +72,17 @@ def _set_hashes(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return mix(sums[begins[1:]] - sums[begins[:-1]] + np.diff(begins).astype(np.uint64)).view(np.int64)
 
 
+def _sketches(tokens: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """How many tokens of each set fall into each of ``CELLS`` cells; null for sets too large to count so.
+
+    Two sets share at most as many tokens as the smaller counts of all cells add up to.
+    """
+    sizes = np.diff(begins)
+    cell = np.repeat(np.arange(len(sizes)), sizes) * CELLS + (tokens % _U(CELLS)).astype(np.int64)
+    counts = np.bincount(cell, minlength=len(sizes) * CELLS).reshape(-1, CELLS).astype("<u2")
+    return pa.array([c.tobytes() if n < 1 << 16 else None for c, n in zip(counts, sizes.tolist(), strict=True)], pa.binary())
+
+
 def frequent_tokens(docs: DataFrame, shingle: int, most: int = MOST_FREQUENT) -> tuple[np.ndarray, np.ndarray]:
     """At most ``most`` of the tokens that most documents hold, sorted, with their counts.
 
@@ -143,7 +158,7 @@ def _keys_of(tokens: np.ndarray, counts: np.ndarray, level: int, percent: int) -
 
 
 def indexed_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """For every document: ``doc_id, node`` (a hash of its set), ``size`` and its index ``entries``.
+    """For every document: ``doc_id, node`` (a hash of its set), ``size``, ``sketch`` and its index ``entries``.
 
     A task gives the entries of equal sets once, so that a large group of copies has few.
     """
@@ -186,46 +201,80 @@ def indexed_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                      pa.array(np.concatenate(sure or [np.zeros(0, bool)]))], ["key", "place", "sure"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, block.n_texts), pa.array(nodes), pa.array(sizes),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat).cast(entry)],
-                    ["doc_id", "node", "size", "entries"])
+                     _sketches(tokens, begins), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat).cast(entry)],
+                    ["doc_id", "node", "size", "sketch", "entries"])
 
     return (docs.where("doc_id is not null").selectExpr("cast(doc_id as bigint) doc_id", "text")
-            .mapInArrow(index, "doc_id bigint, node bigint, size bigint, "
+            .mapInArrow(index, "doc_id bigint, node bigint, size bigint, sketch binary, "
                                "entries array<struct<key:bigint,place:int,sure:boolean>>"))
 
 
-def _sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """``node, tokens`` of the given texts; a task gives equal sets once."""
+def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes whose whole sets are similar enough.
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given: set[int] = set()
-        for batch in batches:
-            for _, block in blocks(batch.column(0)):
-                found, begins = token_sets(block, shingle)
-                nodes = _set_hashes(found, begins)
-                new = np.sort(np.unique(nodes, return_index=True)[1])
-                new = new[[node not in given for node in nodes[new].tolist()]]
-                given.update(nodes[new].tolist())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes),
-                     pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(found.view(np.int64)))],
-                    ["node", "tokens"]).take(pa.array(new))
+    Pairs whose sketches rule it out go first. One text stands for each node. All texts that are compared with one ``b`` meet its text in a task, or in
+    several if they are many; sets are built there, since texts are smaller to move than hashes.
+    """
+    one_each = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
 
-    return docs.select("text").mapInArrow(tokens, "node bigint, tokens array<bigint>")
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = pc.and_(batch.column(2).is_valid(), batch.column(3).is_valid())
+            rows = batch.filter(known)
+            a, b = (np.frombuffer(b"".join(rows.column(i).to_pylist()), "<u2").reshape(-1, CELLS).astype(np.int64) for i in (2, 3))
+            most = np.minimum(a, b).sum(axis=1)
+            keep = 100 * most >= percent * (a.sum(axis=1) + b.sum(axis=1) - most)
+            for part in (rows.filter(pa.array(keep)), batch.filter(pc.invert(known))):
+                yield part.select(["a", "b"])
+
+    sketched = pairs
+    for side in ("a", "b"):
+        sketched = sketched.join(one_each.select(F.col("node").alias(side), F.col("sketch").alias(f"of_{side}")), side)
+    pairs = stored(sketched.select("a", "b", "of_a", "of_b").mapInArrow(possible, "a bigint, b bigint"), "candidate_pairs")
+    parts = pairs.groupBy("b").agg(F.expr(f"1 + count(*) div {PARTNERS}").alias("parts"))
+    asked = pairs.join(parts, "b").select("a", "b", F.expr("pmod(a, parts)").alias("part"))
+    wanted = (asked.select("b", "part", "a", F.col("a").alias("node"))
+              .unionByName(asked.select("b", "part", F.lit(None).cast("bigint").alias("a"), F.col("b").alias("node")).distinct()))
+    wanted = stored(wanted.join(one_each.drop("sketch"), "node"), "compared_documents")
+    rows = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(wanted, "doc_id")
+            .select("b", "part", "a", "node", "text"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(0, np.uint64)
+        for batch in batches:
+            b, a, wanted = (batch.column(i).to_pylist() for i in (0, 2, 3))
+            links = []
+            for row, block in blocks(batch.column(4)):
+                tokens, begins = token_sets(block, shingle)
+                for i, node in enumerate(_set_hashes(tokens, begins).tolist(), row):
+                    if node != wanted[i]:
+                        continue  # another text under the same id
+                    own = tokens[begins[i - row]:begins[i - row + 1]]
+                    if a[i] is None:
+                        held = own
+                        continue
+                    at = np.minimum(np.searchsorted(held, own), len(held) - 1)
+                    same = int(np.count_nonzero(held[at] == own))
+                    if 100 * same >= percent * (len(own) + len(held) - same):
+                        links.append((a[i], b[i]))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return stored(rows.repartition("b", "part").sortWithinPartitions("b", "part", F.col("a").asc_nulls_first())
+                  .mapInArrow(compare, "a bigint, b bigint"), "similar_pairs")
 
 
 def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``(doc_id, node, size, component)`` for every document with an id."""
     indexed = stored(indexed_sets(docs, shingle, percent), "indexed_sets")
+    nodes = stored(indexed.select("doc_id", "node", "size", "sketch"), "nodes")
     # Most keys belong to one node. Only the others' entries are worth moving.
-    several = (indexed.select("node", F.explode("entries.key").alias("key"))
-               .groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-               .where("low < high").select("key"))
-    entries = stored(indexed.select("node", "size", F.inline("entries")).join(stored(several, "several_nodes"), "key"),
-                     "index_entries")
-    entries = stored(entries.groupBy("key", "node", "size", "place").agg(F.max("sure").alias("sure")), "index_entries")
-    hubs = entries.groupBy("key").agg(F.min(F.struct("place", "size", "node", "sure")).alias("hub"))
-    shared = stored(entries.join(hubs, "key"), "shared_keys")
+    several = stored(indexed.select("node", F.explode("entries.key").alias("key"))
+                     .groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                     .where("low < high").select("key"), "several_nodes")
+    entries = stored(indexed.select("node", "size", F.inline("entries")).join(several, "key")
+                     .groupBy("key", "node", "size", "place").agg(F.max("sure").alias("sure")), "index_entries")
+    discard(indexed)
+    discard(several)
 
     def fits(a: str, b: str) -> str:
         """Whether two entries of one key can belong to similar sets."""
@@ -234,33 +283,17 @@ def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
         return (f"({smaller}) and 100 * least({a}size, {b}size) >= {percent} * greatest({a}size, {b}size)"
                 f" and {least}")
 
-    one_each = indexed.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-
-    def links(pairs: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` whose whole sets are similar enough."""
-        pairs = stored(pairs, "candidate_pairs")
-        nodes = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-        wanted = stored(one_each.join(nodes, "node", "left_semi").select("doc_id"), "compared_documents")
-        texts = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-                 .join(wanted, "doc_id", "left_semi"))
-        # One document stands for each set, so few sets repeat; those only repeat their links.
-        sets = stored(_sets(texts, shingle), "compared_sets")
-        both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("of_a")), "a")
-                .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("of_b")), "b")
-                .withColumn("same", F.expr("size(array_intersect(of_a, of_b))")))
-        return stored(both.where(f"100 * same >= {percent} * (size(of_a) + size(of_b) - same)").select("a", "b"),
-                      "similar_pairs")
-
-    with_hub = (shared.where("node <> hub.node").where(fits("", "hub."))
-                .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
-    found = links(with_hub)
+    hubs = entries.groupBy("key").agg(F.min(F.struct("place", "size", "node", "sure")).alias("hub"))
+    with_hub = (entries.join(hubs, "key").where("node <> hub.node").where(fits("", "hub."))
+                .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct())
+    found = _similar(docs, nodes, with_hub, shingle, percent)
     labels = link_components(found)
     # Entries of one key that agree in component, size and place stand for each other.
-    labelled = (shared.drop("hub").join(labels, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
+    labelled = entries.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
     labelled = stored(labelled.join(mixed, "key", "left_semi"), "open_keys")
+    discard(entries)
     profile = ["key", "component", "size", "place", "sure"]
     profiles = labelled.select(profile).distinct()
     x, y = profiles.alias("x"), profiles.alias("y")
@@ -269,9 +302,9 @@ def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     member = labelled.select("node", F.struct(*profile).alias("profile"))
     rest = (open_pairs.join(member.select(F.col("node").alias("a"), F.col("profile").alias("x")), "x")
             .join(member.select(F.col("node").alias("b"), F.col("profile").alias("y")), "y")
-            .select("a", "b").distinct())
-    labels = link_components(found.unionByName(links(rest)))
-    return (indexed.select("doc_id", "node", "size").join(labels, "node", "left")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    labels = link_components(found.unionByName(_similar(docs, nodes, rest, shingle, percent)))
+    return (nodes.join(labels, "node", "left")
             .select("doc_id", "node", "size", F.coalesce("component", "node").alias("component")))
 
 
