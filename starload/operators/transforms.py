@@ -67,21 +67,26 @@ def to_fact(raw: DataFrame) -> DataFrame:
     return raw.select(*out)
 
 
+def admitted_records(raw: DataFrame) -> DataFrame:
+    """The raw records that the fact is made of: eight-character stay dates only, then the
+    smallest record id per admission number.
+
+    The length rule runs first, so a record that fails it never displaces another.
+    """
+    keyed = (filter_length(raw, "dtaddto", 8).withColumn("_key", C.truncate_to("admnum", "bigint"))
+             .withColumn("_order", C.truncate_to("cicid", "bigint")))
+    return keep_first_per_key(keyed, "_key", [F.col("_order").asc()]).drop("_key", "_order")
+
+
 def build_fact(raw: DataFrame) -> DataFrame:
-    """The arrivals fact: eight-character stay dates only, then one row per
-    admission number (the smallest record id), then decoded types and names.
+    """The arrivals fact: ``admitted_records`` with decoded types and names.
 
-    The length rule runs first, so a record that fails it never displaces
-    another. A record whose stay date is missing or oddly written is dropped
+    A record whose stay date is missing or oddly written is dropped
     entirely, which lowers every count built on the fact. Dates and other
     decoded columns are computed after the dedup, on the surviving rows and
     spread over the shuffle's reduce tasks.
     """
-    passing = filter_length(raw, "dtaddto", 8)
-    keyed = (passing.withColumn("_key", C.truncate_to("admnum", "bigint"))
-             .withColumn("_order", C.truncate_to("cicid", "bigint")))
-    first = keep_first_per_key(keyed, "_key", [F.col("_order").asc()])
-    return to_fact(first.drop("_key", "_order"))
+    return to_fact(admitted_records(raw))
 
 
 def decoded_view(raw: DataFrame) -> DataFrame:

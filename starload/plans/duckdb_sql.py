@@ -591,3 +591,88 @@ AIRPORTS_NEARBY_SQL = """with places as (
   from valid a join valid b on b.y between a.y - 1 and a.y + 1 and a.ident <> b.ident
 )
 select * from pairs where distance_km <= 100"""
+
+PROFILES = f"""profiles as (
+  select f.*, coalesce(n.name, 'Unknown') as nationality from fact f left join country_names n on f.citizenship = n.code
+)"""
+
+
+def _release_level(level: int, before: str, shown: str) -> str:
+    return (f"left{level} as (select *, count(*) over (partition by {shown}) as n{level} "
+            f"from {before})")
+
+
+# Each level counts the rows that the level before it left over.
+RELEASE_ANONYMOUS_ARRIVALS_SQL = f"""with {FACT}, {LABELS}, {COUNTRY_NAMES}, {PROFILES},
+{_release_level(1, "profiles", "visa_type, gender, port, nationality, month")},
+{_release_level(2, "left1 where n1 < 10", "visa_type, gender, nationality, month")},
+{_release_level(3, "left2 where n2 < 10", "visa_type, gender, nationality")},
+{_release_level(4, "left3 where n3 < 10", "visa_type, gender")},
+{_release_level(5, "left4 where n4 < 10", "visa_type")},
+released as (
+  select 1 as level, visa_type, gender, port, nationality, month, mode, departure_date, arrival_date from left1 where n1 >= 10
+  union all select 2, visa_type, gender, null, nationality, month, mode, departure_date, arrival_date from left2 where n2 >= 10
+  union all select 3, visa_type, gender, null, nationality, null, mode, departure_date, arrival_date from left3 where n3 >= 10
+  union all select 4, visa_type, gender, null, null, null, mode, departure_date, arrival_date from left4 where n4 >= 10
+  union all select 5, visa_type, null, null, null, null, mode, departure_date, arrival_date from left5 where n5 >= 10
+)
+select * exclude (departure_date, arrival_date), (departure_date::date - arrival_date::date)::integer as stay_days from released"""
+
+# A profile is compared with every frequent one that fixes more values.
+TYPICAL_VISA_PROFILES_SQL = f"""with {FACT}, {LABELS}, {COUNTRY_NAMES}, {PROFILES}, valued as (
+  select visa_type, gender, port, nullif(nationality, 'Unknown') as nationality, month, count
+  from profiles where visa_type is not null
+), sums as (
+  select visa_type, gender, port, nationality, month, sum(count)::bigint as arrivals,
+         grouping(gender) as g, grouping(port) as p, grouping(nationality) as c, grouping(month) as m
+  from valued group by visa_type, cube (gender, port, nationality, month)
+  having (g = 1 or gender is not null) and (p = 1 or port is not null)
+     and (c = 1 or nationality is not null) and (m = 1 or month is not null)
+), shares as (
+  select s.*, s.arrivals / t.total as share
+  from sums s join (select visa_type, sum(count) as total from valued group by visa_type) t using (visa_type)
+  where 100 * s.arrivals >= t.total and g + p + c + m < 4
+)
+select visa_type, gender, port, nationality, month, arrivals, share,
+       share / ((select sum(count) from valued v where (a.g = 1 or v.gender = a.gender) and (a.p = 1 or v.port = a.port)
+                   and (a.c = 1 or v.nationality = a.nationality) and (a.m = 1 or v.month = a.month))
+                / (select sum(count) from valued)) as lift
+from shares a where not exists (
+  select 1 from shares b where b.visa_type = a.visa_type and b.g + b.p + b.c + b.m < a.g + a.p + a.c + a.m
+    and (a.g = 1 or b.gender = a.gender) and (a.p = 1 or b.port = a.port)
+    and (a.c = 1 or b.nationality = a.nationality) and (a.m = 1 or b.month = a.month))"""
+
+# The share filed late is counted anew for every number of days.
+NOWCAST_ARRIVALS_SQL = f"""with {FACT}, filings as (
+  select distinct {_int('cicid', 'bigint')} as cicid, {_ymd('dtadfile')} as filing_day from arrivals_raw
+), timed as (
+  select port, year, month, count, date '2016-12-31' - arrival_date::date as age,
+         greatest(filing_day - arrival_date::date, 0) as delay
+  from fact join filings using (cicid)
+  where arrival_date::date <= date '2016-12-31' and filing_day <= date '2016-12-31'
+), late as (
+  select j, sum(count) filter (delay = j) / sum(count) filter (delay <= j) as share
+  from (select distinct delay as j from timed where delay >= 1) join timed on age >= j group by j
+), complete as (
+  select age, coalesce(product(1 - share), 1) as complete
+  from (select distinct age from timed) left join late on j > age group by age
+)
+select port, year, month, sum(count)::bigint as filed,
+       case when min(complete) > 0 then sum(count / nullif(complete, 0)) end as expected
+from timed join complete using (age) group by port, year, month"""
+
+# Every port with every day of the calendar.
+UNUSUAL_PORT_DAYS_SQL = f"""with {FACT}, daily as (
+  select port, arrival_date::date as day, sum(count)::bigint as n from fact
+  where port is not null and arrival_date is not null group by all
+), days as (
+  select unnest(generate_series((select min(day) from daily), (select max(day) from daily), interval 1 day))::date as day
+), filled as (
+  select p.port, d.day, coalesce(n, 0)::bigint as arrivals
+  from (select distinct port from daily) p cross join days d left join daily using (port, day)
+), compared as (
+  select port, day, arrivals, avg(arrivals) over w as expected, count(*) over w as n_before
+  from filled window w as (partition by port order by day rows between 28 preceding and 1 preceding)
+)
+select port, day, arrivals, expected, (arrivals - expected) / sqrt(greatest(expected, 1)) as score
+from compared where n_before = 28 and abs((arrivals - expected) / sqrt(greatest(expected, 1))) >= 4"""
