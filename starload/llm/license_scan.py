@@ -6,7 +6,8 @@ looked up by band, so one that is equal to a notice's window is always retrieved
 with a Jaccard similarity of a third is with a chance of 1 - (2/3)**BANDS, about 96 percent.
 A text that holds four fifths of a notice's runs has equal windows. What is retrieved is
 verified exactly: the share of the notice's runs that stand in the text where the notice
-would lie. Notices too short for such a window are looked up by each of their runs; one
+would lie, and that the words which decide between it and its neighbours, such as a version,
+are all there. Notices too short for such a window are looked up by each of their runs; one
 of fewer than three words is found only where it is the whole text.
 
 Notices are a fixed list, so their hashes are constants in the plan, and the scan needs
@@ -23,19 +24,43 @@ from pyspark.sql import functions as F
 WINDOW = 5
 SPAN = WINDOW - 2  # runs of three words in a window
 BANDS = 8
-#: Licence identifiers and the words of their usual short notices.
+#: Licence identifiers and the words of their usual notices. Words in square brackets, at least
+#: three together, decide between this licence and its neighbours and must stand as they are.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
+    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]"),
+    ("Apache-1.1", "Licensed under the [Apache License, Version 1.1]"),
+    ("MIT", "Released [under the MIT License]"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("ISC", "[Permission to use, copy, modify, and/or distribute this software] for any purpose with or without fee is "
+            "hereby granted"),
+    ("GPL-3.0", "This work is licensed under the [GNU General Public License, version 3]"),
+    ("GPL-3.0", "it under the terms of the [GNU General Public License] as published by the Free Software Foundation, "
+                "[either version 3] of the License"),
+    ("GPL-2.0", "This work is licensed under the [GNU General Public License, version 2]"),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License version 2"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+                "[GNU General Public License version 2]"),
+    ("GPL-2.0", "it under the terms of the [GNU General Public License] as published by the Free Software Foundation; "
+                "[either version 2] of the License"),
+    ("AGPL-3.0", "it under the terms of the [GNU Affero General Public License] as published by the Free Software "
+                 "Foundation, [either version 3] of the License"),
+    ("LGPL-3.0", "it under the terms of the [GNU Lesser General Public License] as published by the Free Software "
+                 "Foundation, [either version 3] of the License"),
+    ("LGPL-3.0", "This work is licensed under the [GNU Lesser General Public License, version 3]"),
+    ("LGPL-2.1", "it under the terms of the [GNU Lesser General Public License] as published by the Free Software "
+                 "Foundation; [either version 2.1] of the License"),
+    ("LGPL-2.1", "This work is licensed under the [GNU Lesser General Public License, version 2.1]"),
+    ("BSD-2-Clause", "and/or other materials provided with the [distribution. THIS SOFTWARE IS PROVIDED BY]"),
+    ("BSD-3-Clause", "[Neither the name of] the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
+    ("MPL-1.1", "The contents of this file are subject to the [Mozilla Public License Version 1.1]"),
+    ("EPL-2.0", "made available under the terms of the [Eclipse Public License 2.0]"),
+    ("Unlicense", "This is free and unencumbered software [released into the public domain]"),
+    *((f"CC-{short.replace(' ', '-')}-4.0", text) for short, long in {
+        "BY": "Attribution", "BY SA": "Attribution-ShareAlike", "BY ND": "Attribution-NoDerivatives",
+        "BY NC": "Attribution-NonCommercial", "BY NC SA": "Attribution-NonCommercial-ShareAlike",
+        "BY NC ND": "Attribution-NonCommercial-NoDerivatives"}.items()
+      for text in (f"Licensed under [CC {short} 4.0]", f"Licensed under a [Creative Commons {long} 4.0 International License]")),
     ("proprietary", "All rights reserved"),
     ("proprietary", "All rights reserved. No part of this publication may be reproduced"),
 ]
@@ -57,13 +82,16 @@ _MASKS = [(0x9E3779B97F4A7C15 * (k + 1)) % (1 << 63) for k in range(BANDS)]
 
 
 def _notices(docs: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
-    """The notices' runs of three words and the band values of all their windows, if they have any."""
+    """The notices' runs of three words, those that must be there, and the band values of all windows, if they have any."""
     frame = docs.sparkSession.createDataFrame([(i, name, text) for i, (name, text) in enumerate(notices)],
                                               "notice int, license string, text string")
     bands = ", ".join(_band(k, "runs", "i") for k in range(BANDS))
-    worded = frame.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-    return worded.withColumn("runs", F.expr(_RUNS)).select("notice", "license", "runs", F.expr(
-        f"if(size(runs) < {SPAN}, array(), transform(sequence(0, size(runs) - {SPAN}), i -> array({bands})))")
+    worded = frame.where(F.col("text").rlike(r"[\p{L}\p{N}]")).withColumn("runs", F.expr(_RUNS))
+    deciding = (frame.select("notice", F.explode(F.regexp_extract_all("text", F.lit(r"\[([^\]]*)\]"), F.lit(1))).alias("text"))
+                .select("notice", F.explode(F.expr(_RUNS)).alias("run")).groupBy("notice").agg(F.collect_set("run").alias("deciding")))
+    return worded.join(deciding, "notice", "left").select(
+        "notice", "license", "runs", F.coalesce("deciding", F.expr("array()")).alias("deciding"), F.expr(
+            f"if(size(runs) < {SPAN}, array(), transform(sequence(0, size(runs) - {SPAN}), i -> array({bands})))")
         .alias("windows"))
 
 
@@ -85,8 +113,8 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     spark = docs.sparkSession
     places = spark.createDataFrame([(band, value, notice, place) for (band, value), of in windows.items()
                                     for notice, place in of], "band int, value bigint, notice int, place int")
-    whole = spark.createDataFrame([(row["notice"], row["license"], row["runs"]) for row in known],
-                                  "notice int, license string, wanted array<bigint>")
+    whole = spark.createDataFrame([(row["notice"], row["license"], row["runs"], row["deciding"]) for row in known],
+                                  "notice int, license string, wanted array<bigint>, deciding array<bigint>")
 
     # A band's value is the smallest of its window's runs, so only windows that hold some run
     # of a notice can match; the others need no MinHash.
@@ -113,8 +141,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     matches = (near.join(F.broadcast(places), (F.col("b.band") == places["band"]) & (F.col("b.value") == places["value"]))
                .join(F.broadcast(whole), "notice")
                .withColumn("first_word", F.greatest(F.col("at") - F.col("place"), F.lit(0)))
-               .withColumn("share", F.expr("size(array_intersect(wanted, slice(around, first_word - low + 1, size(wanted))))"
-                                           " / size(array_distinct(wanted))")))
+               .withColumn("held", F.expr("slice(around, first_word - low + 1, size(wanted))"))
+               .where("size(array_except(deciding, held)) = 0")
+               .withColumn("share", F.expr("size(array_intersect(wanted, held)) / size(array_distinct(wanted))")))
     return (matches.where(F.col("share") >= min_share).groupBy("doc_id", "license")
             .agg(F.max(F.struct("share", (-F.col("first_word")).alias("back"))).alias("best"))
             .select("doc_id", "license", (-F.col("best.back")).alias("first_word"), F.col("best.share").alias("share")))

@@ -4,7 +4,8 @@ A rule names a domain and the start of a path; it fits the domain's hosts and
 subdomains, and the longest fitting rule decides. Pages that no rule fits are judged
 by their host. Trust flows along links from hosts whose pages rules allow, and
 distrust flows against links from hosts whose pages rules block, both as personalised
-PageRank over the host graph. A host with clearly more distrust than trust is blocked.
+PageRank over the host graph. A host without pages is known by the addresses that
+links name. A host with clearly more distrust than trust is blocked.
 
 Everything is DataFrame expressions. Pages are summed per host, and links per pair of
 hosts, before anything is shuffled on them, so large hosts don't gather in a task.
@@ -22,7 +23,7 @@ from starload.session import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'>\s]+)"""
+LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^"'>\s]+)"""
 
 
 def _fold(column):
@@ -69,21 +70,33 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, tolerance: floa
                            _fold(F.regexp_extract(address, "://([^/?#]*)", 1)).alias("host"),
                            F.regexp_extract(address, "://[^/?#]*([^?#]*)", 1).alias("path"))
               .withColumn("rule", _rule_of(F.col("host"), F.col("path"), rules)))
-    told = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None)
-    judged = judged.withColumn("told", told.cast("string"))
-
-    hosts = stored(judged.groupBy("host").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("told") == "allow").alias("allowed"),
-        F.count_if(F.col("told") == "block").alias("blocked")), "hosts")
-    targets = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)), _fold))
-    links = stored(judged.select(F.col("host").alias("src"), F.explode(targets).alias("dst")).where("src <> dst")
-                   .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")), "host_links")
+    outcome = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else None
+
+    def told(rule):
+        return (outcome[rule] if rules else F.lit(None)).cast("string")
+
+    judged = judged.withColumn("told", told(F.col("rule")))
+    verdicts = [F.count_if(F.col("told") == "allow").alias("allowed"), F.count_if(F.col("told") == "block").alias("blocked")]
+    own = stored(judged.groupBy("host").agg(F.count(F.lit(1)).alias("n"), *verdicts), "hosts")
+
+    # A page counts once for each address that it names on another host.
+    targets = F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))
+    named = (judged.select(F.col("host").alias("src"), F.explode(targets).alias("address"))
+             .select("src", _fold(F.regexp_extract("address", "^([^/?#]*)", 1)).alias("dst"),
+                     F.regexp_extract("address", "^[^/?#]*([^?#]*)", 1).alias("path"))
+             .where("dst <> '' and src <> dst"))
+    links = stored(named.withColumn("told", told(_rule_of(F.col("dst"), F.col("path"), rules)))
+                   .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"), *verdicts), "host_links")
+    only_named = (links.join(own, links["dst"] == own["host"], "left_anti").groupBy(F.col("dst").alias("host"))
+                  .agg(*(F.sum(c).alias(c) for c in ("n", "allowed", "blocked"))))
+    hosts = own.unionByName(only_named)
 
     def shares(edges: DataFrame) -> DataFrame:
         out = edges.groupBy("src").agg(F.sum("n").alias("out"))
         return stored(edges.join(out, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("share")), "link_shares")
 
-    # Seeds: the share of a host's pages that rules allow or block. Without links nothing can flow.
+    # Seeds: the share of a host's pages, or of the addresses named on it, that rules allow or block.
+    # Without links nothing can flow.
     trust = hosts.select("host", (F.col("allowed") / F.col("n")).alias("seed"))
     distrust = hosts.select("host", (F.col("blocked") / F.col("n")).alias("seed"))
     if links.limit(1).count():
@@ -95,6 +108,6 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, tolerance: floa
     else:
         scores = hosts.select("host", (F.col("allowed") / F.col("n")).alias("trust"),
                               (F.col("blocked") / F.col("n")).alias("distrust"))
-    own = F.when(F.col("distrust") > margin * F.greatest("trust", F.lit(0.5 / margin)), "block").otherwise("allow")
+    judgement = F.when(F.col("distrust") > margin * F.greatest("trust", F.lit(0.5 / margin)), "block").otherwise("allow")
     return (judged.drop("html").join(scores, "host")
-            .select("page_id", "host", "path", "rule", F.coalesce("told", own).alias("verdict"), "trust", "distrust"))
+            .select("page_id", "host", "path", "rule", F.coalesce("told", judgement).alias("verdict"), "trust", "distrust"))

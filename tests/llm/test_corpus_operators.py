@@ -266,6 +266,16 @@ def test_url_rules_and_link_trust(spark):
     assert got[5][3] == "block" and got[6][2:] == ("net/", "block") and got[7][3] == "allow"
 
 
+def test_hosts_without_pages_are_seeds_too(spark):
+    link = '<a href="http://{}">x</a>'
+    pages = [(i, "http://fan.info/", link.format(f"spam.net/{i}")) for i in range(3)]
+    pages += [(3, "http://reader.info/", link.format("x.example.net/en/a") + link.format("plain.info"))]
+    pages += [(4, "http://buyer.info/", link.format("Example.com/de/a?b"))]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_pages(frame).collect()}
+    assert got == {0: "block", 1: "block", 2: "block", 3: "allow", 4: "block"}
+
+
 def test_distrust_adds_up_over_long_paths(spark):
     def page(i, host, *targets):
         return i, f"http://{host}/", "".join(f'<a href="http://{t}/">x</a>' for t in targets)
@@ -286,6 +296,21 @@ def test_licences_are_found_in_running_text(spark):
     assert [(r.doc_id, r.license, r.first_word) for r in license_scan.find_licenses(docs).collect()] == [(1, "Apache-2.0", 4)]
 
 
+def test_each_licence_notice_is_found_as_itself_only(spark):
+    notices = [(name, text.replace("[", "").replace("]", "")) for name, text in license_scan.NOTICES]
+    docs = _frame(spark, [(i, f"Some words of a file. {text}. And others.") for i, (_, text) in enumerate(notices)])
+    got = {(r.doc_id, r.license) for r in license_scan.find_licenses(docs).collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(notices)}
+
+
+def test_licences_without_a_notice_of_their_own_are_no_neighbour(spark):
+    texts = ["This work is licensed under the GNU General Public License, version 1.", "Licensed under CC BY-NC 2.0.",
+             "This work is licensed under the GNU Library General Public License, version 2.",
+             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 3.0.",
+             "Redistribution and use in source and binary forms, with or without modification, are permitted"]
+    assert license_scan.find_licenses(_frame(spark, list(enumerate(texts)))).count() == 0
+
+
 def test_short_licence_notices_are_found(spark):
     docs = _frame(spark, [(1, "All rights reserved."), (2, "(c) the poet, all rights reserved"), (3, "all rights"),
                           (4, "All Rights Reserved. " + " ".join(WORDS[:20])), (5, "all the rights reserved for it")])
