@@ -32,7 +32,6 @@ one changes nothing.
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 from collections.abc import Callable, Sequence
@@ -44,9 +43,9 @@ from pyspark.sql import types as T
 
 from starload.operators.transforms import keep_first_per_key
 from starload.session import stored
+from starload.sources.versions import VersionLists
 
 BUCKET = "bucket"
-LISTS = "_versions"
 
 
 def arrival_month() -> Column:
@@ -95,35 +94,12 @@ class KeyedTable:
         self.order = order
         self.bucket_of = bucket_of
         self.totals = {t.name: t for t in totals}
-
-    def _files(self, path: str):
-        """Hadoop's file system for ``path``, and the path in its terms."""
-        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+        self.lists = VersionLists(spark, os.path.join(path, "_versions"))
 
     def _newest(self) -> tuple[int, dict[str, str], dict[str, str]]:
         """Number and content of the newest list: the version folders of buckets and of totals."""
-        fs, lists = self._files(os.path.join(self.path, LISTS))
-        names = [f.getPath().getName() for f in fs.listStatus(lists)] if fs.exists(lists) else []
-        number = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
-        if not number:
-            return 0, {}, {}
-        stream = fs.open(self._files(os.path.join(self.path, LISTS, f"{number}.json"))[1])
-        try:
-            content = json.loads(bytes(stream.readAllBytes()))
-            return number, content["buckets"], content["totals"]
-        finally:
-            stream.close()
-
-    def _publish(self, number: int, folders: dict[str, str], totals: dict[str, str]) -> None:
-        """Make these folders the table's content by renaming one finished file."""
-        fs, draft = self._files(os.path.join(self.path, LISTS, f"{uuid.uuid4().hex}.tmp"))
-        stream = fs.create(draft)
-        stream.write(bytearray(json.dumps({"buckets": folders, "totals": totals}, sort_keys=True).encode()))
-        stream.close()
-        target = self._files(os.path.join(self.path, LISTS, f"{number}.json"))[1]
-        if fs.exists(target) or not fs.rename(draft, target):
-            raise RuntimeError(f"another merge into {self.path} was published meanwhile")
+        number, content = self.lists.newest()
+        return number, content.get("buckets", {}), content.get("totals", {})
 
     def _stored(self, folders: dict[str, str]) -> DataFrame:
         """The rows of the given buckets with their bucket."""
@@ -180,7 +156,8 @@ class KeyedTable:
                          .unionByName(kept_totals.of(changes)).unionByName(kept_totals.of(left, -1)))
                 updated[kept_totals.name] = f"totals={kept_totals.name}-{uuid.uuid4().hex}"
                 kept_totals.add(parts).write.parquet(os.path.join(self.path, updated[kept_totals.name]))
-            self._publish(number + 1, folders | {r[BUCKET]: version for r in per_bucket}, totals | updated)
+            self.lists.publish(number + 1, {"buckets": folders | {r[BUCKET]: version for r in per_bucket},
+                                            "totals": totals | updated})
         return MergeResult(sum(r["inserted"] for r in per_bucket), sum(r["replaced"] for r in per_bucket))
 
     def look_up(self, first: DataFrame, before: DataFrame) -> DataFrame:

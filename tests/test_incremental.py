@@ -12,6 +12,7 @@ from starload.operators.merge import KeyedTable
 from starload.operators.transforms import build_fact
 from starload.plans import incremental
 from starload.session import stored
+from starload.sources.versions import VersionLists
 from tests.compare import rows_of_spark
 from tests.test_transforms import _raw, _rec
 
@@ -77,7 +78,7 @@ def test_merge_stopped_before_publishing_changes_nothing(spark, scratch, monkeyp
         raise InterruptedError
 
     with monkeypatch.context() as broken:
-        broken.setattr(KeyedTable, "_publish", stop)
+        broken.setattr(VersionLists, "publish", stop)
         with pytest.raises(InterruptedError):
             table.merge(second)
     assert sorted(r.cicid for r in table.read().collect()) == [10, 20]
@@ -130,7 +131,7 @@ def test_stored_profile_follows_every_run(spark, small_dir, scratch, monkeypatch
         agree(table)
     before = agree(table)
     with monkeypatch.context() as broken:  # a run that stops when all is written but the list
-        broken.setattr(KeyedTable, "_publish", lambda *_: 1 / 0)
+        broken.setattr(VersionLists, "publish", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             incremental.run_daily(table, raw, "20160103")
     assert agree(table) == before
