@@ -13,6 +13,10 @@ task. This list only saves work: pairs of two very frequent words are summed wit
 the tasks, so that no word pair is hot when the others are shuffled to their counts, and
 their scores fit in a table of fixed size. Which words are listed has no effect on scores.
 
+Word pairs travel in blocks: a task sorts the pairs of many texts at once and sends one
+row of packed numbers to each part of the pair space, where numpy adds up the counts.
+The number of parts grows with the texts, so that a part always fits in one task.
+
 Null and empty texts are the end token alone. Each row is a text of its own, but
 rows that share an id are scored as one text; rows with a null id are left out.
 """
@@ -33,9 +37,12 @@ NUMBER_BITS = 17
 LISTED = (1 << NUMBER_BITS) - 2
 HEAD_BITS = 10
 FLUSH_WORDS = 1 << 20
+PART_BYTES = 1 << 24  # of text for each part of the pair space
 RATIO_BINS = 240  # of the binary logarithm of pair estimate / word estimate, in steps of 1/4
 LOW = (1 << NUMBER_BITS) - 1
 WORD = np.uint64(1 << 63)  # set in all word hashes, which as signed numbers are negative
+PACKED = ["runs", "ids", "times", "texts", "seen", "context", "word", "unlisted", "cell"]
+RARE = ["ids", "times", "seen", "word", "other"]
 END = -1  # stands for the end of a text among word hashes
 
 
@@ -111,14 +118,15 @@ class Vocabulary:
         return (seen - but) / np.maximum(context - but, 1), np.maximum(word, 1) / (self.n_tokens + 1)
 
 
-def _per_text(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of each text: where each stands first, and how often."""
-    order = np.lexsort((keys, text))
-    keys, text = keys[order], text[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
-    new = np.flatnonzero(new)
-    return order[new], np.diff(np.append(new, len(keys)))
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as bytes: first the lowest byte of each, last the highest. Files and shuffles
+    compress small numbers well in this order."""
+    return np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(column: pa.Array) -> list[np.ndarray]:
+    """The numbers of each row; none for a null."""
+    return [np.frombuffer(v.as_py() or b"", np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for v in column]
 
 
 def _pairs(words: np.ndarray, numbers: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,9 +172,9 @@ def score_texts(docs: DataFrame, held_out: str, smoothing: float = 0.1) -> DataF
 
     head = np.arange(1 << 2 * HEAD_BITS)
     seen = np.zeros(len(head))
-    found = events.where("doc_id is null").select("key", "seen").distinct().toPandas()  # len(head) rows at most
-    key = found["key"].to_numpy(np.int64)
-    seen[key >> NUMBER_BITS << HEAD_BITS | key & LOW] = found["seen"]
+    for row in events.where("cell is not null").select("cell", "seen").toArrow().to_batches():  # len(head) at most
+        for cell, total in zip(_unpack(row.column(0)), _unpack(row.column(1)), strict=True):
+            seen[cell] = total
     # Numbers that no word has are never looked up.
     often = np.zeros(1 << HEAD_BITS)
     often[:len(vocabulary.counts)] = vocabulary.counts[:len(often)]
@@ -194,22 +202,23 @@ def score_texts(docs: DataFrame, held_out: str, smoothing: float = 0.1) -> DataF
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over the other words and pairs."""
-        known = shared.value
         for batch in batches:
-            ids, key, other, times, seen, key_n, other_n = (c.to_numpy() for c in batch.columns)
-            ids, place = np.unique(ids, return_inverse=True)
-            times, n = np.abs(times), len(ids)
-            context, word = known.counts_of(key, other, key_n, other_n)
-            open_word = (key < 0) & (other >> NUMBER_BITS <= 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.nulls(n, pa.bool_()), pa.array(np.zeros(n, np.int64)),
-                 pa.array(np.bincount(place, times * (open_word & (word > 0)), n).astype(np.int64)),
-                 pa.array(np.bincount(place, times * np.where(open_word, base(word), 0), n).astype(float)),
-                 pa.array(np.bincount(place, times * chance(known, context, word, seen), n).astype(float))], columns)
+            for runs, ids, times, seen, context, word, unlisted in zip(*map(_unpack, batch.columns), strict=True):
+                score = np.repeat(chance(shared.value, context, word, seen), runs)
+                new = np.repeat(unlisted, runs)
+                gain = np.repeat(np.where(unlisted, base(word), 0), runs)
+                new_known = new * np.repeat(word > 0, runs)
+                ids, place = np.unique(ids, return_inverse=True)
+                times, n = np.abs(times), len(ids)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.nulls(n, pa.bool_()), pa.array(np.zeros(n, np.int64)),
+                     pa.array(np.bincount(place, times * new_known, n).astype(np.int64)),
+                     pa.array(np.bincount(place, times * gain, n).astype(float)),
+                     pa.array(np.bincount(place, times * score, n).astype(float))], columns)
 
     columns = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"]
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double"
-    pairs = events.where("doc_id is not null").select("doc_id", "key", "other", "n", "seen", "key_n", "other_n")
+    pairs = events.where("ids is not null").select("runs", "ids", "times", "seen", "context", "word", "unlisted")
     return (source.mapInArrow(sums, schema).unionByName(pairs.mapInArrow(rest, schema)).groupBy("doc_id")
             .agg(F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
                  F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
@@ -218,62 +227,146 @@ def score_texts(docs: DataFrame, held_out: str, smoothing: float = 0.1) -> DataF
 
 
 def _pair_events(source: DataFrame, shared, counts: DataFrame) -> DataFrame:
-    """``(doc_id, key, other, n, texts, seen, key_n, other_n)``: the word pairs of each text, how often it
-    has them (negative for held-out texts), how often all training texts do, and the counts of the
-    pair's words that are not listed.
+    """The word pairs of all texts with their counts, as rows of packed numbers.
 
-    Pairs of two very frequent words have no ``doc_id``: their rows tell how many training texts
-    have the pair ``n`` times.
+    For each pair of a row: ``runs``, how many texts of the row have it; ``seen``, how often all training
+    texts do; ``context`` and ``word``, how often its words occur; ``unlisted``, whether its second word is
+    not listed. For each text with the pair: ``ids``, its id, and ``times``, how often it has the pair
+    (negative for held-out texts).
+
+    Pairs of two very frequent words have no ``ids``; ``texts`` says how many training texts have the pair
+    ``times`` times. One more row a part gives each such pair's ``cell`` in the table and how often it is ``seen``.
     """
+    n_bytes = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = n_bytes // PART_BYTES + 1
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held, size = shared.value, [], 0
-
-        def summed() -> pa.RecordBatch:
-            keys, texts = np.unique(np.concatenate(held), return_counts=True)
-            cell, times = keys >> 40, keys & (1 << 40) - 1
-            key = cell >> HEAD_BITS << NUMBER_BITS | cell & (1 << HEAD_BITS) - 1
-            return pa.RecordBatch.from_arrays(
-                [pa.nulls(len(keys), pa.int64()), pa.array(key), pa.array(np.zeros(len(keys), np.int64)),
-                 pa.array(times), pa.array(texts)], columns)
-
+        known, held, size, n_texts = shared.value, [], 0, 0
         for batch in batches:
             for row, block in blocks(batch.column(1)):
                 words, text = _tokens(block)
-                key, other, cell = _pairs(words, known.numbers_of(words), text)
-                out = batch.column(2).slice(row, block.n_texts).to_numpy(zero_copy_only=False).astype(bool)
-                common = np.flatnonzero((cell >= 0) & ~out[text])
-                first, times = _per_text(cell[common], text[common])
-                held.append(cell[common[first]] << 40 | times)
-                size += len(first)
+                texts = batch.slice(row, block.n_texts)
+                held.append((*_pairs(words, known.numbers_of(words), text), text + n_texts,
+                             texts.column(0).to_numpy(), texts.column(2).to_numpy(zero_copy_only=False).astype(bool)))
+                size += len(words)
+                n_texts += block.n_texts
                 if size >= FLUSH_WORDS:
-                    yield summed()
-                    held, size = [], 0
-                others = np.flatnonzero(cell < 0)
-                both = key[others] ^ mix(other[others]).view(np.int64)
-                first, times = _per_text(both, text[others])
-                first = others[first]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text[first] + row)), pa.array(key[first]), pa.array(other[first]),
-                     pa.array(np.where(out[text[first]], -times, times)), pa.array(np.ones(len(first), np.int64))],
-                    columns)
+                    yield from _by_part(*map(np.concatenate, zip(*held, strict=True)), n_parts)
+                    held, size, n_texts = [], 0, 0
         if held:
-            yield summed()
+            yield from _by_part(*map(np.concatenate, zip(*held, strict=True)), n_parts)
 
-    columns = ["doc_id", "key", "other", "n", "texts"]
-    trained = F.greatest("n", F.lit(0)) * F.col("texts")
-    # A word that is not listed is the key of all pairs that end in it, so these add up to its count.
-    ends = F.when(F.expr(f"other < {1 << NUMBER_BITS}"), trained).otherwise(0)
-    found = (source.mapInArrow(pairs, "doc_id bigint, key bigint, other bigint, n bigint, texts bigint")
-             .repartition("key").sortWithinPartitions("key", "other")
-             .withColumn("key_n", F.sum(ends).over(Window.partitionBy("key")))
-             .withColumn("seen", F.sum(trained).over(Window.partitionBy("key", "other"))))
-    found = stored(found, "word_pairs")
+    def total(table: pa.Table) -> pa.Table:
+        return _count_part(table, shared.value)
+
+    packed = ", ".join(f"{name} binary" for name in PACKED)
+    rare = ", ".join(f"{name} bigint" for name in RARE)
+    found = stored(source.mapInArrow(pairs, "part bigint, key binary, other binary, runs binary, ids binary, "
+                                            "times binary, texts binary")
+                   .groupBy("part").applyInArrow(total, f"{packed}, rare array<struct<{rare}>>"), "word_pairs")
     # Only pairs of two words that are not listed lack the count of their context.
-    contexts = counts.select(F.col("word").alias("other"), F.col("n").alias("other_n"))
-    unlisted = (found.where("other < 0").join(contexts, "other", "left")
-                .withColumn("other_n", F.coalesce("other_n", F.lit(0))))
-    return found.where("other >= 0").withColumn("other_n", F.lit(0)).unionByName(stored(unlisted, "unlisted_pairs"))
+    contexts = counts.select(F.col("word").alias("other"), F.col("n").alias("context"))
+    rare = found.select(F.inline("rare")).join(contexts, "other", "left")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = {name: [_pack(batch[name].to_numpy())] for name in batch.schema.names}
+            yield _row(PACKED, runs=[_pack(np.ones(len(batch)))], unlisted=[_pack(np.ones(len(batch)))], **row)
+
+    rare = rare.select("ids", "times", "seen", F.coalesce("context", F.lit(0)).alias("context"), "word")
+    return found.drop("rare").unionByName(stored(rare.mapInArrow(pack, packed), "rare_pairs"))
+
+
+def _row(names: list[str], **values: list) -> pa.RecordBatch:
+    """Rows of binary columns; columns without values are null."""
+    n = len(next(iter(values.values())))
+    return pa.RecordBatch.from_arrays([pa.array(values.get(name, [None] * n), pa.binary()) for name in names], names)
+
+
+def _starts(*sorted_keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of keys begins."""
+    new = np.ones(len(sorted_keys[0]), bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in sorted_keys], axis=0)
+    return np.flatnonzero(new)
+
+
+def _by_part(key: np.ndarray, other: np.ndarray, cell: np.ndarray, text: np.ndarray, ids: np.ndarray,
+             held_out: np.ndarray, n_parts: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of some texts, in one row for each part of the pair space, and another one for its pairs
+    of two very frequent words. All pairs with the same key are in the same part."""
+    names = ["key", "other", "runs", "ids", "times", "texts"]
+    for head in (False, True):
+        chosen = np.flatnonzero((cell >= 0) & ~held_out[text] if head else cell < 0)
+        if not len(chosen):
+            continue
+        pair = key[chosen] ^ mix(other[chosen]).view(np.int64)
+        order = np.argsort(pair, kind="stable")  # texts stay in order
+        part = (mix(key[chosen]) % np.uint64(n_parts)).astype(np.uint16 if n_parts < 1 << 16 else np.int64)
+        order = order[np.argsort(part[order], kind="stable")]
+        chosen, pair, part = chosen[order], pair[order], part[order]
+        first = _starts(pair, text[chosen])
+        times = np.diff(np.append(first, len(chosen)))
+        chosen, pair, part = chosen[first], pair[first], part[first]
+        if head:  # the texts that have a pair equally often are counted, not named
+            order = np.lexsort((times, pair, part))
+            chosen, pair, part, times = chosen[order], pair[order], part[order], times[order]
+            first = _starts(pair, times)
+            texts = np.diff(np.append(first, len(chosen)))
+            chosen, pair, part, times = chosen[first], pair[first], part[first], times[first]
+        else:
+            times = np.where(held_out[text[chosen]], -times, times)
+        first = _starts(pair)
+        runs = np.diff(np.append(first, len(chosen)))
+        by_part = _starts(part)
+        pair_at = np.append(np.searchsorted(first, by_part), len(first))
+        at = np.append(by_part, len(chosen))
+        for i, number in enumerate(part[by_part].tolist()):
+            some, of = slice(at[i], at[i + 1]), chosen[first[pair_at[i]:pair_at[i + 1]]]
+            row = _row(names, key=[_pack(np.diff(key[of], prepend=0))], other=[_pack(other[of])],
+                       runs=[_pack(runs[pair_at[i]:pair_at[i + 1]])], times=[_pack(times[some])],
+                       **{"texts": [_pack(texts[some])]} if head else {"ids": [_pack(ids[text[chosen[some]]])]})
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *row.columns], ["part", *names])
+
+
+def _count_part(table: pa.Table, known: Vocabulary) -> pa.Table:
+    """Add up the pairs of one part over all its rows and give each row its counts."""
+    key, other, runs, ids, times, texts = (_unpack(table[name]) for name in
+                                           ("key", "other", "runs", "ids", "times", "texts"))
+    own = [np.add.reduceat(np.maximum(t, 0) * (x if len(x) else 1), np.cumsum(r) - r)
+           for t, x, r in zip(times, texts, runs, strict=True)]
+    end = np.cumsum([len(r) for r in runs])
+    key, other, own = np.concatenate([np.cumsum(k) for k in key]), np.concatenate(other), np.concatenate(own)
+    pair = np.unique(key ^ mix(other).view(np.int64), return_inverse=True)[1]
+    seen = np.bincount(pair, own).astype(np.int64)[pair]
+    # A word that is not listed is the key of all pairs that end in it, so these add up to its count.
+    single = np.flatnonzero(key < 0)
+    word = np.unique(key[single], return_inverse=True)[1]
+    key_n = np.zeros(len(key), np.int64)
+    key_n[single] = np.bincount(word, np.where(other[single] < 1 << NUMBER_BITS, own[single], 0)).astype(np.int64)[word]
+    context, word = known.counts_of(key, other, key_n, np.zeros(len(key), np.int64))
+    unlisted, rare = (key < 0) & (other >> NUMBER_BITS <= 0), other < 0
+
+    rows, rest = [], []
+    for i, stop in enumerate(end):
+        of = slice(stop - len(runs[i]), stop)
+        one = ~rare[of]
+        each = np.repeat(one, runs[i])
+        rows.append({"runs": _pack(runs[i][one]), "times": _pack(times[i][each]), "seen": _pack(seen[of][one]),
+                     "context": _pack(context[of][one]), "word": _pack(word[of][one]),
+                     "unlisted": _pack(unlisted[of][one]),
+                     **({"texts": _pack(texts[i])} if len(texts[i]) else {"ids": _pack(ids[i][each])})})
+        if not one.all():
+            rest.append([ids[i][~each], times[i][~each],
+                         *(np.repeat(v[of][~one], runs[i][~one]) for v in (seen, key_n, other))])
+    head = np.unique(np.concatenate([np.arange(stop - len(r), stop) for stop, r, x in zip(end, runs, texts, strict=True)
+                                     if len(x)] or [np.zeros(0, np.int64)]))
+    if len(head):
+        rows.append({"cell": _pack(key[head] >> NUMBER_BITS << HEAD_BITS | key[head] & LOW), "seen": _pack(seen[head])})
+    rest = [np.concatenate(c) for c in zip(*rest, strict=True)] or [np.zeros(0, np.int64)] * len(RARE)
+    rare = pa.StructArray.from_arrays([pa.array(c) for c in rest], RARE)
+    return pa.table([*(pa.array([r.get(name) for r in rows], pa.binary()) for name in PACKED),
+                     pa.ListArray.from_arrays(pa.array([0] + [len(rare)] * len(rows), pa.int32()), rare)],
+                    names=[*PACKED, "rare"])
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -290,17 +383,18 @@ def _learn_weights(events: DataFrame, shared, steps: int = 100) -> np.ndarray:
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, sums = shared.value, np.zeros(64 * RATIO_BINS)
         for batch in batches:
-            key, other, times, texts, seen, key_n, other_n = (c.to_numpy() for c in batch.columns)
-            context, word = known.counts_of(key, other, key_n, other_n)
-            after, single = known.estimates(context, word, seen, times)
-            with np.errstate(divide="ignore"):
-                step = np.clip(np.round(4 * np.log2(after / single)) + RATIO_BINS // 2, 0, RATIO_BINS - 1)
-            sums += np.bincount(_bucket(context) * RATIO_BINS + step.astype(np.int64), weights=times * texts,
-                                minlength=len(sums))
+            for runs, times, texts, seen, context, word in zip(*map(_unpack, batch.columns), strict=True):
+                trained = times > 0
+                seen, context, word = (np.repeat(v, runs)[trained] for v in (seen, context, word))
+                n = times[trained] * (texts if len(texts) else 1)
+                after, single = known.estimates(context, word, seen, times[trained])
+                with np.errstate(divide="ignore"):
+                    step = np.clip(np.round(4 * np.log2(after / single)) + RATIO_BINS // 2, 0, RATIO_BINS - 1)
+                sums += np.bincount(_bucket(context) * RATIO_BINS + step.astype(np.int64), weights=n, minlength=len(sums))
         filled = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(sums[filled])], ["cell", "n"])
 
-    found = (events.where("n > 0").select("key", "other", "n", "texts", "seen", "key_n", "other_n")
+    found = (events.where("runs is not null").select("runs", "times", "texts", "seen", "context", "word")
              .mapInArrow(ratios, "cell bigint, n double").groupBy("cell").agg(F.sum("n").alias("n")).collect())
     sums = np.zeros(64 * RATIO_BINS)
     for row in found:
