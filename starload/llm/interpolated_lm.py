@@ -37,7 +37,7 @@ NUMBER_BITS = 17
 LISTED = (1 << NUMBER_BITS) - 2
 HEAD_BITS = 10
 FLUSH_WORDS = 1 << 20
-PART_BYTES = 1 << 24  # of text for each part of the pair space
+PART_BYTES = 1 << 22  # of text for each part of the pair space
 RATIO_BINS = 240  # of the binary logarithm of pair estimate / word estimate, in steps of 1/4
 LOW = (1 << NUMBER_BITS) - 1
 WORD = np.uint64(1 << 63)  # set in all word hashes, which as signed numbers are negative
@@ -119,14 +119,18 @@ class Vocabulary:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as bytes: first the lowest byte of each, last the highest. Files and shuffles
-    compress small numbers well in this order."""
-    return np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers as bytes: their width, then the lowest byte of each, last the highest. All get the
+    width that the largest needs. Files and shuffles compress small numbers well in this order."""
+    low, high = (int(numbers.min()), int(numbers.max())) if len(numbers) else (0, 0)
+    width = next(w for w in (1, 2, 4, 8) if -(1 << 8 * w - 1) <= low and high < 1 << 8 * w - 1)
+    return bytes([width]) + numbers.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
 def _unpack(column: pa.Array) -> list[np.ndarray]:
     """The numbers of each row; none for a null."""
-    return [np.frombuffer(v.as_py() or b"", np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for v in column]
+    rows = (v.as_py() or b"\1" for v in column)
+    return [np.frombuffer(v, np.uint8, offset=1).reshape(v[0], -1).T.copy().view(f"<i{v[0]}").ravel().astype(np.int64)
+            for v in rows]
 
 
 def _pairs(words: np.ndarray, numbers: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
