@@ -126,11 +126,12 @@ def _pack(numbers: np.ndarray) -> bytes:
     return bytes([width]) + numbers.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _unpack(column: pa.Array) -> list[np.ndarray]:
-    """The numbers of each row; none for a null."""
-    rows = (v.as_py() or b"\1" for v in column)
-    return [np.frombuffer(v, np.uint8, offset=1).reshape(v[0], -1).T.copy().view(f"<i{v[0]}").ravel().astype(np.int64)
-            for v in rows]
+def _unpack(column: pa.Array) -> Iterator[np.ndarray]:
+    """The numbers of each row, one row at a time; none for a null."""
+    for value in column:
+        packed = value.as_py() or b"\1"
+        planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+        yield planes.T.copy().view(f"<i{packed[0]}").ravel().astype(np.int64)
 
 
 def _pairs(words: np.ndarray, numbers: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -334,7 +335,7 @@ def _by_part(key: np.ndarray, other: np.ndarray, cell: np.ndarray, text: np.ndar
 
 def _count_part(table: pa.Table, known: Vocabulary) -> pa.Table:
     """Add up the pairs of one part over all its rows and give each row its counts."""
-    key, other, runs, ids, times, texts = (_unpack(table[name]) for name in
+    key, other, runs, ids, times, texts = (list(_unpack(table[name])) for name in
                                            ("key", "other", "runs", "ids", "times", "texts"))
     own = [np.add.reduceat(np.maximum(t, 0) * (x if len(x) else 1), np.cumsum(r) - r)
            for t, x, r in zip(times, texts, runs, strict=True)]

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -225,6 +227,37 @@ def test_scores_do_not_depend_on_which_words_are_listed(spark, monkeypatch):
         assert np.allclose([r[5:] for r in some], [r[5:] for r in whole])
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 22, 100])
+def test_language_model_scores_equal_plain_counts(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(interpolated_lm, "PART_BYTES", part_bytes)
+    weight = np.linspace(0, 0.9, 64)
+    monkeypatch.setattr(interpolated_lm, "_learn_weights", lambda events, shared: weight)
+    monkeypatch.setattr(interpolated_lm, "LISTED", 12)
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choices(WORDS[:60], range(60, 0, -1), k=rng.randrange(40))) for i in range(50)}
+    texts |= {50: None, 60: "Never seen\tbefore never seen", 61: texts[7], 70: texts[7]}
+    words = {i: [*(t or "").lower().split(), None] for i, t in texts.items()}
+    trained = [w for i, w in words.items() if i % 10]
+    single = Counter(w for text in trained for w in text)
+    pairs = Counter(p for text in trained for p in zip(["", *text], text))
+    n, starts = sum(single.values()), len(trained)
+
+    def chance(before, word):
+        context = starts if before == "" else single[before]
+        share = weight[int(math.log2(context + 1))]
+        return share * pairs[before, word] / max(context, 1) + (1 - share) * max(single[word], 1) / (n + 1)
+
+    got = interpolated_lm.score_texts(_frame(spark, list(texts.items())), "doc_id % 10 = 0").collect()
+    assert {r.doc_id for r in got} == set(texts)
+    for r in got:
+        text = words[r.doc_id]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
+            r.doc_id % 10 == 0, len(text), sum(single[w] > 0 for w in text), n)
+        assert r.base_score == pytest.approx(
+            sum(math.log10((single[w] + 0.1) / (n + 0.1 * (len(single) + 1))) for w in text))
+        assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip(["", *text], text)))
+
+
 def test_rare_word_pairs_count_in_a_large_vocabulary(spark):
     n = 140_000  # more words than are listed, each twice
     texts = [(10 * i + k, " ".join(f"r{j}" for j in range(1000 * i, 1000 * i + 1000)))
