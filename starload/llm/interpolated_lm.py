@@ -41,7 +41,7 @@ PART_BYTES = 1 << 22  # of text for each part of the pair space
 RATIO_BINS = 240  # of the binary logarithm of pair estimate / word estimate, in steps of 1/4
 LOW = (1 << NUMBER_BITS) - 1
 WORD = np.uint64(1 << 63)  # set in all word hashes, which as signed numbers are negative
-PACKED = ["runs", "ids", "times", "texts", "seen", "context", "word", "unlisted", "cell"]
+PACKED = ["runs", "ids", "times", "texts", "seen", "context", "word", "unlisted", "cell", "block"]
 RARE = ["ids", "times", "seen", "word", "other"]
 END = -1  # stands for the end of a text among word hashes
 
@@ -206,25 +206,30 @@ def score_texts(docs: DataFrame, held_out: str, smoothing: float = 0.1) -> DataF
                      pa.array(np.bincount(text[cell >= 0], scores[cell[cell >= 0]], n).astype(float))], columns)
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over the other words and pairs."""
+        """Sums over the other words and pairs, one row for each row of pairs."""
         for batch in batches:
-            for runs, ids, times, seen, context, word, unlisted in zip(*map(_unpack, batch.columns), strict=True):
-                score = np.repeat(chance(shared.value, context, word, seen), runs)
-                new = np.repeat(unlisted, runs)
-                gain = np.repeat(np.where(unlisted, base(word), 0), runs)
-                new_known = new * np.repeat(word > 0, runs)
+            for block, runs, ids, times, seen, context, word, unlisted in zip(
+                    batch.column(0), *map(_unpack, batch.columns[1:]), strict=True):
+                gains = unlisted * (word > 0), np.where(unlisted, base(word), 0), chance(shared.value, context, word, seen)
                 ids, place = np.unique(ids, return_inverse=True)
-                times, n = np.abs(times), len(ids)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.nulls(n, pa.bool_()), pa.array(np.zeros(n, np.int64)),
-                     pa.array(np.bincount(place, times * new_known, n).astype(np.int64)),
-                     pa.array(np.bincount(place, times * gain, n).astype(float)),
-                     pa.array(np.bincount(place, times * score, n).astype(float))], columns)
+                sums = [np.bincount(place, np.abs(times) * np.repeat(g, runs), len(ids)).astype(float) for g in gains]
+                yield pa.RecordBatch.from_arrays([pa.array([v], pa.binary()) for v in (
+                    block.as_py(), _pack(ids), *(v.tobytes() for v in sums))], ["block", "ids", "n_known", "base", "score"])
+
+    def by_text(table: pa.Table) -> pa.Table:
+        """Add up the sums of one block of texts."""
+        ids, place = np.unique(np.concatenate(list(_unpack(table["ids"]))), return_inverse=True)
+        n_known, gain, score = (np.bincount(place, np.frombuffer(b"".join(table[c].to_pylist())), len(ids)).astype(float)
+                                for c in ("n_known", "base", "score"))
+        return pa.table([pa.array(ids), pa.nulls(len(ids), pa.bool_()), pa.array(np.zeros(len(ids), np.int64)),
+                         pa.array(n_known.astype(np.int64)), pa.array(gain), pa.array(score)], names=columns)
 
     columns = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"]
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double"
-    pairs = events.where("ids is not null").select("runs", "ids", "times", "seen", "context", "word", "unlisted")
-    return (source.mapInArrow(sums, schema).unionByName(pairs.mapInArrow(rest, schema)).groupBy("doc_id")
+    pairs = events.where("ids is not null").select("block", "runs", "ids", "times", "seen", "context", "word", "unlisted")
+    others = (pairs.mapInArrow(rest, "block binary, ids binary, n_known binary, base binary, score binary")
+              .groupBy("block").applyInArrow(by_text, schema))
+    return (source.mapInArrow(sums, schema).unionByName(others).groupBy("doc_id")
             .agg(F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
                  F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
             .select("doc_id", "held_out", "n_tokens", "n_known",
@@ -239,6 +244,8 @@ def _pair_events(source: DataFrame, shared, counts: DataFrame) -> DataFrame:
     not listed. For each text with the pair: ``ids``, its id, and ``times``, how often it has the pair
     (negative for held-out texts).
 
+    Rows with the same ``block`` come from the same texts.
+
     Pairs of two very frequent words have no ``ids``; ``texts`` says how many training texts have the pair
     ``times`` times. One more row a part gives each such pair's ``cell`` in the table and how often it is ``seen``.
     """
@@ -267,7 +274,7 @@ def _pair_events(source: DataFrame, shared, counts: DataFrame) -> DataFrame:
     packed = ", ".join(f"{name} binary" for name in PACKED)
     rare = ", ".join(f"{name} bigint" for name in RARE)
     found = stored(source.mapInArrow(pairs, "part bigint, key binary, other binary, runs binary, ids binary, "
-                                            "times binary, texts binary")
+                                            "times binary, texts binary, block binary")
                    .groupBy("part").applyInArrow(total, f"{packed}, rare array<struct<{rare}>>"), "word_pairs")
     # Only pairs of two words that are not listed lack the count of their context.
     contexts = counts.select(F.col("word").alias("other"), F.col("n").alias("context"))
@@ -276,7 +283,8 @@ def _pair_events(source: DataFrame, shared, counts: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = {name: [_pack(batch[name].to_numpy())] for name in batch.schema.names}
-            yield _row(PACKED, runs=[_pack(np.ones(len(batch)))], unlisted=[_pack(np.ones(len(batch)))], **row)
+            yield _row(PACKED, runs=[_pack(np.ones(len(batch)))], unlisted=[_pack(np.ones(len(batch)))],
+                       block=[_pack(batch["ids"].to_numpy()[:1])], **row)
 
     rare = rare.select("ids", "times", "seen", F.coalesce("context", F.lit(0)).alias("context"), "word")
     return found.drop("rare").unionByName(stored(rare.mapInArrow(pack, packed), "rare_pairs"))
@@ -299,7 +307,7 @@ def _by_part(key: np.ndarray, other: np.ndarray, cell: np.ndarray, text: np.ndar
              held_out: np.ndarray, n_parts: int) -> Iterator[pa.RecordBatch]:
     """The pairs of some texts, in one row for each part of the pair space, and another one for its pairs
     of two very frequent words. All pairs with the same key are in the same part."""
-    names = ["key", "other", "runs", "ids", "times", "texts"]
+    names = ["key", "other", "runs", "ids", "times", "texts", "block"]
     for head in (False, True):
         chosen = np.flatnonzero((cell >= 0) & ~held_out[text] if head else cell < 0)
         if not len(chosen):
@@ -329,6 +337,7 @@ def _by_part(key: np.ndarray, other: np.ndarray, cell: np.ndarray, text: np.ndar
             some, of = slice(at[i], at[i + 1]), chosen[first[pair_at[i]:pair_at[i + 1]]]
             row = _row(names, key=[_pack(np.diff(key[of], prepend=0))], other=[_pack(other[of])],
                        runs=[_pack(runs[pair_at[i]:pair_at[i + 1]])], times=[_pack(times[some])],
+                       block=[_pack(ids[:1])],
                        **{"texts": [_pack(texts[some])]} if head else {"ids": [_pack(ids[text[chosen[some]]])]})
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *row.columns], ["part", *names])
 
@@ -358,7 +367,7 @@ def _count_part(table: pa.Table, known: Vocabulary) -> pa.Table:
         each = np.repeat(one, runs[i])
         rows.append({"runs": _pack(runs[i][one]), "times": _pack(times[i][each]), "seen": _pack(seen[of][one]),
                      "context": _pack(context[of][one]), "word": _pack(word[of][one]),
-                     "unlisted": _pack(unlisted[of][one]),
+                     "unlisted": _pack(unlisted[of][one]), "block": table["block"][i].as_py(),
                      **({"texts": _pack(texts[i])} if len(texts[i]) else {"ids": _pack(ids[i][each])})})
         if not one.all():
             rest.append([ids[i][~each], times[i][~each],
