@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload import schemas
+from starload.operators.blocks import repartition_sorted
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
@@ -97,7 +98,7 @@ def write_clustered(df: DataFrame, path: str, group_by: str = "country",
     order columns (nulls first), so Parquet statistics let date filters skip data.
     """
     folder = f"{group_by}_folder"
-    (df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in (group_by, *order_by)])
+    (repartition_sorted(df, (group_by, *order_by))
      .withColumn(folder, F.col(group_by))
      .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in (folder, *order_by)])
      .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(folder).parquet(path))

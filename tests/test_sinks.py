@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload import schemas
+from starload.operators.blocks import repartition_sorted
 from starload.sources.readers import read_delimited
 from starload.sources.sinks import PathTables, convert_csv_to_parquet, write_clustered, write_csv
 
@@ -118,3 +119,14 @@ def test_convert_csv_to_parquet(spark, scratch):
     assert {r.insnum for r in rows} == {"0123"} and {r.fltno for r in rows} == {"00123"}
     assert {r.admnum for r in rows} == {55000000001.0}
     assert len(rows) == 3 and {r.occup for r in rows} == {"two\nlines"}
+
+
+def test_rows_dealt_in_blocks_stay_as_they_are(spark):
+    row = {f.name: None for f in schemas.IMMIGRATIONS.fields}
+    rows = spark.createDataFrame([row | {"cicid": i, "country": None if i % 7 == 0 else i % 3, "port": f"P{i}"}
+                                  for i in range(300)], schemas.IMMIGRATIONS)
+    rows = rows.withColumn("arrival_date", F.expr("timestamp_ntz '1960-01-01 00:00:01' + make_interval(0, 0, 0, cicid)"))
+    dealt = repartition_sorted(rows.unionByName(rows).repartition(3), ("country", "arrival_date"))
+    assert dealt.schema == rows.schema
+    assert sorted(dealt.collect(), key=repr) == sorted(2 * rows.collect(), key=repr)
+    assert repartition_sorted(rows.where("false"), ("country",)).count() == 0

@@ -105,3 +105,15 @@ def test_fact_plan_limits_groups_before_the_shuffle(spark):
     plan = T.build_fact(raw)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
+
+
+def test_first_of_wide_rows_moves_only_rows_with_shared_keys(spark):
+    rows = [(k, i, f"text {i}") for i, k in enumerate([None, None, *range(2000), 5, 5, 1999])]
+    df = spark.createDataFrame(rows + rows[:10], "key bigint, n int, text string").repartition(4)
+    got = T.keep_first_of_wide_rows(df, "key", ["n"])
+    want = T.keep_first_per_key(df, "key", ["n"])
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+    assert got.count() == 2001
+    shared = T.may_be_among(spark.createDataFrame([(5,), (None,)], "key bigint"), "key")
+    assert {5, None} <= {r.key for r in df.where(shared).collect()}
+    assert df.where(shared).count() < 100
