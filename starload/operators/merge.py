@@ -41,7 +41,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.operators.transforms import keep_first_per_key
+from starload.operators.blocks import repartition_sorted
+from starload.operators.transforms import keep_first_of_wide_rows
 from starload.session import stored
 from starload.sources.versions import VersionLists
 
@@ -105,7 +106,8 @@ class KeyedTable:
         """The rows of the given buckets with their bucket."""
         schema = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.StringType())])
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            # The filter tells Spark that nothing will come, so joins with it move no rows.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
         paths = [os.path.join(self.path, version, f"{BUCKET}={bucket}") for bucket, version in folders.items()]
         return (self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
                 .select(*schema.fieldNames()))
@@ -130,9 +132,11 @@ class KeyedTable:
         """Merge ``rows`` (table columns) and return how many keys were inserted
         and how many stored rows were replaced by a smaller record id."""
         number, folders, totals = self._newest()
-        first = stored(keep_first_per_key(rows.select(*self.schema.fieldNames()), self.key,
-                                          [F.col(self.order).asc()]), "merge_rows")
-        looked_up = stored(self.look_up(first, self._stored(folders)), "merge_lookup")
+        first = stored(keep_first_of_wide_rows(rows.select(*self.schema.fieldNames()), self.key,
+                                               [F.col(self.order).asc()]), "merge_rows")
+        looked_up = self.look_up(first, self._stored(folders))
+        if folders:
+            looked_up = stored(looked_up, "merge_lookup")
         inserted = F.col("_old_bucket").isNull()
         replaced = F.col(self.order) < F.col("_old")
         # One small aggregate gives both the counts and the buckets to rewrite.
@@ -146,7 +150,7 @@ class KeyedTable:
             kept = before.join(new, before[self.key].eqNullSafe(new["_key"]), "left_anti")
             version = f"version={uuid.uuid4().hex}"
             # Ranges of bucket and record id give each bucket few files and split a large one.
-            (kept.unionByName(changes.drop("_old", "_old_bucket")).repartitionByRange(BUCKET, self.order)
+            (repartition_sorted(kept.unionByName(changes.drop("_old", "_old_bucket")), (BUCKET, self.order))
              .write.partitionBy(BUCKET).parquet(os.path.join(self.path, version)))
             left = before.join(changes.where("_old is not null").select(F.col(self.key).alias("_key")),
                                F.col(self.key) == F.col("_key"), "left_semi")

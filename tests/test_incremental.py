@@ -150,3 +150,10 @@ def test_stored_profile_follows_every_run(spark, small_dir, scratch, monkeypatch
     agree(later)
     incremental.run_daily(later, raw, "20160102")
     agree(later)
+
+
+def test_the_first_merge_joins_nothing(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), schemas.IMMIGRATIONS)
+    found = table.look_up(build_fact(_raw(spark, _rows(spark))), table._stored({}))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.where("_old is null and _old_bucket is null and bucket = '2016-01' or bucket = 'none'").count() == found.count()
