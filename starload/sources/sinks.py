@@ -12,17 +12,21 @@ from pyspark.sql import types as T
 from starload import schemas
 from starload.operators.blocks import repartition_sorted
 
+CSV_FILE_ROWS = 1_000_000
+
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
     """Replace ``path`` with ``df`` as delimited text with a header.
 
     Leading and trailing spaces are kept, nulls are empty fields and quotes
     inside values are doubled. ``single_file`` is for small, bounded tables
-    such as code lists.
+    such as code lists. Other files hold at most ``CSV_FILE_ROWS`` rows, since one
+    task must read a whole file when its values hold line breaks.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
      .option("header", True)
+     .option("maxRecordsPerFile", 0 if single_file else CSV_FILE_ROWS)
      .option("sep", sep)
      .option("quote", '"')
      .option("escape", '"')
@@ -112,12 +116,12 @@ def convert_csv_to_parquet(spark: SparkSession, csv_path: str, out_path: str,
 
     The partition folders are ``year=YYYY/month=M`` so readers filtering on a
     month prune every other folder. Ranges of month and record id give each folder
-    few files and split a large month. Quoted values may hold line breaks, so a file
-    is read by one task; give a large input as many files.
+    few files and split a large month. A large file is read by many tasks, unless
+    quoted values hold line breaks; then each file is read by one task.
     """
-    from starload.sources.readers import read_delimited
+    from starload.sources.readers import has_quoted_line_breaks, read_delimited
 
-    raw = read_delimited(spark, csv_path, schema, multi_line=True)
+    raw = read_delimited(spark, csv_path, schema, multi_line=has_quoted_line_breaks(spark, csv_path))
     (raw.withColumn("year", F.col(year_col).try_cast("int"))
      .withColumn("month", F.col(month_col).try_cast("int"))
      .repartitionByRange("year", "month", id_col)

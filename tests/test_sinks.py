@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.operators.blocks import repartition_sorted
-from starload.sources.readers import read_delimited
+from starload.sources.readers import has_quoted_line_breaks, read_delimited
 from starload.sources.sinks import PathTables, convert_csv_to_parquet, write_clustered, write_csv
 
 
@@ -130,3 +130,26 @@ def test_rows_dealt_in_blocks_stay_as_they_are(spark):
     assert dealt.schema == rows.schema
     assert sorted(dealt.collect(), key=repr) == sorted(2 * rows.collect(), key=repr)
     assert repartition_sorted(rows.where("false"), ("country",)).count() == 0
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark, scratch):
+    names = schemas.RAW_ARRIVALS.fieldNames()
+    plain, broken = os.path.join(scratch, "plain.csv"), os.path.join(scratch, "broken.csv")
+    # Invented records; the second file has a line break in a quoted value.
+    for path, occupation in ((plain, '"say ""hi"""'), (broken, '"two\nlines"')):
+        with open(path, "w") as fh:
+            fh.write(",".join(names) + "\n")
+            for i in range(500):
+                row = {n: "" for n in names} | {"cicid": str(i), "i94yr": "2016", "i94mon": "1", "occup": occupation}
+                fh.write(",".join(row[n] for n in names) + "\n")
+    assert not has_quoted_line_breaks(spark, plain) and has_quoted_line_breaks(spark, broken)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows = read_delimited(spark, plain, schemas.RAW_ARRIVALS, multi_line=has_quoted_line_breaks(spark, plain))
+        assert rows.rdd.getNumPartitions() > 1
+        for path, occupation in ((plain, 'say "hi"'), (broken, "two\nlines")):
+            back = convert_csv_to_parquet(spark, path, path + ".parquet").collect()
+            assert sorted(r.cicid for r in back) == list(range(500)) and {r.occup for r in back} == {occupation}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
