@@ -73,6 +73,16 @@ def test_similar_groups(spark, shingle, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_sketches_rule_out_large_sets_that_are_half_equal():
+    tokens = np.random.default_rng(5).integers(1, 1 << 63, 60_000, dtype=np.uint64)
+    sets = [tokens[:20_000], tokens[10_000:30_000], tokens[500:20_500], tokens[:16_500], tokens[:300], tokens[20:320]]
+    begins = np.cumsum([0, *map(len, sets)])
+    sketches = similarity_join._sketches(np.concatenate(sets), begins)
+    pairs = [(0, 1), (0, 2), (0, 3), (3, 0), (4, 5), (0, 4)]
+    a, b = (sketches.take([p[side] for p in pairs]) for side in (0, 1))
+    assert similarity_join._may_be_similar(a, b, 80).tolist() == [False, True, True, True, True, False]
+
+
 def test_one_row_of_each_group_of_near_copies_stays(spark):
     a, b, c = (" ".join(WORDS[k:k + 60]) for k in (0, 100, 200))
     rows = [(1, a), (2, a + " more"), (2, b), (3, c), (3, c), (3, c.upper()), (4, None), (4, ""), (4, a), (5, b), (None, a)]
