@@ -42,7 +42,9 @@ def repartition_sorted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         data = []
         for start, end in zip(starts, [*starts[1:], len(groups)]):
             sink = pa.BufferOutputStream()
-            pq.write_table(table.slice(start, end - start), sink, compression="zstd", write_statistics=False)
+            # Many blocks are small, so each goes without what only large files gain from.
+            pq.write_table(table.slice(start, end - start), sink, compression="zstd", write_statistics=False,
+                           use_dictionary=False, store_schema=False)
             data.append(sink.getvalue().to_pybytes())
         first = table.select(list(keys)).take(pa.array(starts)).combine_chunks()
         sizes = np.diff([*starts, len(groups)])

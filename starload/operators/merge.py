@@ -151,7 +151,7 @@ class KeyedTable:
             version = f"version={uuid.uuid4().hex}"
             # Ranges of bucket and record id give each bucket few files and split a large one.
             (repartition_sorted(kept.unionByName(changes.drop("_old", "_old_bucket")), (BUCKET, self.order))
-             .write.partitionBy(BUCKET).parquet(os.path.join(self.path, version)))
+             .write.option("compression", "zstd").partitionBy(BUCKET).parquet(os.path.join(self.path, version)))
             left = before.join(changes.where("_old is not null").select(F.col(self.key).alias("_key")),
                                F.col(self.key) == F.col("_key"), "left_semi")
             updated = {}

@@ -105,7 +105,8 @@ def write_clustered(df: DataFrame, path: str, group_by: str = "country",
     (repartition_sorted(df, (group_by, *order_by))
      .withColumn(folder, F.col(group_by))
      .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in (folder, *order_by)])
-     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(folder).parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "static").option("compression", "zstd")
+     .partitionBy(folder).parquet(path))
 
 
 def convert_csv_to_parquet(spark: SparkSession, csv_path: str, out_path: str,

@@ -153,3 +153,11 @@ def test_a_large_csv_file_is_read_by_many_tasks(spark, scratch):
             assert sorted(r.cicid for r in back) == list(range(500)) and {r.occup for r in back} == {occupation}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_clustered_files_are_compressed_with_zstd(spark, scratch):
+    rows = spark.range(9).selectExpr("cast(id % 2 as int) country", "timestamp_ntz'2016-04-01' arrival_date", "id cicid")
+    write_clustered(rows, scratch)
+    files = glob.glob(os.path.join(scratch, "*", "*.parquet"))
+    assert files
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
