@@ -132,6 +132,16 @@ def test_rows_dealt_in_blocks_stay_as_they_are(spark):
     assert repartition_sorted(rows.where("false"), ("country",)).count() == 0
 
 
+def test_tasks_get_equal_shares_of_rows_when_one_group_is_large(spark):
+    rows = spark.range(0, 200_000, 1, 4).select(
+        F.when(F.col("id") % 20 > 0, 0).otherwise(F.col("id") % 7_000).cast("int").alias("country"), "id")
+    dealt = repartition_sorted(rows, ("country", "id")).groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("n"), F.min("country").alias("low"), F.max("country").alias("high")).orderBy("low", "high").collect()
+    assert sum(r.n for r in dealt) == 200_000
+    assert max(r.n for r in dealt) < 2 * 200_000 / min(4, spark.sparkContext.defaultParallelism)
+    assert all(a.high <= b.low for a, b in zip(dealt, dealt[1:]))
+
+
 def test_a_large_csv_file_is_read_by_many_tasks(spark, scratch):
     names = schemas.RAW_ARRIVALS.fieldNames()
     plain, broken = os.path.join(scratch, "plain.csv"), os.path.join(scratch, "broken.csv")
