@@ -132,10 +132,11 @@ class KeyedTable:
         """Merge ``rows`` (table columns) and return how many keys were inserted
         and how many stored rows were replaced by a smaller record id."""
         number, folders, totals = self._newest()
-        first = stored(keep_first_of_wide_rows(rows.select(*self.schema.fieldNames()), self.key,
-                                               [F.col(self.order).asc()]), "merge_rows")
-        looked_up = self.look_up(first, self._stored(folders))
+        first = keep_first_of_wide_rows(rows.select(*self.schema.fieldNames()), self.key, [F.col(self.order).asc()])
         if folders:
+            first = stored(first, "merge_rows")
+        looked_up = self.look_up(first, self._stored(folders))
+        if folders:  # a first merge has nothing to look up, and goes without copies of its rows
             looked_up = stored(looked_up, "merge_lookup")
         inserted = F.col("_old_bucket").isNull()
         replaced = F.col(self.order) < F.col("_old")
